@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell.operators import audit, ingest, metrics, quality, reports, runs, staging, tables
+from pricewell.plans import load, replay, warehouse
 from pricewell.session import run_folder
+from pricewell.sources.tables import table_path
+from pricewell.streaming import downloads as streams
 from pricewell.sources.tables import Warehouse, write_table
 
 UTC = dt.timezone.utc
@@ -532,3 +535,99 @@ def cascade_delete_inactive(spark: SparkSession, root: str, as_of: dt.date = AS_
     write_table(tables.cascade_delete(metrics.stock_metrics(staged), deleted, "stock_id"), f"{folder}/stock_metrics")
     remaining = tables.cascade_delete(wh.watch_entries, deleted, "stock_id").select(*tables.WATCH_COLUMNS)
     return write_table(remaining, f"{folder}/watch_entries")
+
+
+# --------------------------------------------------------------- pipelines
+
+def replay_load_history(spark: SparkSession, root: str) -> DataFrame:
+    """Published daily prices after replaying every landed batch in order."""
+    wh = _wh(spark, root)
+    return replay.replay_load_history(wh.bars_raw, wh.stocks)
+
+
+def quality_gate_run(spark: SparkSession, root: str, as_of: dt.date = AS_OF, now: dt.datetime = NOW,
+                     batch_id: str | None = None, fail_on_error: bool = False) -> DataFrame:
+    """Run the ten rules, append them to the quality log and return them.
+
+    With ``fail_on_error`` the run raises after logging when an ERROR rule
+    failed, as the nightly pipeline does.
+    """
+    raw, stocks, staged, mets = _gate_inputs(spark, root, as_of)
+    return warehouse.run_quality_gate(
+        raw, stocks, staged, mets, _wh(spark, root).quality_results, as_of, batch_id, now,
+        run_folder(spark, "quality_gate"), EXTREME_MOVE_PCT, fail_on_error,
+    )
+
+
+def log_quality_results(spark: SparkSession, root: str, as_of: dt.date = AS_OF, now: dt.datetime = NOW) -> DataFrame:
+    """The quality log after one gate run with no batch is appended."""
+    raw, stocks, staged, mets = _gate_inputs(spark, root, as_of)
+    out = run_folder(spark, "quality_log")
+    warehouse.run_quality_gate(raw, stocks, staged, mets, _wh(spark, root).quality_results, as_of, None, now,
+                               out, EXTREME_MOVE_PCT, fail_on_error=False)
+    return spark.read.parquet(f"{out}/quality_results")
+
+
+def publish_warehouse(spark: SparkSession, root: str, as_of: dt.date = AS_OF, now: dt.datetime = NOW) -> DataFrame:
+    """Nightly transform: stage, check constraints, publish prices and metrics, run schema tests."""
+    wh = _wh(spark, root)
+    return warehouse.publish_warehouse(wh.bars_raw, wh.stocks, as_of, now, run_folder(spark, "publish_warehouse"))
+
+
+def daily_incremental_load(spark: SparkSession, root: str, now: dt.datetime = NOW, source: str = SOURCE) -> DataFrame:
+    """Run every pending ingestion request end to end; returns one row per request."""
+    wh = _wh(spark, root)
+    return load.daily_incremental_load(
+        wh.load_requests, wh.bar_downloads, wh.bars_raw, wh.stocks, wh.ingestion_runs, wh.quality_results,
+        run_folder(spark, "daily_load"), now, source,
+    )
+
+
+def initial_backfill(spark: SparkSession, root: str, now: dt.datetime = NOW, source: str = SOURCE) -> DataFrame:
+    """First load into an empty landing table; returns the landed bars."""
+    wh = _wh(spark, root)
+    empty_log = wh.ingestion_runs.limit(0)
+    landed = load.initial_backfill(wh.load_requests, wh.bar_downloads, wh.stocks, empty_log,
+                                   run_folder(spark, "initial_backfill"), now, source)
+    return landed.select("symbol", "trade_date", *tables.OHLCV, "batch_id")
+
+
+def incremental_metrics_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+                                source: str = SOURCE) -> DataFrame:
+    """Recompute metrics only for the stocks the pending downloads touch.
+
+    Writes the published metrics with the touched stocks' rows replaced and
+    returns the recomputed rows.
+    """
+    wh = _wh(spark, root)
+    state = streams.apply_downloads(wh.bars_raw, wh.bar_downloads, source)
+    normalized = ingest.normalize_bars(wh.bar_downloads, source)
+    refreshed = streams.refresh_touched_metrics(state, wh.stocks, normalized, as_of)
+    folder = run_folder(spark, "metrics_refresh")
+    fresh = write_table(refreshed, f"{folder}/touched_metrics")
+    untouched = computed_metrics(spark, root, as_of).join(fresh.select("stock_id").distinct(), "stock_id", "left_anti")
+    write_table(untouched.unionByName(fresh), f"{folder}/stock_metrics")
+    return fresh.select(
+        "stock_id", "trade_date", "close", "daily_return", "moving_avg_7d", "moving_avg_30d",
+        "volatility_7d", "volume_avg_7d",
+    )
+
+
+def stream_ingest_downloads(spark: SparkSession, root: str, as_of: dt.date = AS_OF, now: dt.datetime = NOW,
+                            source: str = SOURCE) -> DataFrame:
+    """Stream the download rows into the landing table; returns the final landing state."""
+    wh = _wh(spark, root)
+    return streams.stream_ingest_downloads(
+        spark, table_path(root, "bar_downloads"), wh.bars_raw, wh.stocks,
+        run_folder(spark, "stream_ingest"), as_of, now, source,
+    )
+
+
+def streaming_latest_quotes(spark: SparkSession, root: str, source: str = SOURCE) -> DataFrame:
+    """Newest bar per symbol maintained from the download stream."""
+    return streams.streaming_latest_quotes(spark, table_path(root, "bar_downloads"), run_folder(spark, "latest_quotes"), source)
+
+
+def streaming_batch_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Running per-batch row counts from the download stream."""
+    return streams.streaming_batch_monitor(spark, table_path(root, "bar_downloads"), run_folder(spark, "batch_monitor"))

@@ -50,26 +50,30 @@ def latest_per_key(batch: DataFrame, keys: list[str], order: list[Column]) -> Da
     return batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def upsert_raw_prices(target: DataFrame, batch: DataFrame, now: dt.datetime, source: str = "feed_a") -> DataFrame:
-    """Upsert one normalised batch into the deduplicated landing table.
-
-    A key in both takes the batch's OHLCV (a NULL overwrites a value),
-    ``ingested_at = now`` and the batch id, and keeps its ``id`` and
-    ``source``. A new key is inserted with ``source`` and a new id. Within
-    the batch the row fetched last wins per key. Applying a batch twice
-    equals applying it once; an empty batch changes nothing.
+def upsert_raw_prices(target: DataFrame, batch: DataFrame, now: dt.datetime | str, source: str = "feed_a",
+                      order: list[Column] | None = None) -> DataFrame:
+    """Upsert normalised rows into the deduplicated landing table.
+
+    A key in both takes the incoming OHLCV (a NULL overwrites a value),
+    ``ingested_at = now`` and the incoming batch id, and keeps its ``id``
+    and ``source``. A new key is inserted with ``source`` and a new id.
+    Per key the incoming row first in ``order`` wins (default: fetched
+    last). ``now`` is a timestamp or the name of a column of ``batch``
+    holding each row's landing time. Applying a batch twice equals applying
+    it once; an empty batch changes nothing.
     """
+    stamp = ts_lit(now) if isinstance(now, dt.datetime) else F.col(now)
+    order = order or [F.col("fetched_at").desc()]
     incoming = latest_per_key(
-        batch, RAW_KEY, [F.col("fetched_at").desc(), *[F.col(c).desc_nulls_last() for c in OHLCV]]
-    ).select(*RAW_KEY, *[F.col(c).alias(f"_new_{c}") for c in OHLCV], F.col("batch_id").alias("_new_batch"))
+        batch.withColumn("_new_at", stamp), RAW_KEY, [*order, *[F.col(c).desc_nulls_last() for c in OHLCV]]
+    ).select(*RAW_KEY, *[F.col(c).alias(f"_new_{c}") for c in OHLCV], F.col("batch_id").alias("_new_batch"), "_new_at")
     joined = target.join(incoming, RAW_KEY, "full_outer")
     matched = F.col("_new_batch").isNotNull()
-    now_col = ts_lit(now)
     state = joined.select(
         "id", *RAW_KEY,
         *[F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in OHLCV],
         F.when(F.col("source").isNull(), F.lit(source)).otherwise(F.col("source")).alias("source"),
-        F.when(matched, now_col).otherwise(F.col("ingested_at")).alias("ingested_at"),
+        F.when(matched, F.col("_new_at")).otherwise(F.col("ingested_at")).alias("ingested_at"),
         F.when(matched, F.col("_new_batch")).otherwise(F.col("batch_id")).alias("batch_id"),
     )
     kept = state.where(F.col("id").isNotNull())
@@ -215,6 +219,18 @@ def log_quality_results(log: DataFrame, results: DataFrame, batch_id: str | None
     return log.select(*QUALITY_COLUMNS).unionByName(new)
 
 
+def log_quality_runs(log: DataFrame, results: DataFrame, runs: DataFrame, now: dt.datetime) -> DataFrame:
+    """Append one gate run per row of ``runs`` (``request_id``, ``batch_id``), numbered in run order."""
+    rows = results.crossJoin(runs.select("request_id", "batch_id")).withColumn("_all", F.lit(0))
+    numbered = next_ids(rows, log, "check_id", "_all", ["request_id", "rule_order"], "check_id")
+    new = numbered.select(
+        "check_id", "batch_id", "check_name", "check_target",
+        F.col("failed_records").cast("int").alias("failed_records"), "severity", "passed",
+        F.substring(quality_details(), 1, MESSAGE_LIMIT).alias("details"), ts_lit(now).alias("checked_at"),
+    )
+    return log.select(*QUALITY_COLUMNS).unionByName(new)
+
+
 # --------------------------------------------------------------- watchlist
 
 WATCH_COLUMNS = ["user_id", "stock_id", "added_on"]
