@@ -24,6 +24,7 @@ from pricewell.schemas import BARS_RAW
 from pricewell.operators import ingest, metrics, quality, staging, tables
 from pricewell.operators.ingest import grade_ingestion_runs, normalize_bars, plan_windows, plans_with_symbols
 from pricewell.plans.replay import replay_published
+from pricewell.session import materialize
 from pricewell.sources.tables import write_table
 
 EMPTY_TABLE = "table"
@@ -64,14 +65,15 @@ def plan_in_order(requests: DataFrame, resolved: DataFrame, normalized: DataFram
         flagged = requests.crossJoin(cut).withColumn(
             "_empty", F.coalesce(order <= F.col("_first"), F.lit(True))
         )
-    else:
+    elif ingest.raw_is_empty(raw).first()["raw_empty"]:
         as_empty = plans_with_symbols(plan_windows(requests, F.lit(True)), resolved)
         loads = ingest.scan_requests(normalized, as_empty, resolved).select("request_id").distinct()
         first_loader = _first(requests.join(loads, "request_id", "left_semi"), F.lit(True))
-        flagged = (
-            requests.crossJoin(ingest.raw_is_empty(raw)).crossJoin(first_loader)
-            .withColumn("_empty", F.col("raw_empty") & F.coalesce(order <= F.col("_first"), F.lit(True)))
+        flagged = requests.crossJoin(first_loader).withColumn(
+            "_empty", F.coalesce(order <= F.col("_first"), F.lit(True))
         )
+    else:
+        flagged = requests.withColumn("_empty", F.lit(False))
     planned = plan_windows(flagged, F.col("_empty"))
     return plans_with_symbols(planned, resolved)
 
@@ -79,13 +81,13 @@ def plan_in_order(requests: DataFrame, resolved: DataFrame, normalized: DataFram
 def run_requests(requests: DataFrame, downloads: DataFrame, raw: DataFrame, stocks: DataFrame,
                  emptiness: str = EMPTY_TABLE, source: str = "feed_a") -> LoadOutcome:
     """Plan, normalise, land and grade every request, in request order."""
-    resolved = ingest.resolve_symbols(requests, stocks)
-    normalized = normalize_bars(downloads, source)
-    plans = plan_in_order(requests, resolved, normalized, raw, emptiness)
-    graded = grade_ingestion_runs(plans, resolved, normalized)
-    landed = ingest.scan_requests(normalized, plans, resolved).join(
+    resolved = materialize(ingest.resolve_symbols(requests, stocks))
+    normalized = materialize(normalize_bars(downloads, source))
+    plans = materialize(plan_in_order(requests, resolved, normalized, raw, emptiness))
+    graded = materialize(grade_ingestion_runs(plans, resolved, normalized))
+    landed = materialize(ingest.scan_requests(normalized, plans, resolved).join(
         requests.select("request_id", "requested_at"), "request_id"
-    )
+    ))
     keys = landed.groupBy("request_id").agg(F.count_distinct("symbol", "trade_date").alias("rows_inserted"))
 
     target = staging.dedupe_latest(raw).select(*staging.RAW_COLUMNS)
@@ -174,13 +176,14 @@ def daily_incremental_load(requests: DataFrame, downloads: DataFrame, raw: DataF
     as_of = publishing.join(requests.select("request_id", "requested_at"), "request_id").agg(
         F.max(utc_date("requested_at")).alias("as_of")
     ).first()["as_of"] or now.date()
-    staged = staging.stage_daily_prices(next_raw, stocks, as_of)
-    prices = published_after(outcome, raw, requests, stocks).withColumn("loaded_at", ts_lit(now))
+    staged = write_table(staging.stage_daily_prices(next_raw, stocks, as_of), f"{out}/staged")
+    prices = materialize(published_after(outcome, raw, requests, stocks).withColumn("loaded_at", ts_lit(now)))
     mets = metrics.stock_metrics(staged)
     try:
         quality.require_no_negative_volume(prices)
     except quality.ConstraintViolation:
         published = staged
+        mets = materialize(mets)
     else:
         published = write_table(prices, f"{out}/daily_prices")
         mets = write_table(mets, f"{out}/stock_metrics")

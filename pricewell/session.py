@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -31,3 +31,14 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``; earlier runs are never touched."""
     return f"{work_root(spark)}/pricewell/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The rows go to the session's checkpoint folder, so later steps that read
+    them several times neither recompute the plan nor depend on an
+    executor's memory or local disk.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
