@@ -206,6 +206,17 @@ def stocks_missing_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.stocks_missing_history(wh.stocks, wh.bars_raw)
 
 
+def market_breadth(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per trading day, advancing, declining and unchanged active stocks."""
+    return reports.market_breadth(_wh(spark, root).stocks, computed_metrics(spark, root, as_of))
+
+
+def symbol_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Bars landed under a variant spelling of a stock's symbol."""
+    wh = _wh(spark, root)
+    return reports.symbol_variants(wh.bars_raw, wh.stocks)
+
+
 def warehouse_counts(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Row counts of the stock, landing, price and metric tables, and the price date range."""
     wh = _wh(spark, root)

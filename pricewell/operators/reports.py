@@ -318,3 +318,42 @@ def stocks_missing_history(stocks: DataFrame, raw: DataFrame) -> DataFrame:
         .join(variants, "norm", "left")
         .select("stock_id", "symbol", "created_at", F.coalesce(F.col("lookalike_rows"), F.lit(0)).cast("bigint").alias("lookalike_rows"))
     )
+
+
+def market_breadth(stocks: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per trading day: how many active stocks rose, fell, stayed flat or had no return.
+
+    ``advance_decline_ratio`` is advancers / decliners to 4 places, NULL on
+    a day without decliners.
+    """
+    active = stocks.where(F.col("is_active")).select("stock_id")
+    ret = F.col("daily_return")
+    daily = metrics.join(active, "stock_id", "left_semi").groupBy("trade_date").agg(
+        F.count(F.lit(1)).alias("stocks"),
+        F.count_if(ret > 0).cast("bigint").alias("advancers"),
+        F.count_if(ret < 0).cast("bigint").alias("decliners"),
+        F.count_if(ret == 0).cast("bigint").alias("unchanged"),
+        F.count_if(ret.isNull()).cast("bigint").alias("no_return"),
+    )
+    ratio = F.when(
+        F.col("decliners") > 0,
+        F.round(F.col("advancers").cast("decimal(20,0)") / F.col("decliners").cast("decimal(20,0)"), 4),
+    ).cast("decimal(14,4)")
+    return daily.withColumn("advance_decline_ratio", ratio)
+
+
+def symbol_variants(raw: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Landed symbols that match no stock exactly but do after trimming and upper-casing.
+
+    One row per landed variant spelling with the stock it would belong to,
+    its landed rows (copies included) and its newest trade date; these bars
+    are orphans until the feed's spelling is fixed.
+    """
+    norm = F.upper(strip_ws(F.col("symbol")))
+    landed = raw.join(stocks.select("symbol"), "symbol", "left_anti").groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("landed_rows"), F.max("trade_date").alias("latest_trade_date")
+    )
+    targets = stocks.select(F.upper(strip_ws(F.col("symbol"))).alias("_norm"), "stock_id", F.col("symbol").alias("stock_symbol"))
+    return landed.withColumn("_norm", norm).join(targets, "_norm", "inner").select(
+        F.col("symbol").alias("landed_symbol"), "stock_id", "stock_symbol", "landed_rows", "latest_trade_date"
+    )

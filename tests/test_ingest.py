@@ -15,6 +15,7 @@ FETCHED = dt.datetime(2025, 1, 3, 14, 0, tzinfo=dt.timezone.utc)
 
 
 def downloads(spark, rows):
+    """Vendor text rows made up for the tests, junk values included."""
     full = [("b1", r[0], r[1], r[2], r[3], r[4], r[5], r[6], FETCHED) for r in rows]
     return spark.createDataFrame(full, BAR_DOWNLOADS)
 

@@ -86,3 +86,23 @@ def test_fact_plans_have_no_python_udfs_and_no_single_partition(spark, data_dir)
 def test_replay_orders_only_the_calendar_in_one_task(spark, data_dir):
     plan = _plan(jobs.replay_load_history(spark, str(data_dir / "sf0.001")))
     assert plan.count("Exchange SinglePartition") == 1
+
+
+def test_daily_load_rerun_on_its_own_output_changes_nothing(spark, wh, scratch):
+    from pricewell.plans import load
+
+    first = os.path.join(scratch, "one")
+    second = os.path.join(scratch, "two")
+    load.daily_incremental_load(wh.load_requests, wh.bar_downloads, wh.bars_raw, wh.stocks,
+                                wh.ingestion_runs, wh.quality_results, first, NOW)
+    raw1 = spark.read.parquet(f"{first}/bars_raw")
+    log1 = spark.read.parquet(f"{first}/ingestion_runs")
+    load.daily_incremental_load(wh.load_requests, wh.bar_downloads, raw1, wh.stocks,
+                                log1, wh.quality_results, second, NOW)
+    raw2 = spark.read.parquet(f"{second}/bars_raw")
+    log2 = spark.read.parquet(f"{second}/ingestion_runs")
+    cols = ["id", "symbol", "trade_date", "open", "high", "low", "close", "volume", "source", "batch_id"]
+    assert sorted(map(tuple, raw1.select(cols).collect())) == sorted(map(tuple, raw2.select(cols).collect()))
+    assert log2.count() == log1.count()
+    summary = spark.read.parquet(f"{first}/summary")
+    assert summary.count() == wh.load_requests.count()
