@@ -3,11 +3,11 @@
 Three streams read the download folder with the all-text schema:
 
 * ``stream_ingest_downloads`` applies each download batch to the landing
-  table as a range load, so late corrections overwrite by key. Its state is
-  the landing table itself, written per micro-batch under the checkpoint
-  folder; merging is by a version carried on every row, so the final state
+  table as a range load, so late corrections overwrite by key. Each
+  micro-batch writes only its own rows; the state is the landing table
+  merged with those deltas by a version carried on every row, so the result
   does not depend on where micro-batches cut the input, and a replayed
-  micro-batch rewrites the same rows.
+  micro-batch only writes rows the merge collapses.
 * ``streaming_latest_quotes`` keeps the newest bar per symbol in Spark's
   state store.
 * ``streaming_batch_monitor`` keeps running row counts per batch and symbol
@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewell.operators import ingest, metrics, staging
@@ -126,11 +126,6 @@ def committed_epochs(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
     return sorted(out)
 
 
-def latest_epoch(spark: SparkSession, folder: str) -> str | None:
-    found = committed_epochs(spark, folder)
-    return found[-1][1] if found else None
-
-
 def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream download files with the all-text schema.
 
@@ -151,42 +146,54 @@ def _epoch_folder(root: str, epoch: int) -> str:
     return f"{root}/epoch={epoch:012d}-{uuid.uuid4().hex}"
 
 
+def current_state(spark: SparkSession, base: DataFrame, work: str) -> DataFrame:
+    """The landing state: the base table merged with every committed delta.
+
+    Deltas hold the normalised rows of each micro-batch with their batch id
+    and fetch time; the batch order comes from the registry of each batch's
+    first fetch, merged over all micro-batches, so a batch whose rows arrive
+    in several micro-batches is still ordered by its true first fetch.
+    """
+    deltas = [path for _, path in committed_epochs(spark, f"{work}/deltas")]
+    if not deltas:
+        return base.select(*STATE_COLUMNS)
+    rows = spark.read.parquet(*deltas)
+    firsts = spark.read.parquet(*[p for _, p in committed_epochs(spark, f"{work}/batches")]).groupBy("batch_id").agg(
+        F.min("first_fetched").alias("first_fetched")
+    )
+    return merge_downloads(base, rows, firsts).select(*STATE_COLUMNS)
+
+
 def stream_ingest_downloads(spark: SparkSession, source_path: str, raw: DataFrame, stocks: DataFrame,
                             work: str, as_of: dt.date, now: dt.datetime, source: str = "feed_a",
                             files_per_trigger: int | None = None) -> DataFrame:
     """Apply streamed download batches to the landing table; return the final state.
 
-    Every micro-batch writes a new landing state, the batch-order registry,
-    one run-log row per batch applied and the republished metrics of the
-    stocks it touched, each in a new epoch folder under ``work``. The
-    checkpoint makes a restart continue after the last committed
-    micro-batch; a micro-batch replayed after a crash recomputes the same
-    rows from the same previous state.
+    Each micro-batch writes only its own rows (a delta), the first fetch of
+    each batch it saw, one run-log row per batch and the republished metrics
+    of the stocks it touched, each in a new epoch folder under ``work``. The
+    landing state is the stored table merged with all deltas by version, so
+    a micro-batch costs work in proportion to its own rows plus the touched
+    stocks' histories. The checkpoint makes a restart continue after the
+    last committed micro-batch; a micro-batch replayed after a crash writes
+    the same delta again, which the merge collapses.
     """
-    state_dir, firsts_dir, log_dir, metrics_dir = (f"{work}/{n}" for n in ("state", "batches", "run_log", "metrics"))
+    base = start_state(raw)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        prev_state = _state_before(spark, state_dir, epoch)
-        state = prev_state if prev_state is not None else start_state(raw)
-        prev_firsts = _state_before(spark, firsts_dir, epoch)
         normalized = ingest.normalize_bars(batch, source)
-        firsts = batch_firsts(normalized)
-        if prev_firsts is not None:
-            firsts = prev_firsts.unionByName(firsts).groupBy("batch_id").agg(F.min("first_fetched").alias("first_fetched"))
-        firsts.write.parquet(_epoch_folder(firsts_dir, epoch))
-        merged = merge_downloads(state, normalized, firsts)
-        merged.write.parquet(_epoch_folder(state_dir, epoch))
+        normalized.select(*STATE_COLUMNS, "fetched_at").write.parquet(_epoch_folder(f"{work}/deltas", epoch))
+        batch_firsts(normalized).write.parquet(_epoch_folder(f"{work}/batches", epoch))
         applied = normalized.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("rows_applied"),
             F.count_distinct("symbol").alias("symbols"),
             F.min("fetched_at").alias("run_started_at"),
         ).select("batch_id", "run_started_at", ts_lit(now).alias("run_ended_at"),
                  "symbols", "rows_applied", F.lit("SUCCESS").alias("status"))
-        applied.write.parquet(_epoch_folder(log_dir, epoch))
-        current = spark.read.parquet(latest_epoch(spark, state_dir))
-        refresh_touched_metrics(current.select(*STATE_COLUMNS), stocks, normalized, as_of).write.parquet(
-            _epoch_folder(metrics_dir, epoch)
-        )
+        applied.write.parquet(_epoch_folder(f"{work}/run_log", epoch))
+        touched = normalized.select("symbol").distinct()
+        state = current_state(spark, base.join(touched, "symbol", "left_semi"), work).join(touched, "symbol", "left_semi")
+        refresh_touched_metrics(state, stocks, normalized, as_of).write.parquet(_epoch_folder(f"{work}/metrics", epoch))
 
     query = (
         read_stream(spark, source_path, files_per_trigger)
@@ -196,16 +203,7 @@ def stream_ingest_downloads(spark: SparkSession, source_path: str, raw: DataFram
         .start()
     )
     query.awaitTermination()
-    final = latest_epoch(spark, state_dir)
-    if final is None:
-        return start_state(raw).select(*STATE_COLUMNS)
-    return spark.read.parquet(final).select(*STATE_COLUMNS)
-
-
-def _state_before(spark: SparkSession, folder: str, epoch: int) -> DataFrame | None:
-    """The newest committed state written by an earlier micro-batch."""
-    earlier = [path for e, path in committed_epochs(spark, folder) if e < epoch]
-    return spark.read.parquet(earlier[-1]) if earlier else None
+    return current_state(spark, base, work)
 
 
 def streaming_latest_quotes(spark: SparkSession, source_path: str, work: str, source: str = "feed_a",
@@ -214,8 +212,8 @@ def streaming_latest_quotes(spark: SparkSession, source_path: str, work: str, so
 
     The per-symbol maximum of (trade_date, fetched_at, batch_id) lives in
     Spark's checkpointed state store, so a late row for an older date never
-    replaces a newer one and the state survives a restart. Each trigger's
-    updated symbols are merged into the output table by the same maximum.
+    replaces a newer one and the state survives a restart. Each trigger
+    writes only the symbols it updated; reading takes the same maximum.
     """
     table_dir = f"{work}/quotes"
     rows = ingest.normalize_bars(read_stream(spark, source_path, files_per_trigger), source).where(F.col("close").isNotNull())
@@ -224,9 +222,7 @@ def streaming_latest_quotes(spark: SparkSession, source_path: str, work: str, so
     )
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        prev = _state_before(spark, table_dir, epoch)
-        merged = batch if prev is None else prev.unionByName(batch).groupBy("symbol").agg(F.max("q").alias("q"))
-        merged.write.parquet(_epoch_folder(table_dir, epoch))
+        batch.write.parquet(_epoch_folder(table_dir, epoch))
 
     query = (
         best.writeStream.outputMode("update").foreachBatch(merge)
@@ -234,11 +230,12 @@ def streaming_latest_quotes(spark: SparkSession, source_path: str, work: str, so
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    final = latest_epoch(spark, table_dir)
+    written = [path for _, path in committed_epochs(spark, table_dir)]
     schema = "symbol string, trade_date date, close decimal(14,4), fetched_at timestamp, batch_id string"
-    if final is None:
+    if not written:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(final).select("symbol", "q.trade_date", "q.close", "q.fetched_at", "q.batch_id")
+    best_rows = spark.read.parquet(*written).groupBy("symbol").agg(F.max("q").alias("q"))
+    return best_rows.select("symbol", "q.trade_date", "q.close", "q.fetched_at", "q.batch_id")
 
 
 def streaming_batch_monitor(spark: SparkSession, source_path: str, work: str,
@@ -246,8 +243,8 @@ def streaming_batch_monitor(spark: SparkSession, source_path: str, work: str,
     """Running per-batch counts of rows received, kept and dropped, and symbols seen.
 
     Counters are kept per (batch, symbol) in Spark's state store, so no
-    state row grows with the rows of a batch; the per-batch roll-up reads
-    the small counter table.
+    state row grows with the rows of a batch. Each trigger writes only the
+    counters it updated; the roll-up takes each counter's newest value.
     """
     table_dir = f"{work}/counters"
     tagged = ingest.tag_downloads(read_stream(spark, source_path, files_per_trigger))
@@ -261,10 +258,7 @@ def streaming_batch_monitor(spark: SparkSession, source_path: str, work: str,
     )
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        prev = _state_before(spark, table_dir, epoch)
-        if prev is not None:
-            batch = batch.unionByName(prev.join(batch.select("batch_id", "symbol"), ["batch_id", "symbol"], "left_anti"))
-        batch.write.parquet(_epoch_folder(table_dir, epoch))
+        batch.withColumn("_epoch", F.lit(epoch)).write.parquet(_epoch_folder(table_dir, epoch))
 
     query = (
         counters.writeStream.outputMode("update").foreachBatch(merge)
@@ -272,13 +266,15 @@ def streaming_batch_monitor(spark: SparkSession, source_path: str, work: str,
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    final = latest_epoch(spark, table_dir)
-    if final is None:
+    written = [path for _, path in committed_epochs(spark, table_dir)]
+    if not written:
         return spark.createDataFrame(
             [], "batch_id string, rows_received bigint, rows_kept bigint, dropped_bad_date bigint, "
                 "dropped_missing_close bigint, symbols bigint, last_fetched_at timestamp"
         )
-    return spark.read.parquet(final).groupBy("batch_id").agg(
+    newest = Window.partitionBy("batch_id", "symbol").orderBy(F.col("_epoch").desc())
+    counters_now = spark.read.parquet(*written).withColumn("_rn", F.row_number().over(newest)).where("_rn = 1")
+    return counters_now.groupBy("batch_id").agg(
         F.sum("rows_received").cast("bigint").alias("rows_received"),
         F.sum("rows_kept").cast("bigint").alias("rows_kept"),
         F.sum("dropped_bad_date").cast("bigint").alias("dropped_bad_date"),
