@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from typing import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,16 +67,19 @@ def rule_row(df: DataFrame, name: str, failed: Column) -> DataFrame:
     )
 
 
-def empty_flag(df: DataFrame) -> Column:
+def empty_flag() -> Column:
+    """1 when the aggregated rows are none, else 0."""
     return F.when(F.count(F.lit(1)) == 0, 1).otherwise(0)
 
 
 def warehouse_not_empty(staged: DataFrame) -> DataFrame:
-    return rule_row(staged.limit(1), "warehouse_not_empty", empty_flag(staged))
+    """1 when the staged price table has no rows; reads at most one row."""
+    return rule_row(staged.limit(1), "warehouse_not_empty", empty_flag())
 
 
 def metrics_not_empty(metrics: DataFrame) -> DataFrame:
-    return rule_row(metrics.limit(1), "metrics_not_empty", empty_flag(metrics))
+    """1 when the metrics table has no rows; reads at most one row."""
+    return rule_row(metrics.limit(1), "metrics_not_empty", empty_flag())
 
 
 def duplicated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -152,31 +153,37 @@ def data_freshness(staged: DataFrame, as_of: dt.date, max_days: int = 5) -> Data
 
 def evaluate_rules(raw: DataFrame, stocks: DataFrame, staged: DataFrame, metrics: DataFrame,
                    as_of: dt.date, extreme_pct: float = 40.0) -> DataFrame:
-    """Run all ten gate rules, none skipped, one row each in gate order."""
-    newest = dedupe_latest(raw)
-    parts = [
-        warehouse_not_empty(staged),
-        metrics_not_empty(metrics),
-        no_duplicate_prices(raw),
-        newest_bar_rules(newest, as_of),
-        orphan_prices(newest, stocks),
-        extreme_daily_move(metrics, extreme_pct),
-        data_freshness(staged, as_of),
-    ]
-    results = parts[0]
-    for part in parts[1:]:
-        results = results.unionByName(part)
-    order = F.create_map(*[x for i, r in enumerate(RULES, 1) for x in (F.lit(r.name), F.lit(i))])
-    target = F.create_map(*[x for r in RULES for x in (F.lit(r.name), F.lit(r.target))])
-    severity = F.create_map(*[x for r in RULES for x in (F.lit(r.name), F.lit(r.severity))])
-    name = F.col("check_name")
-    return results.select(
-        order[name].cast("int").alias("rule_order"),
-        "check_name",
-        target[name].alias("check_target"),
-        F.col("failed_records").cast("bigint").alias("failed_records"),
-        severity[name].alias("severity"),
-        "passed",
+    """Run all ten gate rules, none skipped, one row each in gate order.
+
+    The rules are fused into one aggregate per table they read: staged
+    prices (emptiness, freshness), metrics (emptiness, extreme moves), the
+    newest landed bars (the four row rules and orphans, with the stock
+    symbols joined once) and the landing keys (duplicates). The four one-row
+    results are then unpivoted into the ten rule rows.
+    """
+    on_staged = staged.agg(
+        empty_flag().alias("warehouse_not_empty"),
+        F.when(F.max("trade_date") < F.date_sub(F.lit(as_of), 5), 1).otherwise(0).alias("data_freshness"),
+    )
+    limit = F.lit(extreme_pct).cast("decimal(10,4)")
+    on_metrics = metrics.agg(
+        empty_flag().alias("metrics_not_empty"),
+        count_true(F.abs(F.col("daily_return")) > limit).alias("extreme_daily_move"),
+    )
+    known = stocks.select("symbol").distinct().withColumn("_known", F.lit(True))
+    newest = dedupe_latest(raw).join(known, "symbol", "left")
+    preds = _price_predicates(as_of)
+    on_newest = newest.agg(
+        *[count_true(pred).alias(name) for name, pred in preds.items()],
+        count_true(F.col("_known").isNull()).alias("orphan_prices"),
+    )
+    on_keys = duplicated_keys(raw, ["symbol", "trade_date"]).select(F.col("n").alias("no_duplicate_prices"))
+    counts = on_staged.crossJoin(on_metrics).crossJoin(on_newest).crossJoin(on_keys)
+    stack = ", ".join(f"{i}, '{r.name}', '{r.target}', '{r.severity}', cast(`{r.name}` as bigint)" for i, r in enumerate(RULES, 1))
+    rows = counts.selectExpr(f"stack({len(RULES)}, {stack}) as (rule_order, check_name, check_target, severity, failed_records)")
+    return rows.select(
+        F.col("rule_order").cast("int").alias("rule_order"), "check_name", "check_target",
+        "failed_records", "severity", (F.col("failed_records") == 0).alias("passed"),
     )
 
 
@@ -294,5 +301,3 @@ def require_no_negative_volume(prices: DataFrame) -> None:
         n = prices.where(F.col("volume") < 0).count()
         raise ConstraintViolation(f"volume_nonnegative: {n} row(s) with volume < 0; nothing was written")
 
-
-RuleFn = Callable[..., DataFrame]
