@@ -221,25 +221,7 @@ def warehouse_counts(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
     """Row counts of the stock, landing, price and metric tables, and the price date range."""
     wh = _wh(spark, root)
     staged = staged_prices(spark, root, as_of)
-    counted = [
-        ("stocks", wh.stocks), ("daily_prices_raw", wh.bars_raw),
-        ("daily_prices", staged), ("stock_metrics", metrics.stock_metrics(staged)),
-    ]
-    out = None
-    for name, df in counted:
-        if name == "daily_prices":
-            rng = F.when(
-                F.count(F.lit(1)) > 0,
-                F.concat(F.date_format(F.min("trade_date"), "yyyy-MM-dd"), F.lit(" to "),
-                         F.date_format(F.max("trade_date"), "yyyy-MM-dd")),
-            )
-        else:
-            rng = F.lit(None).cast("string")
-        part = df.agg(F.count(F.lit(1)).alias("row_count"), rng.alias("date_range")).select(
-            F.lit(name).alias("table_name"), "row_count", "date_range"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    return reports.warehouse_counts(wh.stocks, wh.bars_raw, staged, metrics.stock_metrics(staged))
 
 
 # ------------------------------------------------------------------ quality
@@ -473,10 +455,7 @@ def _previous_cut(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_daily_prices(spark: SparkSession, root: str, now: dt.datetime = NOW, as_of: dt.date = AS_OF) -> DataFrame:
     """Upsert today's staged prices into those published at the previous cut."""
-    previous = tables.publish_daily_prices(
-        _previous_cut(spark, root).limit(0).select("stock_id", "trade_date", *tables.OHLCV).withColumn("loaded_at", F.lit(None).cast("timestamp")),
-        _previous_cut(spark, root), PREVIOUS_NOW,
-    )
+    previous = tables.published_prices(_previous_cut(spark, root), PREVIOUS_NOW)
     published = tables.publish_daily_prices(previous, staged_prices(spark, root, as_of), now)
     quality.require_no_negative_volume(published)
     return _write(spark, "publish_prices", "daily_prices", published)
@@ -484,11 +463,7 @@ def publish_daily_prices(spark: SparkSession, root: str, now: dt.datetime = NOW,
 
 def publish_stock_metrics(spark: SparkSession, root: str, now: dt.datetime = NOW, as_of: dt.date = AS_OF) -> DataFrame:
     """Upsert today's metrics into those published at the previous cut."""
-    previous_metrics = metrics.stock_metrics(_previous_cut(spark, root))
-    empty = previous_metrics.limit(0).select(
-        "stock_id", "trade_date", *tables.METRIC_VALUES, F.lit(None).cast("timestamp").alias("computed_at")
-    )
-    previous = tables.publish_stock_metrics(empty, previous_metrics, PREVIOUS_NOW)
+    previous = tables.published_metrics(metrics.stock_metrics(_previous_cut(spark, root)), PREVIOUS_NOW)
     published = tables.publish_stock_metrics(previous, computed_metrics(spark, root, as_of), now)
     return _write(spark, "publish_metrics", "stock_metrics", published)
 
@@ -538,10 +513,7 @@ def cascade_delete_inactive(spark: SparkSession, root: str, as_of: dt.date = AS_
     staged = staged_prices(spark, root, as_of)
     folder = run_folder(spark, "cascade_delete")
     write_table(wh.stocks.join(deleted, "stock_id", "left_anti"), f"{folder}/stocks")
-    prices = tables.publish_daily_prices(
-        staged.limit(0).select("stock_id", "trade_date", *tables.OHLCV).withColumn("loaded_at", F.lit(None).cast("timestamp")),
-        staged, now,
-    )
+    prices = tables.published_prices(staged, now)
     write_table(tables.cascade_delete(prices, deleted, "stock_id"), f"{folder}/daily_prices")
     write_table(tables.cascade_delete(metrics.stock_metrics(staged), deleted, "stock_id"), f"{folder}/stock_metrics")
     remaining = tables.cascade_delete(wh.watch_entries, deleted, "stock_id").select(*tables.WATCH_COLUMNS)

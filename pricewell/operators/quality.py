@@ -152,7 +152,8 @@ def data_freshness(staged: DataFrame, as_of: dt.date, max_days: int = 5) -> Data
 
 
 def evaluate_rules(raw: DataFrame, stocks: DataFrame, staged: DataFrame, metrics: DataFrame,
-                   as_of: dt.date, extreme_pct: float = 40.0) -> DataFrame:
+                   as_of: dt.date, extreme_pct: float = 40.0,
+                   extra: list[tuple[Rule, DataFrame]] | None = None) -> DataFrame:
     """Run all ten gate rules, none skipped, one row each in gate order.
 
     The rules are fused into one aggregate per table they read: staged
@@ -160,6 +161,9 @@ def evaluate_rules(raw: DataFrame, stocks: DataFrame, staged: DataFrame, metrics
     newest landed bars (the four row rules and orphans, with the stock
     symbols joined once) and the landing keys (duplicates). The four one-row
     results are then unpivoted into the ten rule rows.
+
+    ``extra`` adds rules of your own after the ten: each is a ``Rule`` and a
+    one-row DataFrame with a ``failed_records`` column.
     """
     on_staged = staged.agg(
         empty_flag().alias("warehouse_not_empty"),
@@ -181,6 +185,11 @@ def evaluate_rules(raw: DataFrame, stocks: DataFrame, staged: DataFrame, metrics
     counts = on_staged.crossJoin(on_metrics).crossJoin(on_newest).crossJoin(on_keys)
     stack = ", ".join(f"{i}, '{r.name}', '{r.target}', '{r.severity}', cast(`{r.name}` as bigint)" for i, r in enumerate(RULES, 1))
     rows = counts.selectExpr(f"stack({len(RULES)}, {stack}) as (rule_order, check_name, check_target, severity, failed_records)")
+    for i, (rule, failed) in enumerate(extra or [], len(RULES) + 1):
+        rows = rows.unionByName(failed.select(
+            F.lit(i).alias("rule_order"), F.lit(rule.name).alias("check_name"), F.lit(rule.target).alias("check_target"),
+            F.lit(rule.severity).alias("severity"), F.col("failed_records").cast("bigint").alias("failed_records"),
+        ))
     return rows.select(
         F.col("rule_order").cast("int").alias("rule_order"), "check_name", "check_target",
         "failed_records", "severity", (F.col("failed_records") == 0).alias("passed"),

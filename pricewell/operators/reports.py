@@ -357,3 +357,23 @@ def symbol_variants(raw: DataFrame, stocks: DataFrame) -> DataFrame:
     return landed.withColumn("_norm", norm).join(targets, "_norm", "inner").select(
         F.col("symbol").alias("landed_symbol"), "stock_id", "stock_symbol", "landed_rows", "latest_trade_date"
     )
+
+
+def warehouse_counts(stocks: DataFrame, raw: DataFrame, prices: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Row counts of the stock, landing, price and metric tables, and the price date range.
+
+    Each table is counted by one aggregate; the range reads 'MIN to MAX' of
+    the prices' trade dates, NULL when there are none.
+    """
+    price_range = F.when(
+        F.count(F.lit(1)) > 0,
+        F.concat(F.date_format(F.min("trade_date"), "yyyy-MM-dd"), F.lit(" to "), F.date_format(F.max("trade_date"), "yyyy-MM-dd")),
+    )
+    out = None
+    for name, df in (("stocks", stocks), ("daily_prices_raw", raw), ("daily_prices", prices), ("stock_metrics", metrics)):
+        rng = price_range if name == "daily_prices" else F.lit(None).cast("string")
+        part = df.agg(F.count(F.lit(1)).alias("row_count"), rng.alias("date_range")).select(
+            F.lit(name).alias("table_name"), "row_count", "date_range"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

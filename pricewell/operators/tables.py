@@ -88,9 +88,19 @@ def upsert_by_key(target: DataFrame, new: DataFrame, keys: list[str]) -> DataFra
     return new.unionByName(target.join(new.select(*keys), keys, "left_anti"))
 
 
+def published_prices(staged: DataFrame, now: dt.datetime) -> DataFrame:
+    """Staged prices as rows of the published table, loaded at ``now``."""
+    return staged.select(*PRICE_KEY, *OHLCV, ts_lit(now).alias("loaded_at"))
+
+
+def published_metrics(metrics: DataFrame, now: dt.datetime) -> DataFrame:
+    """Metric rows as rows of the published table, computed at ``now``."""
+    return metrics.select(*PRICE_KEY, *METRIC_VALUES, ts_lit(now).alias("computed_at"))
+
+
 def publish_daily_prices(target: DataFrame, staged: DataFrame, now: dt.datetime) -> DataFrame:
     """Upsert staged prices into the published table, refreshing ``loaded_at``."""
-    new = staged.select(*PRICE_KEY, *OHLCV, ts_lit(now).alias("loaded_at"))
+    new = published_prices(staged, now)
     return upsert_by_key(target.select(*new.columns), new, PRICE_KEY)
 
 
@@ -99,7 +109,7 @@ METRIC_VALUES = ["close", "daily_return", "moving_avg_7d", "moving_avg_30d", "vo
 
 def publish_stock_metrics(target: DataFrame, metrics: DataFrame, now: dt.datetime) -> DataFrame:
     """Upsert metrics into the published table, refreshing ``computed_at``."""
-    new = metrics.select(*PRICE_KEY, *METRIC_VALUES, ts_lit(now).alias("computed_at"))
+    new = published_metrics(metrics, now)
     return upsert_by_key(target.select(*new.columns), new, PRICE_KEY)
 
 

@@ -106,3 +106,16 @@ def test_daily_load_rerun_on_its_own_output_changes_nothing(spark, wh, scratch):
     assert log2.count() == log1.count()
     summary = spark.read.parquet(f"{first}/summary")
     assert summary.count() == wh.load_requests.count()
+
+
+def test_gate_accepts_rules_of_your_own(spark, wh, scratch):
+    from pricewell.operators.metrics import stock_metrics
+
+    staged = staging.stage_daily_prices(wh.bars_raw, wh.stocks, AS_OF)
+    rule = quality.Rule("no_zero_volume", "warehouse.daily_prices", quality.WARN, "staged volume is never zero")
+    zero = staged.agg(F.count_if(F.col("volume") == 0).alias("failed_records"))
+    results = warehouse.run_quality_gate(wh.bars_raw, wh.stocks, staged, stock_metrics(staged), wh.quality_results,
+                                         AS_OF, None, NOW, scratch, fail_on_error=False, extra=[(rule, zero)])
+    last = results.orderBy("rule_order").collect()[-1]
+    assert (last.rule_order, last.check_name, last.severity) == (11, "no_zero_volume", "WARN")
+    assert last.failed_records == staged.where("volume = 0").count()
