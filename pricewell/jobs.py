@@ -41,11 +41,13 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
 
 
 def staged_prices(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Staged daily prices of the warehouse under ``root``."""
     wh = _wh(spark, root)
     return staging.stage_daily_prices(wh.bars_raw, wh.stocks, as_of)
 
 
 def computed_metrics(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Trailing metrics of the staged prices under ``root``."""
     return metrics.stock_metrics(staged_prices(spark, root, as_of))
 
 
@@ -97,26 +99,32 @@ def stock_metrics(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Dat
 
 
 def daily_return(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Percent change of close against each stock's previous staged row."""
     return computed_metrics(spark, root, as_of).select("stock_id", "trade_date", "close", "daily_return")
 
 
 def moving_avg_7d(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Mean close over the current and up to six previous staged rows."""
     return computed_metrics(spark, root, as_of).select("stock_id", "trade_date", "moving_avg_7d")
 
 
 def moving_avg_30d(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Mean close over the current and up to 29 previous staged rows."""
     return computed_metrics(spark, root, as_of).select("stock_id", "trade_date", "moving_avg_30d")
 
 
 def volatility_7d(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Sample standard deviation of the last up-to-seven rounded daily returns."""
     return computed_metrics(spark, root, as_of).select("stock_id", "trade_date", "volatility_7d")
 
 
 def volume_avg_7d(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Mean staged volume over the current and up to six previous rows, as a whole number."""
     return computed_metrics(spark, root, as_of).select("stock_id", "trade_date", "volume_avg_7d")
 
 
 def latest_per_stock(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each stock's metrics row at its own newest staged date."""
     return metrics.latest_per_stock(computed_metrics(spark, root, as_of)).select(*metrics.METRIC_COLUMNS)
 
 
@@ -129,79 +137,97 @@ def extreme_moves_detail(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
 # ------------------------------------------------------------------ reports
 
 def stock_overview(spark: SparkSession, root: str, as_of: dt.date = AS_OF, sector: str | None = None) -> DataFrame:
+    """Every active stock with its latest metrics (the dashboard list)."""
     return reports.stock_overview(_wh(spark, root).stocks, computed_metrics(spark, root, as_of), sector)
 
 
 def stock_detail(spark: SparkSession, root: str, symbol: str = "^pxa100", as_of: dt.date = AS_OF) -> DataFrame:
+    """One stock's card by case-insensitive symbol, inactive stocks included."""
     return reports.stock_detail(_wh(spark, root).stocks, computed_metrics(spark, root, as_of), symbol)
 
 
 def latest_snapshot(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Active stocks with metrics at their newest date, with that day's staged volume."""
     staged = staged_prices(spark, root, as_of)
     return reports.latest_snapshot(_wh(spark, root).stocks, metrics.stock_metrics(staged), staged)
 
 
 def price_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = 90) -> DataFrame:
+    """Metric history of every stock over the last ``days`` days, oldest first."""
     return reports.price_history(computed_metrics(spark, root, as_of), as_of, days)
 
 
 def search_stocks(spark: SparkSession, root: str, needle: str = "  KA ") -> DataFrame:
+    """Active stocks whose symbol or company name contains the needle."""
     return reports.search_stocks(_wh(spark, root).stocks, needle)
 
 
 def sort_stocks(spark: SparkSession, root: str, by: str = "daily_return", order: str = "desc",
                 as_of: dt.date = AS_OF) -> DataFrame:
+    """The stock overview ordered by one key, exposed as a rank."""
     return reports.sort_stocks(stock_overview(spark, root, as_of), by, order)
 
 
 def top_movers(spark: SparkSession, root: str, limit: int = 5, as_of: dt.date = AS_OF) -> DataFrame:
+    """Best and worst daily returns on the newest date of the metrics table."""
     return reports.top_movers(computed_metrics(spark, root, as_of), _wh(spark, root).stocks, limit)
 
 
 def sector_summary(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per sector: active stocks with metrics and their mean latest return."""
     return reports.sector_summary(_wh(spark, root).stocks, computed_metrics(spark, root, as_of))
 
 
 def sector_daily_returns(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per sector and trading day, the mean daily return of its active stocks."""
     return reports.sector_daily_returns(_wh(spark, root).stocks, computed_metrics(spark, root, as_of))
 
 
 def sector_options(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted distinct sectors of active stocks, for the dashboard filter."""
     return reports.sector_options(_wh(spark, root).stocks)
 
 
 def freshness_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """One-row freshness status of the staged prices."""
     return reports.freshness_report(staged_prices(spark, root, as_of), as_of)
 
 
 def stock_staleness(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per active stock, how far its newest staged bar lags ``as_of``."""
     return reports.stock_staleness(_wh(spark, root).stocks, staged_prices(spark, root, as_of), as_of)
 
 
 def coverage_gaps(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per stock, trading days inside its staged history with no staged bar."""
     return reports.coverage_gaps(staged_prices(spark, root, as_of))
 
 
 def watchlist_view(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Every user's watched stocks with latest metrics, newest addition first."""
     wh = _wh(spark, root)
     return reports.watchlist_view(wh.watch_entries, wh.stocks, computed_metrics(spark, root, as_of))
 
 
 def watchlist_digest(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per user: watchlist size, mean latest return, best and worst stock."""
     return reports.watchlist_digest(watchlist_view(spark, root, as_of))
 
 
 def watchlist_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """For every user, the active stocks they do not watch yet."""
     wh = _wh(spark, root)
     return reports.watchlist_candidates(wh.app_users, wh.watch_entries, wh.stocks)
 
 
 def stock_watch_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Stocks ranked by how many users watch them."""
     wh = _wh(spark, root)
     return reports.stock_watch_popularity(reports.unique_watch_entries(wh.watch_entries), wh.stocks)
 
 
 def stocks_missing_history(spark: SparkSession, root: str) -> DataFrame:
+    """Active stocks with no landed bars under their exact symbol."""
     wh = _wh(spark, root)
     return reports.stocks_missing_history(wh.stocks, wh.bars_raw)
 
@@ -237,14 +263,17 @@ def _one_rule(df: DataFrame) -> DataFrame:
 
 
 def warehouse_not_empty(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Rule: 1 when the staged prices have no rows."""
     return _one_rule(quality.warehouse_not_empty(staged_prices(spark, root, as_of)))
 
 
 def metrics_not_empty(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Rule: 1 when the metrics have no rows."""
     return _one_rule(quality.metrics_not_empty(computed_metrics(spark, root, as_of)))
 
 
 def no_duplicate_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Rule: bar keys landed more than once."""
     return _one_rule(quality.no_duplicate_prices(_wh(spark, root).bars_raw))
 
 
@@ -253,35 +282,43 @@ def _newest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def no_null_close(spark: SparkSession, root: str) -> DataFrame:
+    """Rule: newest landed bars with a NULL close."""
     return _one_rule(quality.no_null_close(_newest(spark, root)))
 
 
 def prices_positive(spark: SparkSession, root: str) -> DataFrame:
+    """Rule: newest landed bars with a price at or below zero."""
     return _one_rule(quality.prices_positive(_newest(spark, root)))
 
 
 def high_low_consistent(spark: SparkSession, root: str) -> DataFrame:
+    """Rule: newest landed bars with open or close outside [low, high]."""
     return _one_rule(quality.high_low_consistent(_newest(spark, root)))
 
 
 def no_future_dates(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Rule: newest landed bars dated after ``as_of``."""
     return _one_rule(quality.no_future_dates(_newest(spark, root), as_of))
 
 
 def orphan_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Rule: newest landed bars whose symbol is no stock's."""
     return _one_rule(quality.orphan_prices(_newest(spark, root), _wh(spark, root).stocks))
 
 
 def extreme_daily_move(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                        pct: float = EXTREME_MOVE_PCT) -> DataFrame:
+    """Warning rule: metric rows whose absolute return exceeds ``pct``."""
     return _one_rule(quality.extreme_daily_move(computed_metrics(spark, root, as_of), pct))
 
 
 def data_freshness_check(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Warning rule: 1 when the newest staged date is more than five days old."""
     return _one_rule(quality.data_freshness(staged_prices(spark, root, as_of), as_of))
 
 
 def check_not_null(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """NULL counts of the declared not-null columns and the landing prices."""
     raw, stocks, staged, mets = _gate_inputs(spark, root, as_of)
     return quality.check_not_null({
         "bars_raw": (raw, ["symbol", "trade_date", "open", "high", "low", "close", "volume"]),
@@ -292,6 +329,7 @@ def check_not_null(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicated values of the checked unique columns."""
     wh = _wh(spark, root)
     return quality.check_unique([
         ("stocks", wh.stocks, "stock_id"), ("stocks", wh.stocks, "symbol"), ("listing_seed", wh.listing_seed, "symbol"),
@@ -299,6 +337,7 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_unique_combination(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Duplicated key combinations per table grain."""
     wh = _wh(spark, root)
     return quality.check_unique_combination([
         ("stock_metrics", computed_metrics(spark, root, as_of), ["stock_id", "trade_date"]),
@@ -308,6 +347,7 @@ def check_unique_combination(spark: SparkSession, root: str, as_of: dt.date = AS
 
 
 def check_relationships(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Child keys without a parent, per relationship."""
     wh = _wh(spark, root)
     return quality.check_relationships([
         ("daily_prices.stock_id -> stocks.stock_id", staged_prices(spark, root, as_of), "stock_id", wh.stocks, "stock_id"),
@@ -318,6 +358,7 @@ def check_relationships(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
 
 
 def constraint_violations(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Declared-rule violations of the rows about to be published."""
     wh = _wh(spark, root)
     return quality.constraint_violations(staged_prices(spark, root, as_of), wh.stocks)
 
@@ -325,37 +366,45 @@ def constraint_violations(spark: SparkSession, root: str, as_of: dt.date = AS_OF
 # --------------------------------------------------------------- run reports
 
 def recent_runs(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    """The newest ingestion runs with their duration."""
     return runs.recent_runs(_wh(spark, root).ingestion_runs, limit)
 
 
 def latest_quality_results(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
+    """Quality-log rows of the most recently checked batch, failed errors first."""
     return runs.latest_quality_results(_wh(spark, root).quality_results, limit)
 
 
 def quality_tally(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
+    """Totals over the latest batch's shown quality results."""
     results = _wh(spark, root).quality_results
     return runs.quality_tally(runs.latest_quality_results(results, limit), results)
 
 
 def latest_batch_id(spark: SparkSession, root: str) -> DataFrame:
+    """Batch of the most recently started ingestion run."""
     return runs.latest_batch_id(_wh(spark, root).ingestion_runs)
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each run beside the quality checks logged for its batch."""
     wh = _wh(spark, root)
     return runs.run_summary(wh.ingestion_runs, wh.quality_results)
 
 
 def run_status_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date: runs by status and the rows they reported."""
     return runs.run_status_daily(_wh(spark, root).ingestion_runs)
 
 
 def stuck_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that never finished, with what their batch landed."""
     wh = _wh(spark, root)
     return runs.stuck_runs(wh.ingestion_runs, wh.bars_raw)
 
 
 def recount_run_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Logged row counts beside the true landed counts per batch."""
     wh = _wh(spark, root)
     return runs.recount_run_rows(wh.ingestion_runs, wh.bars_raw)
 
@@ -363,41 +412,50 @@ def recount_run_rows(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------- audits
 
 def late_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Landings that arrived outside the incremental reload window."""
     return audit.late_corrections(_wh(spark, root).bars_raw)
 
 
 def revision_stats_by_symbol(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed symbol: bars, landings, revised and changed bars."""
     return audit.revision_stats_by_symbol(_wh(spark, root).bars_raw)
 
 
 def approx_return_quantiles(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Approximate 1st, 50th and 99th percentile returns per sector."""
     return audit.approx_return_quantiles(computed_metrics(spark, root, as_of), _wh(spark, root).stocks)
 
 
 def approx_distinct_symbols_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct symbols and exact landings per trade date."""
     return audit.approx_distinct_symbols_daily(_wh(spark, root).bars_raw)
 
 
 def latest_loaded_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Newest landed trade date per exact symbol text."""
     return ingest.latest_loaded_dates(_wh(spark, root).bars_raw)
 
 
 def active_symbol_map(spark: SparkSession, root: str) -> DataFrame:
+    """Symbol to stock_id for active stocks."""
     return ingest.active_symbol_map(_wh(spark, root).stocks)
 
 
 # ---------------------------------------------------------------- ingestion
 
 def normalize_bars(spark: SparkSession, root: str, source: str = SOURCE) -> DataFrame:
+    """Downloaded vendor text coerced into typed bars."""
     return ingest.normalize_bars(_wh(spark, root).bar_downloads, source)
 
 
 def plan_ingestion_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Each pending request's window and mode, or its error."""
     wh = _wh(spark, root)
     return ingest.plan_ingestion_windows(wh.load_requests, wh.bars_raw)
 
 
 def resolve_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Each pending request's symbol list resolved against the stocks."""
     wh = _wh(spark, root)
     return ingest.resolve_symbols(wh.load_requests, wh.stocks)
 
@@ -412,11 +470,13 @@ def _plans(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def scan_vendor_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Download rows the planned requests asked for."""
     plans, resolved = _plans(spark, root)
     return ingest.scan_vendor_bars(_wh(spark, root).bar_downloads, plans, resolved)
 
 
 def grade_ingestion_runs(spark: SparkSession, root: str, source: str = SOURCE) -> DataFrame:
+    """Grade of each runnable request's download."""
     plans, resolved = _plans(spark, root)
     normalized = ingest.normalize_bars(_wh(spark, root).bar_downloads, source)
     graded = ingest.grade_ingestion_runs(plans, resolved, normalized)
@@ -469,6 +529,7 @@ def publish_stock_metrics(spark: SparkSession, root: str, now: dt.datetime = NOW
 
 
 def seed_stocks(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+    """Insert listings whose symbol is absent; write and return the stock table."""
     wh = _wh(spark, root)
     return _write(spark, "seed_stocks", "stocks", tables.seed_stocks(wh.stocks, wh.listing_seed, now))
 
