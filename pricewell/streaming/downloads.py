@@ -147,14 +147,20 @@ def _epoch_folder(root: str, epoch: int) -> str:
 
 
 def current_state(spark: SparkSession, base: DataFrame, work: str) -> DataFrame:
-    """The landing state: the base table merged with every committed delta.
+    """The landing state: the newest compacted base merged with the later deltas.
 
     Deltas hold the normalised rows of each micro-batch with their batch id
     and fetch time; the batch order comes from the registry of each batch's
     first fetch, merged over all micro-batches, so a batch whose rows arrive
     in several micro-batches is still ordered by its true first fetch.
     """
-    deltas = [path for _, path in committed_epochs(spark, f"{work}/deltas")]
+    compacted = committed_epochs(spark, f"{work}/compacted")
+    upto = -1
+    if compacted:
+        upto, path = compacted[-1]
+        base = spark.read.parquet(path)
+    base = base.select(*STATE_COLUMNS, "_v")
+    deltas = [path for e, path in committed_epochs(spark, f"{work}/deltas") if e > upto]
     if not deltas:
         return base.select(*STATE_COLUMNS)
     rows = spark.read.parquet(*deltas)
@@ -164,6 +170,35 @@ def current_state(spark: SparkSession, base: DataFrame, work: str) -> DataFrame:
     return merge_downloads(base, rows, firsts).select(*STATE_COLUMNS)
 
 
+def compact_state(spark: SparkSession, raw: DataFrame, work: str) -> str | None:
+    """Fold every committed delta into a new base, so reads stop growing with the stream's age.
+
+    The base keeps each row's version, so later deltas still merge by the
+    same order. It is written to a new folder named after the last epoch it
+    includes; older folders are left as they are. Returns the new folder,
+    or None when there is nothing to fold.
+    """
+    deltas = committed_epochs(spark, f"{work}/deltas")
+    if not deltas:
+        return None
+    last = deltas[-1][0]
+    compacted = committed_epochs(spark, f"{work}/compacted")
+    if compacted and compacted[-1][0] >= last:
+        return compacted[-1][1]
+    base = start_state(raw)
+    if compacted:
+        base = spark.read.parquet(compacted[-1][1])
+    upto = compacted[-1][0] if compacted else -1
+    rows = spark.read.parquet(*[p for e, p in deltas if upto < e <= last])
+    firsts = spark.read.parquet(*[p for _, p in committed_epochs(spark, f"{work}/batches")]).groupBy("batch_id").agg(
+        F.min("first_fetched").alias("first_fetched")
+    )
+    folded = merge_downloads(base.select(*STATE_COLUMNS, "_v"), rows, firsts).select(*STATE_COLUMNS, "_v")
+    target = _epoch_folder(f"{work}/compacted", last)
+    folded.write.parquet(target)
+    return target
+
+
 def stream_ingest_downloads(spark: SparkSession, source_path: str, raw: DataFrame, stocks: DataFrame,
                             work: str, as_of: dt.date, now: dt.datetime, source: str = "feed_a",
                             files_per_trigger: int | None = None) -> DataFrame:

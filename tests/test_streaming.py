@@ -124,3 +124,17 @@ def test_batch_monitor_counts(spark, scratch):
     b1, b2 = rows["b1"], rows["b2"]
     assert (b1.rows_received, b1.rows_kept, b1.dropped_bad_date, b1.dropped_missing_close, b1.symbols) == (3, 2, 0, 1, 1)
     assert (b2.rows_received, b2.rows_kept, b2.dropped_bad_date, b2.dropped_missing_close, b2.symbols) == (4, 3, 1, 0, 2)
+
+
+def test_compaction_keeps_the_state(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    work = os.path.join(scratch, "work")
+    land(spark, landing, "run1", RUN1)
+    land(spark, landing, "reload", RELOAD)
+    streams.stream_ingest_downloads(spark, landing, stored(spark), stocks(spark), work, AS_OF, NOW, files_per_trigger=1)
+    before = as_state(streams.current_state(spark, streams.start_state(stored(spark)), work))
+    assert streams.compact_state(spark, stored(spark), work) is not None
+    assert as_state(streams.current_state(spark, streams.start_state(stored(spark)), work)) == before
+    land(spark, landing, "run2", RUN2)
+    resumed = streams.stream_ingest_downloads(spark, landing, stored(spark), stocks(spark), work, AS_OF, NOW)
+    assert as_state(resumed) == expected_state()
