@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import ascii_upper, strip_ws, ts_lit
-from pricewell.operators.ingest import grade_status
 
 RAW_KEY = ["symbol", "trade_date"]
 PRICE_KEY = ["stock_id", "trade_date"]
@@ -350,9 +349,3 @@ def watchlist_remove(watch: DataFrame, requests: DataFrame, stocks: DataFrame) -
     gone = tagged.where(removed).select("user_id", "stock_id")
     return entries.join(gone, ["user_id", "stock_id"], "left_anti"), report
 
-
-__all__ = [
-    "apply_watch_requests", "cascade_delete", "close_runs", "grade_status", "log_ingestion_runs",
-    "log_quality_results", "next_ids", "open_runs", "publish_daily_prices", "publish_stock_metrics",
-    "seed_stocks", "upsert_by_key", "upsert_raw_prices", "watchlist_add", "watchlist_remove",
-]
