@@ -155,6 +155,14 @@ def log_runs(run_log: DataFrame, summary: DataFrame, requests: DataFrame, out: s
     return write_table(tables.close_runs(opened, rows, now), f"{out}/ingestion_runs")
 
 
+def first_as_of(summary: DataFrame, requests: DataFrame, now: dt.datetime) -> dt.date:
+    """Date of the first request that publishes: the metrics the warehouse held before the load."""
+    row = summary.where(F.col("status") != "FAILED").join(requests.select("request_id", "requested_at"), "request_id").agg(
+        F.min(utc_date("requested_at")).alias("as_of")
+    ).first()
+    return row["as_of"] or now.date()
+
+
 def daily_incremental_load(requests: DataFrame, downloads: DataFrame, raw: DataFrame, stocks: DataFrame,
                            run_log: DataFrame, quality_log: DataFrame, out: str, now: dt.datetime,
                            source: str = "feed_a") -> DataFrame:
@@ -162,7 +170,10 @@ def daily_incremental_load(requests: DataFrame, downloads: DataFrame, raw: DataF
 
     Writes, each to a new folder under ``out``: the landing table, the run
     log (opened, then closed), the published daily prices and metrics and
-    the quality log with one gate run per published batch. Publishing is
+    the quality log with one gate run per published batch. Published
+    metrics are those of the final staged prices upserted onto the metrics
+    staged before the load, so a day hidden by a later bad revision keeps
+    its row. Publishing is
     refused, and nothing of it written, when a published row would break a
     declared rule; the gate still runs. Returns the per-request summary.
     """
@@ -179,6 +190,8 @@ def daily_incremental_load(requests: DataFrame, downloads: DataFrame, raw: DataF
     staged = write_table(staging.stage_daily_prices(next_raw, stocks, as_of), f"{out}/staged")
     prices = materialize(published_after(outcome, raw, requests, stocks).withColumn("loaded_at", ts_lit(now)))
     mets = metrics.stock_metrics(staged)
+    before = metrics.stock_metrics(staging.stage_daily_prices(raw, stocks, first_as_of(summary, requests, now)))
+    published_metrics = tables.publish_stock_metrics(tables.published_metrics(before, now), mets, now)
     try:
         quality.require_no_negative_volume(prices)
     except quality.ConstraintViolation:
@@ -186,7 +199,8 @@ def daily_incremental_load(requests: DataFrame, downloads: DataFrame, raw: DataF
         mets = materialize(mets)
     else:
         published = write_table(prices, f"{out}/daily_prices")
-        mets = write_table(mets, f"{out}/stock_metrics")
+        write_table(published_metrics, f"{out}/stock_metrics")
+        mets = materialize(mets)
 
     results = quality.evaluate_rules(next_raw, stocks, published, mets, as_of)
     log = tables.log_quality_runs(quality_log, results, publishing.select("request_id", "batch_id"), now)
