@@ -502,7 +502,8 @@ def upsert_raw_prices(spark: SparkSession, root: str, now: dt.datetime = NOW, so
     first = downloads.agg(F.min_by("batch_id", F.struct("fetched_at", "batch_id")).alias("batch_id"))
     batch = ingest.normalize_bars(downloads.join(first, "batch_id", "left_semi"), source)
     target = staging.dedupe_latest(wh.bars_raw).select(*staging.RAW_COLUMNS)
-    return _write(spark, "upsert_raw", "bars_raw", tables.upsert_raw_prices(target, batch, now, source))
+    upserted = tables.upsert_raw_prices(target, batch, now, source, used_ids=wh.bars_raw)
+    return _write(spark, "upsert_raw", "bars_raw", upserted)
 
 
 # ------------------------------------------------------------- table changes

@@ -50,7 +50,7 @@ def latest_per_key(batch: DataFrame, keys: list[str], order: list[Column]) -> Da
 
 
 def upsert_raw_prices(target: DataFrame, batch: DataFrame, now: dt.datetime | str, source: str = "feed_a",
-                      order: list[Column] | None = None) -> DataFrame:
+                      order: list[Column] | None = None, used_ids: DataFrame | None = None) -> DataFrame:
     """Upsert normalised rows into the deduplicated landing table.
 
     A key in both takes the incoming OHLCV (a NULL overwrites a value),
@@ -58,8 +58,10 @@ def upsert_raw_prices(target: DataFrame, batch: DataFrame, now: dt.datetime | st
     and ``source``. A new key is inserted with ``source`` and a new id.
     Per key the incoming row first in ``order`` wins (default: fetched
     last). ``now`` is a timestamp or the name of a column of ``batch``
-    holding each row's landing time. Applying a batch twice equals applying
-    it once; an empty batch changes nothing.
+    holding each row's landing time. New ids start above every id in
+    ``used_ids`` (default: the target), e.g. the whole landing history.
+    Applying a batch twice equals applying it once; an empty batch changes
+    nothing.
     """
     stamp = ts_lit(now) if isinstance(now, dt.datetime) else F.col(now)
     order = order or [F.col("fetched_at").desc()]
@@ -76,7 +78,8 @@ def upsert_raw_prices(target: DataFrame, batch: DataFrame, now: dt.datetime | st
         F.when(matched, F.col("_new_batch")).otherwise(F.col("batch_id")).alias("batch_id"),
     )
     kept = state.where(F.col("id").isNotNull())
-    fresh = next_ids(state.where(F.col("id").isNull()).drop("id"), target, "id", "symbol", ["trade_date"], "id")
+    taken = used_ids if used_ids is not None else target
+    fresh = next_ids(state.where(F.col("id").isNull()).drop("id"), taken, "id", "symbol", ["trade_date"], "id")
     return kept.unionByName(fresh.select(*kept.columns))
 
 

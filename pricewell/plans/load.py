@@ -94,6 +94,7 @@ def run_requests(requests: DataFrame, downloads: DataFrame, raw: DataFrame, stoc
     next_raw = tables.upsert_raw_prices(
         target, landed, "requested_at", source,
         order=[F.col("requested_at").desc(), F.col("request_id").desc(), F.col("fetched_at").desc()],
+        used_ids=raw,
     )
 
     problem = F.col("problem")
