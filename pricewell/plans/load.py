@@ -156,12 +156,12 @@ def log_runs(run_log: DataFrame, summary: DataFrame, requests: DataFrame, out: s
     return write_table(tables.close_runs(opened, rows, now), f"{out}/ingestion_runs")
 
 
-def first_as_of(summary: DataFrame, requests: DataFrame, now: dt.datetime) -> dt.date:
-    """Date of the first request that publishes: the metrics the warehouse held before the load."""
+def publish_dates(summary: DataFrame, requests: DataFrame, now: dt.datetime) -> tuple[dt.date, dt.date]:
+    """UTC dates of the first and the last request that publish (``now``'s date when none does)."""
     row = summary.where(F.col("status") != "FAILED").join(requests.select("request_id", "requested_at"), "request_id").agg(
-        F.min(utc_date("requested_at")).alias("as_of")
+        F.min(utc_date("requested_at")).alias("first"), F.max(utc_date("requested_at")).alias("last")
     ).first()
-    return row["as_of"] or now.date()
+    return row["first"] or now.date(), row["last"] or now.date()
 
 
 def daily_incremental_load(requests: DataFrame, downloads: DataFrame, raw: DataFrame, stocks: DataFrame,
@@ -169,14 +169,14 @@ def daily_incremental_load(requests: DataFrame, downloads: DataFrame, raw: DataF
                            source: str = "feed_a") -> DataFrame:
     """Run every pending request end to end and write the tables it changes.
 
-    Writes, each to a new folder under ``out``: the landing table, the run
-    log (opened, then closed), the published daily prices and metrics and
-    the quality log with one gate run per published batch. Published
-    metrics are those of the final staged prices upserted onto the metrics
-    staged before the load, so a day hidden by a later bad revision keeps
-    its row. Publishing is
-    refused, and nothing of it written, when a published row would break a
-    declared rule; the gate still runs. Returns the per-request summary.
+    Writes, each to a new folder under ``out``: the per-request summary, the
+    landing table, the run log (opened, then closed), the published daily
+    prices and metrics, and the quality log with one gate run per published
+    batch. Published metrics are the final staged prices' metrics upserted
+    onto the metrics staged before the load, so a day hidden by a later bad
+    revision keeps its row. Publishing is refused, and nothing of it
+    written, when a published row would break a declared rule; the gate
+    still runs. Returns the per-request summary.
     """
     outcome = run_requests(requests, downloads, raw, stocks, EMPTY_TABLE, source)
     summary = write_table(outcome.summary, f"{out}/summary")
@@ -184,28 +184,22 @@ def daily_incremental_load(requests: DataFrame, downloads: DataFrame, raw: DataF
     next_raw = write_table(outcome.raw, f"{out}/bars_raw")
     log_runs(run_log, summary, requests, out, now)
 
-    publishing = summary.where(F.col("status") != "FAILED")
-    as_of = publishing.join(requests.select("request_id", "requested_at"), "request_id").agg(
-        F.max(utc_date("requested_at")).alias("as_of")
-    ).first()["as_of"] or now.date()
-    staged = write_table(staging.stage_daily_prices(next_raw, stocks, as_of), f"{out}/staged")
+    first_day, last_day = publish_dates(summary, requests, now)
+    staged = write_table(staging.stage_daily_prices(next_raw, stocks, last_day), f"{out}/staged")
+    mets = materialize(metrics.stock_metrics(staged))
     prices = materialize(published_after(outcome, raw, requests, stocks).withColumn("loaded_at", ts_lit(now)))
-    mets = metrics.stock_metrics(staged)
-    before = metrics.stock_metrics(staging.stage_daily_prices(raw, stocks, first_as_of(summary, requests, now)))
-    published_metrics = tables.publish_stock_metrics(tables.published_metrics(before, now), mets, now)
     try:
         quality.require_no_negative_volume(prices)
     except quality.ConstraintViolation:
         published = staged
-        mets = materialize(mets)
     else:
         published = write_table(prices, f"{out}/daily_prices")
-        write_table(published_metrics, f"{out}/stock_metrics")
-        mets = materialize(mets)
+        before = metrics.stock_metrics(staging.stage_daily_prices(raw, stocks, first_day))
+        write_table(tables.publish_stock_metrics(tables.published_metrics(before, now), mets, now), f"{out}/stock_metrics")
 
-    results = quality.evaluate_rules(next_raw, stocks, published, mets, as_of)
-    log = tables.log_quality_runs(quality_log, results, publishing.select("request_id", "batch_id"), now)
-    write_table(log, f"{out}/quality_results")
+    results = quality.evaluate_rules(next_raw, stocks, published, mets, last_day)
+    publishing = summary.where(F.col("status") != "FAILED").select("request_id", "batch_id")
+    write_table(tables.log_quality_runs(quality_log, results, publishing, now), f"{out}/quality_results")
     return summary
 
 
