@@ -2,42 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import utc_date
+from pricewell.functions.ordering import HOT_ROWS, with_previous
 from pricewell.operators.reports import sector_name
 
 BAR_KEY = ["symbol", "trade_date"]
 
 
-def landings_in_order(raw: DataFrame) -> DataFrame:
+def landings_in_order(raw: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Distinct landings (copies once) with their place in their bar's history.
 
     Adds ``is_revision`` (an earlier landing of the same bar exists) and
-    ``prev_close``. Copies share an id and sit next to each other in the
-    ordering, so they are dropped inside the same window pass instead of
-    with a separate shuffle by id.
+    ``prev_close`` (the close of the landing just before). Copies are
+    dropped by id with map-side combining, so a huge group of copies is
+    reduced before it moves; bars landed more than ``hot_rows`` times are
+    split across tasks instead of ordered in one.
     """
-    w = Window.partitionBy(*BAR_KEY).orderBy("ingested_at", "id")
-    marked = raw.withColumn("_prev_id", F.lag("id").over(w))
-    distinct = marked.where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("id"))).drop("_prev_id")
-    return (
-        distinct.withColumn("_n", F.row_number().over(w))
-        .withColumn("prev_close", F.lag("close").over(w))
-        .withColumn("is_revision", F.col("_n") > 1)
-        .drop("_n")
-    )
+    distinct = raw.dropDuplicates(["id"])
+    ordered = with_previous(distinct, BAR_KEY, ["ingested_at", "id"], ["id", "close"], hot_rows)
+    return ordered.withColumn("is_revision", F.col("prev_id").isNotNull()).drop("prev_id")
 
 
-def late_corrections(raw: DataFrame, window_days: int = 7) -> DataFrame:
+def late_corrections(raw: DataFrame, window_days: int = 7, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Landings that arrived more than ``window_days`` after their trade date.
 
     Such a landing lies outside the incremental reload window, so it only
     reaches the warehouse through an explicit backfill.
     """
     lag_days = F.datediff(utc_date("ingested_at"), F.col("trade_date")).cast("int")
-    landings = landings_in_order(raw).withColumn("lag_days", lag_days)
+    landings = landings_in_order(raw, hot_rows).withColumn("lag_days", lag_days)
     changed = F.col("is_revision") & ~F.col("close").eqNullSafe(F.col("prev_close"))
     return landings.where(F.col("lag_days") > window_days).select(
         "id", "symbol", "trade_date", "ingested_at", "lag_days", "is_revision", changed.alias("changed_close")

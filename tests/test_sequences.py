@@ -166,3 +166,18 @@ def test_publish_never_deletes(spark):
                                    "stock_id long, trade_date date, open decimal(14,4), high decimal(14,4), low decimal(14,4), close decimal(14,4), volume long")
     out = tables.publish_daily_prices(old, staged, now)
     assert sorted(r.trade_date.day for r in out.collect()) == [1, 2]
+
+
+def test_previous_row_is_the_same_for_hot_keys(spark):
+    from pyspark.sql import functions as F
+
+    from pricewell.functions.ordering import with_previous
+
+    rnd = random.Random(3)
+    rows = [(k, rnd.randint(0, 10**6), i, rnd.choice([None, 1, 2])) for i in range(3000) for k in [rnd.choice("aab")]]
+    df = spark.createDataFrame(rows, "k string, t long, i long, v long")
+    plain = {tuple(r) for r in with_previous(df, ["k"], ["t", "i"], ["v", "i"], hot_rows=10**9).collect()}
+    split = {tuple(r) for r in with_previous(df, ["k"], ["t", "i"], ["v", "i"], hot_rows=100).collect()}
+    assert plain == split
+    firsts = with_previous(df, ["k"], ["t", "i"], ["i"], hot_rows=100).where(F.col("prev_i").isNull()).count()
+    assert firsts == 2
