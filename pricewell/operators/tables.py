@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import ascii_upper, strip_ws, ts_lit
+from pricewell.functions.ordering import with_previous
 
 RAW_KEY = ["symbol", "trade_date"]
 PRICE_KEY = ["stock_id", "trade_date"]
@@ -263,19 +264,20 @@ def resolve_watch_symbols(requests: DataFrame, stocks: DataFrame) -> DataFrame:
 def watch_history(watch: DataFrame, requests: DataFrame, stocks: DataFrame) -> DataFrame:
     """Known requests with the pair's state just before each of them.
 
-    The state of a pair only depends on that pair's earlier requests, so
-    the sequence is replayed per (user_id, stock_id) with a window instead
-    of one request at a time.
+    The state of a pair only depends on that pair's previous request, so
+    the sequence is replayed per (user_id, stock_id) at once instead of one
+    request at a time; a pair with a huge number of requests is split
+    across tasks.
     """
     entries = watch.dropDuplicates(["user_id", "stock_id"]).select(*WATCH_COLUMNS)
     known = resolve_watch_symbols(requests, stocks).where(
         F.col("stock_id").isNotNull() & F.col("action").isin("add", "remove")
     )
     flagged = known.join(entries.withColumn("_initial", F.lit(True)).drop("added_on"), ["user_id", "stock_id"], "left")
-    w = Window.partitionBy("user_id", "stock_id").orderBy("request_seq")
-    prev = F.lag("action").over(w)
+    flagged = with_previous(flagged, ["user_id", "stock_id"], ["request_seq"], ["action"])
+    prev = F.col("prev_action")
     before = F.when(prev.isNull(), F.coalesce(F.col("_initial"), F.lit(False))).otherwise(prev == "add")
-    return flagged.withColumn("present_before", before).drop("_initial")
+    return flagged.withColumn("present_before", before).drop("_initial", "prev_action")
 
 
 def apply_watch_requests(watch: DataFrame, requests: DataFrame, stocks: DataFrame) -> tuple[DataFrame, DataFrame]:
