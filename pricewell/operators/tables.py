@@ -314,6 +314,24 @@ def apply_watch_requests(watch: DataFrame, requests: DataFrame, stocks: DataFram
     return next_watch, report
 
 
+def _first_request_flags(requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """Requests with ``_first`` (earliest request for its pair) and ``_present`` (pair already watched).
+
+    The earliest request per pair is a grouped minimum, combined map-side,
+    so a pair requested a huge number of times costs no more than others.
+    """
+    firsts = requests.where(F.col("stock_id").isNotNull()).groupBy("user_id", "stock_id").agg(
+        F.min("request_seq").alias("_first_seq")
+    )
+    present = entries.select("user_id", "stock_id").withColumn("_present", F.lit(True))
+    return (
+        requests.join(firsts, ["user_id", "stock_id"], "left")
+        .join(present, ["user_id", "stock_id"], "left")
+        .withColumn("_first", F.coalesce(F.col("request_seq") == F.col("_first_seq"), F.lit(False)))
+        .withColumn("_present", F.coalesce(F.col("_present"), F.lit(False)))
+    )
+
+
 def watchlist_add(watch: DataFrame, requests: DataFrame, stocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bulk add requests against the watchlist as given: (next watchlist, outcomes).
 
@@ -322,13 +340,10 @@ def watchlist_add(watch: DataFrame, requests: DataFrame, stocks: DataFrame) -> t
     """
     entries = watch.dropDuplicates(["user_id", "stock_id"]).select(*WATCH_COLUMNS)
     adds = resolve_watch_symbols(requests, stocks).where(F.col("action") == "add")
-    first = Window.partitionBy("user_id", "stock_id").orderBy("request_seq")
-    ranked = adds.withColumn("_n", F.when(F.col("stock_id").isNotNull(), F.row_number().over(first)))
-    present = entries.select("user_id", "stock_id").withColumn("_present", F.lit(True))
-    tagged = ranked.join(present, ["user_id", "stock_id"], "left")
+    tagged = _first_request_flags(adds, entries)
     outcome = (
         F.when(F.col("stock_id").isNull(), "unknown")
-        .when(F.col("_present") | (F.col("_n") > 1), "already_present")
+        .when(F.col("_present") | ~F.col("_first"), "already_present")
         .otherwise("added")
     )
     report = tagged.select("request_seq", "user_id", "stock_id", outcome.alias("outcome"))
@@ -344,11 +359,8 @@ def watchlist_remove(watch: DataFrame, requests: DataFrame, stocks: DataFrame) -
     """
     entries = watch.dropDuplicates(["user_id", "stock_id"]).select(*WATCH_COLUMNS)
     removes = resolve_watch_symbols(requests, stocks).where(F.col("action") == "remove")
-    first = Window.partitionBy("user_id", "stock_id").orderBy("request_seq")
-    ranked = removes.withColumn("_n", F.when(F.col("stock_id").isNotNull(), F.row_number().over(first)))
-    present = entries.select("user_id", "stock_id").withColumn("_present", F.lit(True))
-    tagged = ranked.join(present, ["user_id", "stock_id"], "left")
-    removed = F.coalesce(F.col("_present"), F.lit(False)) & (F.col("_n") == 1)
+    tagged = _first_request_flags(removes, entries)
+    removed = F.col("_present") & F.col("_first")
     outcome = F.when(removed, "removed").otherwise("not_found")
     report = tagged.select("request_seq", "user_id", "stock_id", outcome.alias("outcome"))
     gone = tagged.where(removed).select("user_id", "stock_id")
