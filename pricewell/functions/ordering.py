@@ -19,39 +19,65 @@ from pricewell.session import materialize
 HOT_ROWS = 1_000_000
 
 
+def _sorted(order: list[str], descending: bool):
+    return [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+
+
+def find_hot_keys(df: DataFrame, key: list[str], hot_rows: int = HOT_ROWS) -> DataFrame | None:
+    """Keys with more than ``hot_rows`` rows, or None when there are none.
+
+    One grouped count, combined map-side. There are at most
+    rows / ``hot_rows`` such keys, so the result is small; it is computed
+    once and kept in the checkpoint folder. Count on the cheapest source
+    that bounds the rows per key (usually the landing table itself).
+    """
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = materialize(counts.where(F.col("_rows") > hot_rows).select(*key))
+    return None if hot.limit(1).count() == 0 else hot
+
+
+def _split(df: DataFrame, key: list[str], hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    if hot is None:
+        return df, None
+    return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
+
+
+def _pieces(df: DataFrame, key: list[str], order: list[str], descending: bool) -> DataFrame:
+    """Rows range-partitioned on (key, order) with their piece number, computed once."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartitionByRange(n, *[F.col(c) for c in key], *_sorted(order, descending))
+    return materialize(spread.withColumn("_piece", F.spark_partition_id()))
+
+
 def with_previous(df: DataFrame, key: list[str], order: list[str], values: list[str],
-                  hot_rows: int = HOT_ROWS, prefix: str = "prev_") -> DataFrame:
+                  hot: DataFrame | None = None, prefix: str = "prev_", descending: bool = False) -> DataFrame:
     """Add ``prefix + v`` for each value column: its value on the previous row of the group.
 
-    The order columns must make rows unique within a group. Rows with fewer
-    than ``hot_rows`` per key use a window; larger keys are split across
-    tasks by range partitioning.
+    The order columns must make rows unique within a group; ``descending``
+    walks the group backwards, which gives the next row instead. Keys in
+    ``hot`` (see ``find_hot_keys``) are split across tasks by range
+    partitioning; all others use a window.
     """
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > hot_rows).select(*key)
-    cold = df.join(hot, key, "left_anti")
-    w = Window.partitionBy(*key).orderBy(*order)
-    out = cold.select("*", *[F.lag(v).over(w).alias(prefix + v) for v in values])
-    if hot.limit(1).count() == 0:
+    cold, hot = _split(df, key, hot)
+    w = Window.partitionBy(*key).orderBy(*_sorted(order, False))
+    step = F.lead if descending else F.lag
+    out = cold.select("*", *[step(v).over(w).alias(prefix + v) for v in values])
+    if hot is None:
         return out
-    return out.unionByName(_previous_in_pieces(df.join(hot, key, "left_semi"), key, order, values, prefix))
+    return out.unionByName(_previous_in_pieces(hot, key, order, values, prefix, descending))
 
 
-def _previous_in_pieces(df: DataFrame, key: list[str], order: list[str], values: list[str], prefix: str) -> DataFrame:
-    pieces = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    spread = materialize(
-        df.repartitionByRange(int(pieces), *[F.col(c) for c in key + order])
-        .withColumn("_piece", F.spark_partition_id())
-    )
-    inside = Window.partitionBy("_piece", *key).orderBy(*order)
+def _previous_in_pieces(df: DataFrame, key: list[str], order: list[str], values: list[str], prefix: str,
+                        descending: bool) -> DataFrame:
+    spread = _pieces(df, key, order, descending)
+    inside = Window.partitionBy("_piece", *key).orderBy(*_sorted(order, descending))
     local = spread.select(
         "*",
         F.row_number().over(inside).alias("_n"),
         *[F.lag(v).over(inside).alias(prefix + v) for v in values],
     )
-    ends = spread.groupBy("_piece", *key).agg(
-        F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
-    )
+    last_of = F.min_by if descending else F.max_by
+    ends = spread.groupBy("_piece", *key).agg(last_of(F.struct(*values), F.struct(*order)).alias("_last"))
     before = Window.partitionBy(*key).orderBy("_piece")
     carried = ends.select("_piece", *key, F.lag("_last").over(before).alias("_carry"))
     joined = local.join(carried, ["_piece", *key], "left")
@@ -62,3 +88,27 @@ def _previous_in_pieces(df: DataFrame, key: list[str], order: list[str], values:
             for v in values
         ],
     )
+
+
+def with_max_before(df: DataFrame, key: list[str], order: list[str], value: str, out: str,
+                    hot: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over the earlier rows of the group (NULL on the first).
+
+    Hot keys are split as in ``with_previous``: each piece takes its own
+    running maximum, and the maxima of the earlier pieces are carried in.
+    """
+    cold, hot = _split(df, key, hot)
+    earlier = Window.partitionBy(*key).orderBy(*_sorted(order, False)).rowsBetween(Window.unboundedPreceding, -1)
+    result = cold.select("*", F.max(value).over(earlier).alias(out))
+    if hot is None:
+        return result
+    spread = _pieces(hot, key, order, False)
+    inside = Window.partitionBy("_piece", *key).orderBy(*_sorted(order, False)).rowsBetween(Window.unboundedPreceding, -1)
+    local = spread.select("*", F.max(value).over(inside).alias("_local"))
+    piece_max = spread.groupBy("_piece", *key).agg(F.max(value).alias("_piece_max"))
+    carry = piece_max.select(
+        "_piece", *key,
+        F.max("_piece_max").over(Window.partitionBy(*key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    )
+    split = local.join(carry, ["_piece", *key], "left").select(*hot.columns, F.greatest("_local", "_carry").alias(out))
+    return result.unionByName(split)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import utc_date
-from pricewell.functions.ordering import HOT_ROWS, with_previous
+from pricewell.functions.ordering import HOT_ROWS, find_hot_keys, with_previous
 from pricewell.operators.reports import sector_name
 
 BAR_KEY = ["symbol", "trade_date"]
@@ -22,7 +22,8 @@ def landings_in_order(raw: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     split across tasks instead of ordered in one.
     """
     distinct = raw.dropDuplicates(["id"])
-    ordered = with_previous(distinct, BAR_KEY, ["ingested_at", "id"], ["id", "close"], hot_rows)
+    hot = find_hot_keys(raw, BAR_KEY, hot_rows)
+    ordered = with_previous(distinct, BAR_KEY, ["ingested_at", "id"], ["id", "close"], hot)
     return ordered.withColumn("is_revision", F.col("prev_id").isNotNull()).drop("prev_id")
 
 

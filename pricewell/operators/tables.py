@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import ascii_upper, strip_ws, ts_lit
-from pricewell.functions.ordering import with_previous
+from pricewell.functions.ordering import find_hot_keys, with_previous
 
 RAW_KEY = ["symbol", "trade_date"]
 PRICE_KEY = ["stock_id", "trade_date"]
@@ -274,7 +274,8 @@ def watch_history(watch: DataFrame, requests: DataFrame, stocks: DataFrame) -> D
         F.col("stock_id").isNotNull() & F.col("action").isin("add", "remove")
     )
     flagged = known.join(entries.withColumn("_initial", F.lit(True)).drop("added_on"), ["user_id", "stock_id"], "left")
-    flagged = with_previous(flagged, ["user_id", "stock_id"], ["request_seq"], ["action"])
+    pair = ["user_id", "stock_id"]
+    flagged = with_previous(flagged, pair, ["request_seq"], ["action"], find_hot_keys(known, pair))
     prev = F.col("prev_action")
     before = F.when(prev.isNull(), F.coalesce(F.col("_initial"), F.lit(False))).otherwise(prev == "add")
     return flagged.withColumn("present_before", before).drop("_initial", "prev_action")

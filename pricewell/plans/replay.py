@@ -16,9 +16,10 @@ take one Spark job per load. Instead the outcome is computed per bar key:
   every load publishes, some publish point falls inside the interval).
 * The warehouse keeps the latest published record of each key.
 
-Everything is a window per bar key plus lookups in tables bounded by the
-calendar (one row per date), so the cost is that of a few shuffles
-whatever the number of loads.
+Everything is a window per bar key (split across tasks for a bar landed a
+huge number of times) plus lookups in tables bounded by the calendar (one
+row per date), so the cost is that of a few shuffles whatever the number of
+loads.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewell.functions.ordering import HOT_ROWS, find_hot_keys, with_max_before, with_previous
 from pricewell.operators.staging import BAR_KEY, active_stocks
 
 OHLCV = ["open", "high", "low", "close", "volume"]
@@ -73,25 +75,25 @@ def next_point_at_or_after(arrivals: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def replay_published(landings: DataFrame, points: DataFrame, stocks: DataFrame,
-                     every_load_publishes: bool = True) -> DataFrame:
+                     every_load_publishes: bool = True, hot: DataFrame | None = None) -> DataFrame:
     """The published daily prices after replaying loads and publishes in order.
 
     ``landings`` has the bar key, OHLCV, ``arrival`` (the position of its
     load in the sequence) and ``rank`` (the order staging uses to pick the
     newest revision). ``points`` has one row per publish with ``arrival``
     and ``as_of``. Returns one row per (stock_id, trade_date) ever
-    published, with the values it was last published with.
+    published, with the values it was last published with. Bar keys in
+    ``hot`` (see ``functions.ordering.find_hot_keys``) are split across tasks.
     """
     key = list(BAR_KEY)
     per_arrival = Window.partitionBy(*key, "arrival").orderBy(F.col("rank").desc())
     visible = landings.withColumn("_n", F.row_number().over(per_arrival)).where(F.col("_n") == 1).drop("_n")
 
-    in_order = Window.partitionBy(*key).orderBy("arrival")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    records = visible.withColumn("_best_before", F.max("rank").over(earlier)).where(
+    records = with_max_before(visible, key, ["arrival"], "rank", "_best_before", hot).where(
         F.col("_best_before").isNull() | (F.col("rank") > F.col("_best_before"))
     )
-    records = records.withColumn("next_arrival", F.lead("arrival").over(in_order))
+    records = with_previous(records, key, ["arrival"], ["arrival"], hot, prefix="_next_", descending=True)
+    records = records.withColumnRenamed("_next_arrival", "next_arrival")
 
     first = first_point_on_or_after(records.select("trade_date"), points)
     records = records.join(first, "trade_date", "left")
@@ -122,7 +124,7 @@ def landing_batches(raw: DataFrame) -> DataFrame:
     return raw.join(batches, "batch_id", "inner").withColumn("arrival", arrival).drop("_first")
 
 
-def replay_load_history(raw: DataFrame, stocks: DataFrame) -> DataFrame:
+def replay_load_history(raw: DataFrame, stocks: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Rebuild the published daily prices by replaying every landed batch in order.
 
     Each batch is landed and then published with ``as_of`` = the UTC date of
@@ -135,4 +137,5 @@ def replay_load_history(raw: DataFrame, stocks: DataFrame) -> DataFrame:
     points = landed.select("arrival").distinct().select(
         "arrival", utc_date(F.col("arrival.at")).alias("as_of")
     )
-    return replay_published(landed.select(*BAR_KEY, *OHLCV, "arrival", "rank"), points, stocks)
+    hot = find_hot_keys(raw, list(BAR_KEY), hot_rows)
+    return replay_published(landed.select(*BAR_KEY, *OHLCV, "arrival", "rank"), points, stocks, hot=hot)

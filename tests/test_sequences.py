@@ -85,9 +85,11 @@ def test_replay_matches_sequential_publishing(spark):
     for seed in range(6):
         rows = make_landings(seed)
         raw = spark.createDataFrame(rows, BARS_RAW)
-        got = {(r.stock_id, r.trade_date): (r.open, r.high, r.low, r.close, r.volume)
-               for r in replay_load_history(raw, stocks).collect()}
-        assert got == brute_replay(rows, stock_rows), seed
+        expected = brute_replay(rows, stock_rows)
+        for hot_rows in (10**6, 1):   # the second run splits every bar key across tasks
+            got = {(r.stock_id, r.trade_date): (r.open, r.high, r.low, r.close, r.volume)
+                   for r in replay_load_history(raw, stocks, hot_rows=hot_rows).collect()}
+            assert got == expected, (seed, hot_rows)
 
 
 # ---------------------------------------------------------------- watchlist
@@ -171,13 +173,17 @@ def test_publish_never_deletes(spark):
 def test_previous_row_is_the_same_for_hot_keys(spark):
     from pyspark.sql import functions as F
 
-    from pricewell.functions.ordering import with_previous
+    from pricewell.functions.ordering import find_hot_keys, with_previous
 
     rnd = random.Random(3)
     rows = [(k, rnd.randint(0, 10**6), i, rnd.choice([None, 1, 2])) for i in range(3000) for k in [rnd.choice("aab")]]
     df = spark.createDataFrame(rows, "k string, t long, i long, v long")
-    plain = {tuple(r) for r in with_previous(df, ["k"], ["t", "i"], ["v", "i"], hot_rows=10**9).collect()}
-    split = {tuple(r) for r in with_previous(df, ["k"], ["t", "i"], ["v", "i"], hot_rows=100).collect()}
+    hot = find_hot_keys(df, ["k"], 100)
+    assert hot is not None and hot.count() == 2
+    plain = {tuple(r) for r in with_previous(df, ["k"], ["t", "i"], ["v", "i"]).collect()}
+    split = {tuple(r) for r in with_previous(df, ["k"], ["t", "i"], ["v", "i"], hot).collect()}
     assert plain == split
-    firsts = with_previous(df, ["k"], ["t", "i"], ["i"], hot_rows=100).where(F.col("prev_i").isNull()).count()
+    firsts = with_previous(df, ["k"], ["t", "i"], ["i"], hot).where(F.col("prev_i").isNull()).count()
     assert firsts == 2
+    back = {tuple(r) for r in with_previous(df, ["k"], ["t", "i"], ["i"], hot, prefix="next_", descending=True).collect()}
+    assert back == {tuple(r) for r in with_previous(df, ["k"], ["t", "i"], ["i"], None, prefix="next_", descending=True).collect()}
