@@ -181,3 +181,16 @@ def test_grade_message_lists_failed_symbols_in_request_order(spark):
     assert (row.symbols_total, row.symbols_ok, row.symbols_failed, row.rows) == (3, 1, 2, 1)
     assert row.status == "FAILED"
     assert row.message == "window BACKFILL_RANGE 2025-01-01 -> 2025-01-31; failed symbols: INFY.NS, OLD.NS"
+
+
+def test_today_is_the_utc_date_whatever_the_session_zone(spark):
+    late = dt.datetime(2026, 3, 10, 20, 0, tzinfo=dt.timezone.utc)   # already 11 March in Kolkata
+    req = spark.createDataFrame([("r", "b", late, None, None, "")], LOAD_REQUESTS)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("Asia/Kolkata", "Pacific/Honolulu", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            row = ingest.plan_windows(req, F.lit(False)).first()
+            assert row.window_end == dt.date(2026, 3, 10), tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
