@@ -187,3 +187,14 @@ def test_previous_row_is_the_same_for_hot_keys(spark):
     assert firsts == 2
     back = {tuple(r) for r in with_previous(df, ["k"], ["t", "i"], ["i"], hot, prefix="next_", descending=True).collect()}
     assert back == {tuple(r) for r in with_previous(df, ["k"], ["t", "i"], ["i"], None, prefix="next_", descending=True).collect()}
+
+
+def test_replay_of_the_bundled_history_matches_sequential_publishing(spark, data_dir):
+    from pricewell.sources.tables import Warehouse
+
+    wh = Warehouse(spark, str(data_dir / "sf0.001"))
+    rows = [tuple(r) for r in wh.bars_raw.collect()]
+    stock_rows = [tuple(r) for r in wh.stocks.collect()]
+    got = {(r.stock_id, r.trade_date): (r.open, r.high, r.low, r.close, r.volume)
+           for r in replay_load_history(wh.bars_raw, wh.stocks).collect()}
+    assert got == brute_replay(rows, stock_rows)
