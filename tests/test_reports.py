@@ -72,3 +72,17 @@ def test_blank_search_keeps_every_active_stock(spark, root):
     stocks = Warehouse(spark, root).stocks
     assert reports.search_stocks(stocks, " \t").count() == stocks.where("is_active").count()
     assert reports.search_stocks(stocks, "%").count() == stocks.where("is_active and (symbol like '%\\%%' or company_name like '%\\%%')").count()
+
+
+def test_run_durations_round_half_away_and_stay_null_while_running(spark):
+    from pricewell.schemas import INGESTION_RUNS
+
+    start = dt.datetime(2026, 3, 10, 14, 0, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, "a", start, start + dt.timedelta(seconds=1.5), 1, 1, 0, 1, "SUCCESS", "ok"),
+        (2, "b", start + dt.timedelta(minutes=1), start + dt.timedelta(minutes=1, seconds=2.5), 1, 1, 0, 1, "SUCCESS", "ok"),
+        (3, "c", start + dt.timedelta(minutes=2), start + dt.timedelta(minutes=2, seconds=2, microseconds=499999), 1, 1, 0, 1, "SUCCESS", "ok"),
+        (4, "d", start + dt.timedelta(minutes=3), None, 0, 0, 0, 0, "RUNNING", None),
+    ]
+    out = {r.log_id: (r.rank, r.duration_seconds) for r in runs.recent_runs(spark.createDataFrame(rows, INGESTION_RUNS)).collect()}
+    assert out == {4: (1, None), 3: (2, 2), 2: (3, 3), 1: (4, 2)}
