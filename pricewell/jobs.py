@@ -1,8 +1,9 @@
 """Ready-to-run jobs over a warehouse root folder.
 
 Each job takes ``(spark, root)``: it reads the tables stored under ``root``,
-runs the operators with the warehouse's reporting parameters and returns a
-DataFrame. Jobs that change a table write its next state to a new folder
+runs the operators and returns a DataFrame. ``as_of`` is the reporting date:
+later bars count as future and are left out, so the caller always states it, as
+well as the time ``now`` of a run. Jobs that change a table write its next state to a new folder
 below the session's ``spark.checkpoint.dir`` and return the table as
 written. Parameters can be overridden by keyword.
 """
@@ -23,15 +24,6 @@ from pricewell.sources.tables import Warehouse, write_table
 
 UTC = dt.timezone.utc
 
-# Reporting date ("today") of the warehouse snapshot and the time the
-# nightly jobs run on it.
-AS_OF = dt.date(2026, 3, 10)
-NOW = dt.datetime(2026, 3, 10, 14, 0, tzinfo=UTC)
-# The previous nightly cut: landings before this instant were published on
-# PREVIOUS_AS_OF at PREVIOUS_NOW.
-PREVIOUS_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=UTC)
-PREVIOUS_AS_OF = dt.date(2025, 12, 31)
-PREVIOUS_NOW = dt.datetime(2025, 12, 31, 14, 0, tzinfo=UTC)
 EXTREME_MOVE_PCT = 40.0
 SOURCE = "feed_a"
 
@@ -40,13 +32,13 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
 
 
-def staged_prices(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def staged_prices(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Staged daily prices of the warehouse under ``root``."""
     wh = _wh(spark, root)
     return staging.stage_daily_prices(wh.bars_raw, wh.stocks, as_of)
 
 
-def computed_metrics(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def computed_metrics(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Trailing metrics of the staged prices under ``root``."""
     return metrics.stock_metrics(staged_prices(spark, root, as_of))
 
@@ -62,7 +54,7 @@ def dedupe_latest(spark: SparkSession, root: str) -> DataFrame:
     return staging.dedupe_latest(_wh(spark, root).bars_raw).select(*staging.RAW_COLUMNS)
 
 
-def valid_bars(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def valid_bars(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Landed rows with present, positive, consistent prices and no future date."""
     return staging.valid_bars(_wh(spark, root).bars_raw, as_of)
 
@@ -73,19 +65,19 @@ def resolve_stock_ids(spark: SparkSession, root: str) -> DataFrame:
     return staging.resolve_stock_ids(wh.bars_raw, wh.stocks)
 
 
-def stage_daily_prices(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def stage_daily_prices(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Staged daily prices: the input of publishing and of every metric."""
     return staged_prices(spark, root, as_of).select(*staging.STAGED_COLUMNS)
 
 
-def quarantine_rejected_bars(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def quarantine_rejected_bars(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Write and return the newest bars staging rejects, with the first reason."""
     wh = _wh(spark, root)
     rejected = staging.quarantine_rejected_bars(wh.bars_raw, wh.stocks, as_of)
     return _write(spark, "quarantine", "rejected_bars", rejected)
 
 
-def hidden_good_revisions(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def hidden_good_revisions(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Bars whose newest revision is invalid while an older one was valid."""
     wh = _wh(spark, root)
     return staging.hidden_good_revisions(wh.bars_raw, wh.stocks, as_of)
@@ -93,92 +85,91 @@ def hidden_good_revisions(spark: SparkSession, root: str, as_of: dt.date = AS_OF
 
 # ------------------------------------------------------------------ metrics
 
-def stock_metrics(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def stock_metrics(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """All five trailing metrics per stock and trading day."""
     return computed_metrics(spark, root, as_of)
 
 
-def daily_return(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def daily_return(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Percent change of close against each stock's previous staged row."""
     return computed_metrics(spark, root, as_of).select("stock_id", "trade_date", "close", "daily_return")
 
 
-def moving_avg_7d(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def moving_avg_7d(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Mean close over the current and up to six previous staged rows."""
     return computed_metrics(spark, root, as_of).select("stock_id", "trade_date", "moving_avg_7d")
 
 
-def moving_avg_30d(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def moving_avg_30d(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Mean close over the current and up to 29 previous staged rows."""
     return computed_metrics(spark, root, as_of).select("stock_id", "trade_date", "moving_avg_30d")
 
 
-def volatility_7d(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def volatility_7d(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Sample standard deviation of the last up-to-seven rounded daily returns."""
     return computed_metrics(spark, root, as_of).select("stock_id", "trade_date", "volatility_7d")
 
 
-def volume_avg_7d(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def volume_avg_7d(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Mean staged volume over the current and up to six previous rows, as a whole number."""
     return computed_metrics(spark, root, as_of).select("stock_id", "trade_date", "volume_avg_7d")
 
 
-def latest_per_stock(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def latest_per_stock(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Each stock's metrics row at its own newest staged date."""
     return metrics.latest_per_stock(computed_metrics(spark, root, as_of)).select(*metrics.METRIC_COLUMNS)
 
 
-def extreme_moves_detail(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
-                         pct: float = EXTREME_MOVE_PCT) -> DataFrame:
+def extreme_moves_detail(spark: SparkSession, root: str, as_of: dt.date, pct: float = EXTREME_MOVE_PCT) -> DataFrame:
     """Metric rows behind the extreme-move warning, with both closes."""
     return metrics.extreme_moves_detail(staged_prices(spark, root, as_of), pct=pct)
 
 
 # ------------------------------------------------------------------ reports
 
-def stock_overview(spark: SparkSession, root: str, as_of: dt.date = AS_OF, sector: str | None = None) -> DataFrame:
+def stock_overview(spark: SparkSession, root: str, as_of: dt.date, sector: str | None = None) -> DataFrame:
     """Every active stock with its latest metrics (the dashboard list)."""
     return reports.stock_overview(_wh(spark, root).stocks, computed_metrics(spark, root, as_of), sector)
 
 
-def stock_detail(spark: SparkSession, root: str, symbol: str = "^pxa100", as_of: dt.date = AS_OF) -> DataFrame:
+def stock_detail(spark: SparkSession, root: str, symbol: str, as_of: dt.date) -> DataFrame:
     """One stock's card by case-insensitive symbol, inactive stocks included."""
     return reports.stock_detail(_wh(spark, root).stocks, computed_metrics(spark, root, as_of), symbol)
 
 
-def latest_snapshot(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def latest_snapshot(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Active stocks with metrics at their newest date, with that day's staged volume."""
     staged = staged_prices(spark, root, as_of)
     return reports.latest_snapshot(_wh(spark, root).stocks, metrics.stock_metrics(staged), staged)
 
 
-def price_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = 90) -> DataFrame:
+def price_history(spark: SparkSession, root: str, as_of: dt.date, days: int = 90) -> DataFrame:
     """Metric history of every stock over the last ``days`` days, oldest first."""
     return reports.price_history(computed_metrics(spark, root, as_of), as_of, days)
 
 
-def search_stocks(spark: SparkSession, root: str, needle: str = "  KA ") -> DataFrame:
+def search_stocks(spark: SparkSession, root: str, needle: str) -> DataFrame:
     """Active stocks whose symbol or company name contains the needle."""
     return reports.search_stocks(_wh(spark, root).stocks, needle)
 
 
-def sort_stocks(spark: SparkSession, root: str, by: str = "daily_return", order: str = "desc",
-                as_of: dt.date = AS_OF) -> DataFrame:
+def sort_stocks(spark: SparkSession, root: str, as_of: dt.date, by: str = "daily_return",
+                order: str = "desc") -> DataFrame:
     """The stock overview ordered by one key, exposed as a rank."""
     return reports.sort_stocks(stock_overview(spark, root, as_of), by, order)
 
 
-def top_movers(spark: SparkSession, root: str, limit: int = 5, as_of: dt.date = AS_OF) -> DataFrame:
+def top_movers(spark: SparkSession, root: str, as_of: dt.date, limit: int = 5) -> DataFrame:
     """Best and worst daily returns on the newest date of the metrics table."""
     return reports.top_movers(computed_metrics(spark, root, as_of), _wh(spark, root).stocks, limit)
 
 
-def sector_summary(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def sector_summary(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Per sector: active stocks with metrics and their mean latest return."""
     return reports.sector_summary(_wh(spark, root).stocks, computed_metrics(spark, root, as_of))
 
 
-def sector_daily_returns(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def sector_daily_returns(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Per sector and trading day, the mean daily return of its active stocks."""
     return reports.sector_daily_returns(_wh(spark, root).stocks, computed_metrics(spark, root, as_of))
 
@@ -188,28 +179,28 @@ def sector_options(spark: SparkSession, root: str) -> DataFrame:
     return reports.sector_options(_wh(spark, root).stocks)
 
 
-def freshness_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def freshness_report(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """One-row freshness status of the staged prices."""
     return reports.freshness_report(staged_prices(spark, root, as_of), as_of)
 
 
-def stock_staleness(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def stock_staleness(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Per active stock, how far its newest staged bar lags ``as_of``."""
     return reports.stock_staleness(_wh(spark, root).stocks, staged_prices(spark, root, as_of), as_of)
 
 
-def coverage_gaps(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def coverage_gaps(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Per stock, trading days inside its staged history with no staged bar."""
     return reports.coverage_gaps(staged_prices(spark, root, as_of))
 
 
-def watchlist_view(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def watchlist_view(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Every user's watched stocks with latest metrics, newest addition first."""
     wh = _wh(spark, root)
     return reports.watchlist_view(wh.watch_entries, wh.stocks, computed_metrics(spark, root, as_of))
 
 
-def watchlist_digest(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def watchlist_digest(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Per user: watchlist size, mean latest return, best and worst stock."""
     return reports.watchlist_digest(watchlist_view(spark, root, as_of))
 
@@ -232,7 +223,7 @@ def stocks_missing_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.stocks_missing_history(wh.stocks, wh.bars_raw)
 
 
-def market_breadth(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def market_breadth(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Per trading day, advancing, declining and unchanged active stocks."""
     return reports.market_breadth(_wh(spark, root).stocks, computed_metrics(spark, root, as_of))
 
@@ -243,7 +234,7 @@ def symbol_variants(spark: SparkSession, root: str) -> DataFrame:
     return reports.symbol_variants(wh.bars_raw, wh.stocks)
 
 
-def warehouse_counts(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def warehouse_counts(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Row counts of the stock, landing, price and metric tables, and the price date range."""
     wh = _wh(spark, root)
     staged = staged_prices(spark, root, as_of)
@@ -262,12 +253,12 @@ def _one_rule(df: DataFrame) -> DataFrame:
     return df.select("check_name", F.col("failed_records").cast("bigint"), "passed")
 
 
-def warehouse_not_empty(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def warehouse_not_empty(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Rule: 1 when the staged prices have no rows."""
     return _one_rule(quality.warehouse_not_empty(staged_prices(spark, root, as_of)))
 
 
-def metrics_not_empty(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def metrics_not_empty(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Rule: 1 when the metrics have no rows."""
     return _one_rule(quality.metrics_not_empty(computed_metrics(spark, root, as_of)))
 
@@ -296,7 +287,7 @@ def high_low_consistent(spark: SparkSession, root: str) -> DataFrame:
     return _one_rule(quality.high_low_consistent(_newest(spark, root)))
 
 
-def no_future_dates(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def no_future_dates(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Rule: newest landed bars dated after ``as_of``."""
     return _one_rule(quality.no_future_dates(_newest(spark, root), as_of))
 
@@ -306,18 +297,17 @@ def orphan_prices(spark: SparkSession, root: str) -> DataFrame:
     return _one_rule(quality.orphan_prices(_newest(spark, root), _wh(spark, root).stocks))
 
 
-def extreme_daily_move(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
-                       pct: float = EXTREME_MOVE_PCT) -> DataFrame:
+def extreme_daily_move(spark: SparkSession, root: str, as_of: dt.date, pct: float = EXTREME_MOVE_PCT) -> DataFrame:
     """Warning rule: metric rows whose absolute return exceeds ``pct``."""
     return _one_rule(quality.extreme_daily_move(computed_metrics(spark, root, as_of), pct))
 
 
-def data_freshness_check(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def data_freshness_check(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Warning rule: 1 when the newest staged date is more than five days old."""
     return _one_rule(quality.data_freshness(staged_prices(spark, root, as_of), as_of))
 
 
-def check_not_null(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def check_not_null(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """NULL counts of the declared not-null columns and the landing prices."""
     raw, stocks, staged, mets = _gate_inputs(spark, root, as_of)
     return quality.check_not_null({
@@ -336,7 +326,7 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
-def check_unique_combination(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def check_unique_combination(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Duplicated key combinations per table grain."""
     wh = _wh(spark, root)
     return quality.check_unique_combination([
@@ -346,7 +336,7 @@ def check_unique_combination(spark: SparkSession, root: str, as_of: dt.date = AS
     ])
 
 
-def check_relationships(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def check_relationships(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Child keys without a parent, per relationship."""
     wh = _wh(spark, root)
     return quality.check_relationships([
@@ -357,7 +347,7 @@ def check_relationships(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
     ])
 
 
-def constraint_violations(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def constraint_violations(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Declared-rule violations of the rows about to be published."""
     wh = _wh(spark, root)
     return quality.constraint_violations(staged_prices(spark, root, as_of), wh.stocks)
@@ -421,7 +411,7 @@ def revision_stats_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return audit.revision_stats_by_symbol(_wh(spark, root).bars_raw)
 
 
-def approx_return_quantiles(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def approx_return_quantiles(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Approximate 1st, 50th and 99th percentile returns per sector."""
     return audit.approx_return_quantiles(computed_metrics(spark, root, as_of), _wh(spark, root).stocks)
 
@@ -485,7 +475,7 @@ def grade_ingestion_runs(spark: SparkSession, root: str, source: str = SOURCE) -
     )
 
 
-def log_ingestion_runs(spark: SparkSession, root: str, now: dt.datetime = NOW, source: str = SOURCE) -> DataFrame:
+def log_ingestion_runs(spark: SparkSession, root: str, now: dt.datetime, source: str = SOURCE) -> DataFrame:
     """Append the graded pending runs to the run log and write it."""
     wh = _wh(spark, root)
     plans, resolved = _plans(spark, root)
@@ -495,7 +485,7 @@ def log_ingestion_runs(spark: SparkSession, root: str, now: dt.datetime = NOW, s
     return _write(spark, "run_log", "ingestion_runs", log)
 
 
-def upsert_raw_prices(spark: SparkSession, root: str, now: dt.datetime = NOW, source: str = SOURCE) -> DataFrame:
+def upsert_raw_prices(spark: SparkSession, root: str, now: dt.datetime, source: str = SOURCE) -> DataFrame:
     """Upsert the earliest pending download batch into the deduplicated landing table."""
     wh = _wh(spark, root)
     downloads = wh.bar_downloads
@@ -508,28 +498,30 @@ def upsert_raw_prices(spark: SparkSession, root: str, now: dt.datetime = NOW, so
 
 # ------------------------------------------------------------- table changes
 
-def _previous_cut(spark: SparkSession, root: str) -> DataFrame:
+def _previous_cut(spark: SparkSession, root: str, cutoff: dt.datetime, as_of: dt.date) -> DataFrame:
     wh = _wh(spark, root)
-    raw = wh.bars_raw.where(F.col("ingested_at") < F.lit(PREVIOUS_CUTOFF))
-    return staging.stage_daily_prices(raw, wh.stocks, PREVIOUS_AS_OF)
+    raw = wh.bars_raw.where(F.col("ingested_at") < F.lit(cutoff))
+    return staging.stage_daily_prices(raw, wh.stocks, as_of)
 
 
-def publish_daily_prices(spark: SparkSession, root: str, now: dt.datetime = NOW, as_of: dt.date = AS_OF) -> DataFrame:
-    """Upsert today's staged prices into those published at the previous cut."""
-    previous = tables.published_prices(_previous_cut(spark, root), PREVIOUS_NOW)
+def publish_daily_prices(spark: SparkSession, root: str, now: dt.datetime, as_of: dt.date,
+                         previous_cutoff: dt.datetime, previous_now: dt.datetime) -> DataFrame:
+    """Upsert today's staged prices into those published at ``previous_now`` from the landings before ``previous_cutoff``."""
+    previous = tables.published_prices(_previous_cut(spark, root, previous_cutoff, previous_now.date()), previous_now)
     published = tables.publish_daily_prices(previous, staged_prices(spark, root, as_of), now)
     quality.require_no_negative_volume(published)
     return _write(spark, "publish_prices", "daily_prices", published)
 
 
-def publish_stock_metrics(spark: SparkSession, root: str, now: dt.datetime = NOW, as_of: dt.date = AS_OF) -> DataFrame:
-    """Upsert today's metrics into those published at the previous cut."""
-    previous = tables.published_metrics(metrics.stock_metrics(_previous_cut(spark, root)), PREVIOUS_NOW)
+def publish_stock_metrics(spark: SparkSession, root: str, now: dt.datetime, as_of: dt.date,
+                          previous_cutoff: dt.datetime, previous_now: dt.datetime) -> DataFrame:
+    """Upsert today's metrics into those published at ``previous_now`` from the landings before ``previous_cutoff``."""
+    previous = tables.published_metrics(metrics.stock_metrics(_previous_cut(spark, root, previous_cutoff, previous_now.date())), previous_now)
     published = tables.publish_stock_metrics(previous, computed_metrics(spark, root, as_of), now)
     return _write(spark, "publish_metrics", "stock_metrics", published)
 
 
-def seed_stocks(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+def seed_stocks(spark: SparkSession, root: str, now: dt.datetime) -> DataFrame:
     """Insert listings whose symbol is absent; write and return the stock table."""
     wh = _wh(spark, root)
     return _write(spark, "seed_stocks", "stocks", tables.seed_stocks(wh.stocks, wh.listing_seed, now))
@@ -562,13 +554,13 @@ def apply_watch_requests(spark: SparkSession, root: str, stocks: DataFrame | Non
     return write_table(next_watch, f"{folder}/watch_entries")
 
 
-def apply_listing_and_watch_changes(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+def apply_listing_and_watch_changes(spark: SparkSession, root: str, now: dt.datetime) -> DataFrame:
     """Seed new listings, then apply watch requests against the seeded stocks."""
     seeded = seed_stocks(spark, root, now)
     return apply_watch_requests(spark, root, stocks=seeded)
 
 
-def cascade_delete_inactive(spark: SparkSession, root: str, as_of: dt.date = AS_OF, now: dt.datetime = NOW) -> DataFrame:
+def cascade_delete_inactive(spark: SparkSession, root: str, as_of: dt.date, now: dt.datetime) -> DataFrame:
     """Delete inactive stocks with their watch entries, published prices and metrics."""
     wh = _wh(spark, root)
     deleted = wh.stocks.where(~F.col("is_active")).select("stock_id")
@@ -590,8 +582,8 @@ def replay_load_history(spark: SparkSession, root: str) -> DataFrame:
     return replay.replay_load_history(wh.bars_raw, wh.stocks)
 
 
-def quality_gate_run(spark: SparkSession, root: str, as_of: dt.date = AS_OF, now: dt.datetime = NOW,
-                     batch_id: str | None = None, fail_on_error: bool = False) -> DataFrame:
+def quality_gate_run(spark: SparkSession, root: str, as_of: dt.date, now: dt.datetime, batch_id: str | None = None,
+                     fail_on_error: bool = False) -> DataFrame:
     """Run the ten rules, append them to the quality log and return them.
 
     With ``fail_on_error`` the run raises after logging when an ERROR rule
@@ -604,7 +596,7 @@ def quality_gate_run(spark: SparkSession, root: str, as_of: dt.date = AS_OF, now
     )
 
 
-def log_quality_results(spark: SparkSession, root: str, as_of: dt.date = AS_OF, now: dt.datetime = NOW) -> DataFrame:
+def log_quality_results(spark: SparkSession, root: str, as_of: dt.date, now: dt.datetime) -> DataFrame:
     """The quality log after one gate run with no batch is appended."""
     raw, stocks, staged, mets = _gate_inputs(spark, root, as_of)
     out = run_folder(spark, "quality_log")
@@ -613,13 +605,13 @@ def log_quality_results(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     return spark.read.parquet(f"{out}/quality_results")
 
 
-def publish_warehouse(spark: SparkSession, root: str, as_of: dt.date = AS_OF, now: dt.datetime = NOW) -> DataFrame:
+def publish_warehouse(spark: SparkSession, root: str, as_of: dt.date, now: dt.datetime) -> DataFrame:
     """Nightly transform: stage, check constraints, publish prices and metrics, run schema tests."""
     wh = _wh(spark, root)
     return warehouse.publish_warehouse(wh.bars_raw, wh.stocks, as_of, now, run_folder(spark, "publish_warehouse"))
 
 
-def daily_incremental_load(spark: SparkSession, root: str, now: dt.datetime = NOW, source: str = SOURCE) -> DataFrame:
+def daily_incremental_load(spark: SparkSession, root: str, now: dt.datetime, source: str = SOURCE) -> DataFrame:
     """Run every pending ingestion request end to end; returns one row per request."""
     wh = _wh(spark, root)
     return load.daily_incremental_load(
@@ -628,7 +620,7 @@ def daily_incremental_load(spark: SparkSession, root: str, now: dt.datetime = NO
     )
 
 
-def initial_backfill(spark: SparkSession, root: str, now: dt.datetime = NOW, source: str = SOURCE) -> DataFrame:
+def initial_backfill(spark: SparkSession, root: str, now: dt.datetime, source: str = SOURCE) -> DataFrame:
     """First load into an empty landing table; returns the landed bars."""
     wh = _wh(spark, root)
     empty_log = wh.ingestion_runs.limit(0)
@@ -637,8 +629,7 @@ def initial_backfill(spark: SparkSession, root: str, now: dt.datetime = NOW, sou
     return landed.select("symbol", "trade_date", *tables.OHLCV, "batch_id")
 
 
-def incremental_metrics_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
-                                source: str = SOURCE) -> DataFrame:
+def incremental_metrics_refresh(spark: SparkSession, root: str, as_of: dt.date, source: str = SOURCE) -> DataFrame:
     """Recompute metrics only for the stocks the pending downloads touch.
 
     Writes the published metrics with the touched stocks' rows replaced and
@@ -658,7 +649,7 @@ def incremental_metrics_refresh(spark: SparkSession, root: str, as_of: dt.date =
     )
 
 
-def stream_ingest_downloads(spark: SparkSession, root: str, as_of: dt.date = AS_OF, now: dt.datetime = NOW,
+def stream_ingest_downloads(spark: SparkSession, root: str, as_of: dt.date, now: dt.datetime,
                             source: str = SOURCE) -> DataFrame:
     """Stream the download rows into the landing table; returns the final landing state."""
     wh = _wh(spark, root)

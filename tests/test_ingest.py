@@ -1,4 +1,9 @@
-"""Normalising vendor text, planning windows, resolving symbols and grading runs."""
+"""Normalising vendor text, planning windows, resolving symbols and grading runs.
+
+Each case lies on one side of a boundary that the job's rules draw; expected
+dates are computed from the rule, not written out. All rows are made up for the
+tests, junk values included.
+"""
 
 from __future__ import annotations
 
@@ -11,176 +16,155 @@ from pyspark.sql import functions as F
 from pricewell.operators import ingest
 from pricewell.schemas import BAR_DOWNLOADS, BARS_RAW, LOAD_REQUESTS, STOCKS
 
-FETCHED = dt.datetime(2025, 1, 3, 14, 0, tzinfo=dt.timezone.utc)
+UTC = dt.timezone.utc
+DAY = dt.date(2024, 2, 29)  # a leap day
+PLAIN = {"ticker": "QRX.BO", "bar_time": DAY.isoformat(), "open": "7", "high": "8.5", "low": "6.25", "close": "8", "volume": "42"}
 
 
-def downloads(spark, rows):
-    """Vendor text rows made up for the tests, junk values included."""
-    full = [("b1", r[0], r[1], r[2], r[3], r[4], r[5], r[6], FETCHED) for r in rows]
-    return spark.createDataFrame(full, BAR_DOWNLOADS)
+def downloads(spark, *changes):
+    """One plain vendor row per argument, with the given fields changed."""
+    rows = [("run", *(PLAIN | change).values(), dt.datetime(2024, 3, 1, tzinfo=UTC)) for change in changes]
+    return spark.createDataFrame(rows, BAR_DOWNLOADS)
 
 
-def norm_rows(spark, rows):
-    return ingest.normalize_bars(downloads(spark, rows)).orderBy("trade_date").collect()
+def normalized(spark, *changes):
+    return ingest.normalize_bars(downloads(spark, *changes)).collect()
 
 
-def test_default_bar(spark):
-    (row,) = norm_rows(spark, [("TCS.NS", "2025-01-02", "99", "102", "97", "100", "1000000")])
-    assert (row.symbol, row.trade_date) == ("TCS.NS", dt.date(2025, 1, 2))
-    assert (row.open, row.high, row.low, row.close, row.volume) == (Decimal("99"), Decimal("102"), Decimal("97"), Decimal("100"), 1000000)
-    assert (row.source, row.batch_id) == ("feed_a", "b1")
+def test_plain_bar_keeps_its_values(spark):
+    (row,) = normalized(spark, {})
+    assert (row.symbol, row.trade_date, row.volume, row.source, row.batch_id) == ("QRX.BO", DAY, 42, "feed_a", "run")
+    assert [row.open, row.high, row.low, row.close] == [Decimal("7"), Decimal("8.5"), Decimal("6.25"), Decimal("8")]
 
 
-def test_rounding_half_away_and_exact(spark):
-    (row,) = norm_rows(spark, [("TCS.NS", "2025-01-02", "1.00005", "123.456789", "-0.00005", "123.456789", "1234.9")])
-    assert row.open == Decimal("1.0001")
-    assert row.close == Decimal("123.4568")
-    assert row.low == Decimal("-0.0001")
-    assert row.volume == 1234
+@pytest.mark.parametrize("text,value", [
+    ("0.00004999", "0"), ("0.00005", "0.0001"), ("-0.00005", "-0.0001"), ("-0.00004999", "0"),
+    ("NaN", None), ("inf", None), ("seven", None), ("", None),
+])
+def test_prices_round_half_away_from_zero_at_four_places(spark, text, value):
+    (row,) = normalized(spark, {"open": text})
+    assert row.open == (None if value is None else Decimal(value))
 
 
-@pytest.mark.parametrize("bar_time,expected", [
-    ("2025-01-02", dt.date(2025, 1, 2)),
-    ("2025-01-02 00:00:00", dt.date(2025, 1, 2)),
-    ("2025-01-02 15:30:00", dt.date(2025, 1, 2)),
-    ("2025-01-02T00:00:00+05:30", dt.date(2025, 1, 2)),
-])
-def test_trade_date_is_local_date_as_written(spark, bar_time, expected):
-    (row,) = norm_rows(spark, [("TCS.NS", bar_time, "1", "1", "1", "1", "1")])
-    assert row.trade_date == expected
+@pytest.mark.parametrize("text,value", [("0.999", 0), ("-1.5", -1), ("2e3", 2000), ("nan", None), ("", None), (None, None), ("many", None)])
+def test_volume_is_cut_toward_zero_and_missing_is_not_zero(spark, text, value):
+    (row,) = normalized(spark, {"volume": text})
+    assert row.volume == value
 
 
-@pytest.mark.parametrize("bar_time", ["02-01-2025", "", "2025-02-30", "2025-1-2"])
-def test_rows_without_iso_date_are_dropped(spark, bar_time):
-    assert norm_rows(spark, [("TCS.NS", bar_time, "1", "1", "1", "1", "1")]) == []
+@pytest.mark.parametrize("rest", ["", " 00:00:00", " 23:59:59", "T00:00:00+05:30", "T23:30:00-11:00"])
+def test_trade_date_is_the_written_date(spark, rest):
+    (row,) = normalized(spark, {"bar_time": DAY.isoformat() + rest})
+    assert row.trade_date == DAY
 
 
-@pytest.mark.parametrize("close", [None, "NaN", "nan", " NaN "])
-def test_missing_close_drops_row(spark, close):
-    assert norm_rows(spark, [("TCS.NS", "2025-01-02", "1", "1", "1", close, "1")]) == []
+@pytest.mark.parametrize("text", ["29-02-2024", "2023-02-29", "2024-2-29", "", None])
+def test_rows_without_a_written_date_go(spark, text):
+    assert normalized(spark, {"bar_time": text}) == []
 
 
-@pytest.mark.parametrize("close", ["n/a", "-", ""])
-def test_junk_close_keeps_row_with_null(spark, close):
-    (row,) = norm_rows(spark, [("TCS.NS", "2025-01-02", "1", "1", "1", close, "1")])
-    assert row.close is None
+@pytest.mark.parametrize("text,kept", [(None, 0), ("nan", 0), ("NAN", 0), ("-", 1), ("", 1), ("none", 1)])
+def test_only_a_missing_close_drops_the_row(spark, text, kept):
+    rows = normalized(spark, {"close": text})
+    assert len(rows) == kept and all(row.close is None for row in rows)
 
 
-@pytest.mark.parametrize("volume", ["NaN", "", None, "abc"])
-def test_missing_volume_is_null_not_zero(spark, volume):
-    (row,) = norm_rows(spark, [("TCS.NS", "2025-01-02", "n/a", "1", "1", "1", volume)])
-    assert row.volume is None and row.open is None
+def test_tickers_are_trimmed_and_repeats_stay(spark):
+    assert [row.symbol for row in normalized(spark, *[{"ticker": "\t qRx.bo "}] * 3)] == ["QRX.BO"] * 3
+    assert normalized(spark) == []
 
 
-def test_ticker_is_trimmed_and_upper_cased_and_repeats_kept(spark):
-    rows = norm_rows(spark, [(" tcs.ns\t", "2025-01-02", "1", "1", "1", "1", "1")] * 2)
-    assert [r.symbol for r in rows] == ["TCS.NS", "TCS.NS"]
+def test_drop_counts_name_the_reason(spark):
+    (row,) = ingest.drop_counts(downloads(spark, {}, {}, {"bar_time": "soon"}, {"close": None})).collect()
+    assert (row.rows_received, row.rows_kept, row.dropped_bad_date, row.dropped_missing_close) == (4, 2, 1, 1)
 
 
-def test_empty_input_gives_no_rows(spark):
-    assert norm_rows(spark, []) == []
+# ------------------------------------------------------------------ planning
 
+TODAY = dt.datetime(2024, 2, 29, 22, 15, tzinfo=UTC)
 
-def test_drop_counts(spark):
-    df = downloads(spark, [
-        ("A", "2025-01-02", "1", "1", "1", "1", "1"),
-        ("A", "bad", "1", "1", "1", "1", "1"),
-        ("A", "2025-01-03", "1", "1", "1", "NaN", "1"),
-    ])
-    (row,) = ingest.drop_counts(df).collect()
-    assert (row.rows_received, row.rows_kept, row.dropped_bad_date, row.dropped_missing_close) == (3, 1, 1, 1)
 
+def day(offset):
+    """The date so many days after today."""
+    return DAY + dt.timedelta(days=offset)
 
-# ------------------------------------------------------------------ planning
 
-TODAY = dt.datetime(2026, 3, 10, 9, 0, tzinfo=dt.timezone.utc)
+def requests(spark, start=None, end=None, symbols=None):
+    text = [x.isoformat() if isinstance(x, dt.date) else x for x in (start, end)]
+    return spark.createDataFrame([("request", "run", TODAY, *text, symbols)], LOAD_REQUESTS)
 
 
-def plan(spark, start, end, empty):
-    req = spark.createDataFrame([("r", "b", TODAY, start, end, "")], LOAD_REQUESTS)
-    return ingest.plan_windows(req, F.lit(empty)).select(*ingest.PLAN_COLUMNS).first()
+@pytest.mark.parametrize("start,end,empty,mode,window", [
+    (None, "\t", True, "BACKFILL", (-365, 0)),
+    ("", None, False, "INCREMENTAL", (-7, 0)),
+    (day(0), None, True, "BACKFILL_RANGE", (0, 0)),             # the last start allowed
+    (None, day(-40), False, "BACKFILL_RANGE", (-405, -40)),     # the start follows from the end
+    (None, day(10), False, "BACKFILL_RANGE", (-355, 0)),        # and does so before the end is clamped
+    (day(-3), day(1), False, "BACKFILL_RANGE", (-3, 0)),
+    (day(-9), day(-9), False, "BACKFILL_RANGE", (-9, -9)),
+])
+def test_windows(spark, start, end, empty, mode, window):
+    row = ingest.plan_windows(requests(spark, start, end), F.lit(empty)).first()
+    assert (row.mode, row.window_start, row.window_end, row.error) == (mode, *map(day, window), None)
 
 
-@pytest.mark.parametrize("start,end,empty,mode,window,error", [
-    (None, None, True, "BACKFILL", ("2025-03-10", "2026-03-10"), None),
-    ("", "  ", False, "INCREMENTAL", ("2026-03-03", "2026-03-10"), None),
-    ("2025-01-01", "2025-03-31", False, "BACKFILL_RANGE", ("2025-01-01", "2025-03-31"), None),
-    ("2025-06-01", "2025-06-30", True, "BACKFILL_RANGE", ("2025-06-01", "2025-06-30"), None),
-    ("2026-03-01", None, False, "BACKFILL_RANGE", ("2026-03-01", "2026-03-10"), None),
-    (None, "2025-12-31", False, "BACKFILL_RANGE", ("2024-12-31", "2025-12-31"), None),
-    ("2026-03-01", "2026-12-31", False, "BACKFILL_RANGE", ("2026-03-01", "2026-03-10"), None),
-    ("2025-05-15", "2025-05-15", False, "BACKFILL_RANGE", ("2025-05-15", "2025-05-15"), None),
-    (" 2025-02-01 ", "2025-02-10", False, "BACKFILL_RANGE", ("2025-02-01", "2025-02-10"), None),
-    ("2025-06-30", "2025-06-01", False, None, None, "start_after_end"),
-    ("2026-04-01", None, False, None, None, "future_start"),
-    ("31-01-2025", None, True, None, None, "bad_date"),
-    ("2026-02-30", None, False, None, None, "bad_date"),
+@pytest.mark.parametrize("start,end,error", [
+    (day(1), None, "future_start"),
+    (day(-8), day(-9), "start_after_end"),
+    (day(5), day(2), "future_start"),           # comes before the order of the dates
+    (day(1), "2023-02-29", "bad_date"),         # comes before all others
+    ("2024-1-31", None, "bad_date"),
 ])
-def test_plan_windows(spark, start, end, empty, mode, window, error):
-    row = plan(spark, start, end, empty)
-    assert row.mode == mode and row.error == error
-    if window:
-        assert (row.window_start.isoformat(), row.window_end.isoformat()) == window
-    else:
-        assert row.window_start is None and row.window_end is None
+def test_first_error_that_applies(spark, start, end, error):
+    row = ingest.plan_windows(requests(spark, start, end), F.lit(False)).first()
+    assert (row.mode, row.window_start, row.window_end, row.error) == (None, None, None, error)
 
 
-def test_plan_sees_empty_landing_table(spark):
-    req = spark.createDataFrame([("r", "b", TODAY, None, None, None)], LOAD_REQUESTS)
-    empty = spark.createDataFrame([], BARS_RAW)
-    assert ingest.plan_ingestion_windows(req, empty).first().mode == "BACKFILL"
+def test_an_empty_landing_table_asks_for_a_backfill(spark):
+    assert ingest.plan_ingestion_windows(requests(spark), spark.createDataFrame([], BARS_RAW)).first().mode == "BACKFILL"
 
 
 # ------------------------------------------------------------------- symbols
 
 def stocks(spark):
-    now = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
-    return spark.createDataFrame([
-        (1, "TCS.NS", "Tata", "IT", "NSE", True, now),
-        (2, "INFY.NS", "Infosys", "IT", "NSE", True, now),
-        (3, "OLD.NS", "Old", None, "NSE", False, now),
-    ], STOCKS)
-
-
-@pytest.mark.parametrize("text,expected,known", [
-    (" tcs.ns , INFY.NS ", ["TCS.NS", "INFY.NS"], [True, True]),
-    ("TCS.NS,TCS.NS,INFY.NS", ["TCS.NS", "INFY.NS"], [True, True]),
-    ("TCS.NS,,NOTREAL.NS", ["TCS.NS", "NOTREAL.NS"], [True, False]),
-    ("", ["INFY.NS", "TCS.NS"], [True, True]),
-    (None, ["INFY.NS", "TCS.NS"], [True, True]),
-    ("old.ns", ["OLD.NS"], [True]),
+    """Two active stocks, one of them spelled in mixed case, and an inactive one."""
+    rows = [(8, "Zeta.BO", True), (5, "ARUM.BO", True), (6, "GONE.BO", False)]
+    return spark.createDataFrame([(i, s, "Made up", None, "BSE", active, TODAY) for i, s, active in rows], STOCKS)
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("zeta.bo,Arum.bo,ZETA.BO", [("ZETA.BO", 8), ("ARUM.BO", 5)]),      # a repeat keeps its first place
+    (" , gone.bo ,,", [("GONE.BO", 6)]),                                # inactive stocks match, empty tokens do not count
+    ("arum,arum.bo", [("ARUM", None), ("ARUM.BO", 5)]),                 # only whole symbols match
+    (" ,\t,", [("ARUM.BO", 5), ("Zeta.BO", 8)]),                        # nothing left: all active stocks in order
+    (None, [("ARUM.BO", 5), ("Zeta.BO", 8)]),
 ])
-def test_resolve_symbols(spark, text, expected, known):
-    req = spark.createDataFrame([("r", "b", TODAY, None, None, text)], LOAD_REQUESTS)
-    rows = ingest.resolve_symbols(req, stocks(spark)).orderBy("pos").collect()
-    assert [r.symbol for r in rows] == expected
-    assert [r.known for r in rows] == known
-    assert [r.pos for r in rows] == list(range(1, len(expected) + 1))
+def test_symbols_resolve_in_first_seen_order(spark, text, expected):
+    rows = ingest.resolve_symbols(requests(spark, symbols=text), stocks(spark)).orderBy("pos").collect()
+    assert [(r.pos, r.symbol, r.stock_id, r.known) for r in rows] == [
+        (pos, symbol, stock_id, stock_id is not None) for pos, (symbol, stock_id) in enumerate(expected, 1)]
 
 
 # ------------------------------------------------------------------- grading
 
 @pytest.mark.parametrize("failed,total,status", [
-    (0, 12, "SUCCESS"), (1, 12, "PARTIAL"), (4, 10, "PARTIAL"),
-    (5, 10, "FAILED"), (11, 12, "FAILED"), (0, 0, "FAILED"),
+    (0, 0, "FAILED"), (0, 1, "SUCCESS"), (2, 5, "PARTIAL"), (3, 7, "FAILED"), (399, 1000, "PARTIAL"), (401, 1000, "FAILED"),
 ])
-def test_grade_status(spark, failed, total, status):
+def test_more_than_two_fifths_failed_fails_the_run(spark, failed, total, status):
     df = spark.createDataFrame([(total, failed)], "total int, failed int")
     assert df.select(ingest.grade_status(F.col("total"), F.col("failed")).alias("s")).first().s == status
 
 
-def test_grade_message_lists_failed_symbols_in_request_order(spark):
-    req = spark.createDataFrame([("r", "b1", TODAY, "2025-01-01", "2025-01-31", "INFY.NS,TCS.NS,OLD.NS")], LOAD_REQUESTS)
-    resolved = ingest.resolve_symbols(req, stocks(spark))
-    plans = ingest.plans_with_symbols(ingest.plan_windows(req, F.lit(False)), resolved)
-    normalized = ingest.normalize_bars(downloads(spark, [
-        ("tcs.ns", "2025-01-02", "1", "1", "1", "n/a", "1"),   # a NULL close still counts
-        ("TCS.NS", "2025-02-02", "1", "1", "1", "1", "1"),     # outside the window
-    ]))
-    (row,) = ingest.grade_ingestion_runs(plans, resolved, normalized).collect()
-    assert (row.symbols_total, row.symbols_ok, row.symbols_failed, row.rows) == (3, 1, 2, 1)
-    assert row.status == "FAILED"
-    assert row.message == "window BACKFILL_RANGE 2025-01-01 -> 2025-01-31; failed symbols: INFY.NS, OLD.NS"
+def test_grading_counts_bars_inside_the_window(spark):
+    asked = requests(spark, day(-2), day(-1), "zeta.bo,gone.bo,arum.bo")
+    resolved = ingest.resolve_symbols(asked, stocks(spark))
+    plans = ingest.plans_with_symbols(ingest.plan_windows(asked, F.lit(False)), resolved)
+    bar = lambda ticker, offset, **more: {"ticker": ticker, "bar_time": day(offset).isoformat(), **more}
+    bars = ingest.normalize_bars(downloads(
+        spark, bar("gone.bo", -1, close="-"), bar("gone.bo", -2), bar("zeta.bo", -3), bar("arum.bo", 0), bar("zeta.bo", -1, close=None)))
+    (row,) = ingest.grade_ingestion_runs(plans, resolved, bars).collect()
+    assert (row.symbols_total, row.symbols_ok, row.symbols_failed, row.rows, row.status) == (3, 1, 2, 2, "FAILED")
+    assert row.message == f"window BACKFILL_RANGE {day(-2)} -> {day(-1)}; failed symbols: ZETA.BO, ARUM.BO"
 
 
 def test_today_is_the_utc_date_whatever_the_session_zone(spark):

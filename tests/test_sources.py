@@ -12,11 +12,12 @@ from pricewell.schemas import BAR_DOWNLOADS
 from pricewell.sources import vendor
 
 UTC = dt.timezone.utc
-# Made-up vendor rows, junk values included.
+FETCHED = dt.datetime(2024, 3, 1, 14, tzinfo=UTC)
+# Made-up vendor rows, junk values included: one to round, one plain, one without a usable date.
 ROWS = [
-    ("b1", "TCS.NS", "2025-01-02", "99", "102", "97", "100", "1000000", dt.datetime(2025, 1, 2, 14, tzinfo=UTC)),
-    ("b1", " infy.ns", "2025-01-02 15:30:00", "n/a", "10", "9", "9.55555", "1234.9", dt.datetime(2025, 1, 2, 14, tzinfo=UTC)),
-    ("b1", "TCS.NS", "02-01-2025", "1", "1", "1", "1", "1", dt.datetime(2025, 1, 2, 14, tzinfo=UTC)),
+    ("run", " arum.bo", "2024-02-29 15:30:00", "n/a", "3", "2", "2.71825", "18.9", FETCHED),
+    ("run", "QRX.BO", "2024-02-29", "7", "8.5", "6.25", "8", "42", FETCHED),
+    ("run", "QRX.BO", "29-02-2024", "7", "8.5", "6.25", "8", "42", FETCHED),
 ]
 
 
@@ -29,9 +30,9 @@ def test_downloads_read_the_same_in_every_format(spark, scratch, fmt):
     read = vendor.read_downloads(spark, path, fmt, **options)
     assert read.schema == BAR_DOWNLOADS
     got = sorted(tuple(r) for r in ingest.normalize_bars(read).select("symbol", "trade_date", "open", "close", "volume").collect())
-    assert [g[0] for g in got] == ["INFY.NS", "TCS.NS"]
-    assert [str(g[3]) for g in got] == ["9.5556", "100.0000"]
-    assert got[0][2] is None and got[0][4] == 1234
+    assert [g[0] for g in got] == ["ARUM.BO", "QRX.BO"]
+    assert [str(g[3]) for g in got] == ["2.7183", "8.0000"]
+    assert got[0][2] is None and got[0][4] == 18
 
 
 def test_standardize_columns_yields_no_rows_without_volume(spark):
@@ -51,9 +52,9 @@ def test_standardize_columns_finds_a_datetime_column(spark):
 def test_flatten_wide_bars(spark):
     wide = spark.createDataFrame(
         [("2025-01-02", "1", "2", "0.5", "1.5", "10", None, None, None, None, None)],
-        "Date string, `Open|TCS.NS` string, `High|TCS.NS` string, `Low|TCS.NS` string, `Close|TCS.NS` string, "
-        "`Volume|TCS.NS` string, `('Open', 'INFY.NS')` string, `('High', 'INFY.NS')` string, "
-        "`('Low', 'INFY.NS')` string, `('Close', 'INFY.NS')` string, `('Volume', 'INFY.NS')` string",
+        "Date string, `Open|QRX.BO` string, `High|QRX.BO` string, `Low|QRX.BO` string, `Close|QRX.BO` string, "
+        "`Volume|QRX.BO` string, `('Open', 'ARUM.BO')` string, `('High', 'ARUM.BO')` string, "
+        "`('Low', 'ARUM.BO')` string, `('Close', 'ARUM.BO')` string, `('Volume', 'ARUM.BO')` string",
     )
     rows = vendor.flatten_wide_bars(wide).collect()
-    assert [(r.ticker, r.open, r.close, r.volume) for r in rows] == [("TCS.NS", "1", "1.5", "10")]
+    assert [(r.ticker, r.open, r.close, r.volume) for r in rows] == [("QRX.BO", "1", "1.5", "10")]
