@@ -43,6 +43,14 @@ def computed_metrics(spark: SparkSession, root: str, as_of: dt.date) -> DataFram
     return metrics.stock_metrics(staged_prices(spark, root, as_of))
 
 
+def _metrics_of_symbol(spark: SparkSession, root: str, symbol: str, as_of: dt.date) -> DataFrame:
+    """Metrics of the stocks named ``symbol`` alone; the scan reads no other stock's bars."""
+    wh = _wh(spark, root)
+    spellings = [row.symbol for row in reports.stocks_named(wh.stocks, symbol).select("symbol").collect()]  # one stock
+    bars = wh.bars_raw.where(F.col("symbol").isin(spellings))
+    return metrics.stock_metrics(staging.stage_daily_prices(bars, wh.stocks, as_of))
+
+
 def _write(spark: SparkSession, job: str, name: str, df: DataFrame) -> DataFrame:
     return write_table(df, f"{run_folder(spark, job)}/{name}")
 
@@ -134,7 +142,7 @@ def stock_overview(spark: SparkSession, root: str, as_of: dt.date, sector: str |
 
 def stock_detail(spark: SparkSession, root: str, symbol: str, as_of: dt.date) -> DataFrame:
     """One stock's card by case-insensitive symbol, inactive stocks included."""
-    return reports.stock_detail(_wh(spark, root).stocks, computed_metrics(spark, root, as_of), symbol)
+    return reports.stock_detail(_wh(spark, root).stocks, _metrics_of_symbol(spark, root, symbol, as_of), symbol)
 
 
 def latest_snapshot(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
@@ -148,6 +156,12 @@ def price_history(spark: SparkSession, root: str, as_of: dt.date, days: int = 90
     return reports.price_history(computed_metrics(spark, root, as_of), as_of, days)
 
 
+def price_history_one_symbol(spark: SparkSession, root: str, symbol: str, as_of: dt.date, days: int = 90) -> DataFrame:
+    """Metric history of one stock over the last ``days`` days, for its chart."""
+    history = reports.price_history(_metrics_of_symbol(spark, root, symbol, as_of), as_of, days)
+    return history.select("stock_id", "trade_date", *[c for c in history.columns if c not in ("stock_id", "trade_date")])
+
+
 def search_stocks(spark: SparkSession, root: str, needle: str) -> DataFrame:
     """Active stocks whose symbol or company name contains the needle."""
     return reports.search_stocks(_wh(spark, root).stocks, needle)
@@ -200,6 +214,14 @@ def watchlist_view(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     return reports.watchlist_view(wh.watch_entries, wh.stocks, computed_metrics(spark, root, as_of))
 
 
+def watchlist_page_one_user(spark: SparkSession, root: str, user_id: int, as_of: dt.date) -> DataFrame:
+    """One user's watchlist page: watched stocks with latest metrics, then those they can add."""
+    wh = _wh(spark, root)
+    own = wh.watch_entries.where(F.col("user_id") == F.lit(user_id)).select("stock_id")
+    staged = staging.stage_daily_prices(wh.bars_raw, wh.stocks.join(own, "stock_id", "left_semi"), as_of)
+    return reports.watchlist_page(wh.watch_entries, wh.stocks, metrics.stock_metrics(staged), user_id)
+
+
 def watchlist_digest(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Per user: watchlist size, mean latest return, best and worst stock."""
     return reports.watchlist_digest(watchlist_view(spark, root, as_of))
@@ -561,10 +583,14 @@ def apply_listing_and_watch_changes(spark: SparkSession, root: str, now: dt.date
 
 
 def cascade_delete_inactive(spark: SparkSession, root: str, as_of: dt.date, now: dt.datetime) -> DataFrame:
-    """Delete inactive stocks with their watch entries, published prices and metrics."""
+    """Delete inactive stocks with their watch entries, published prices and metrics.
+
+    The published tables start as they were while every stock was active, so
+    they hold rows of the stocks that go.
+    """
     wh = _wh(spark, root)
     deleted = wh.stocks.where(~F.col("is_active")).select("stock_id")
-    staged = staged_prices(spark, root, as_of)
+    staged = staging.stage_daily_prices(wh.bars_raw, wh.stocks.withColumn("is_active", F.lit(True)), as_of)
     folder = run_folder(spark, "cascade_delete")
     write_table(wh.stocks.join(deleted, "stock_id", "left_anti"), f"{folder}/stocks")
     prices = tables.published_prices(staged, now)
@@ -632,17 +658,16 @@ def initial_backfill(spark: SparkSession, root: str, now: dt.datetime, source: s
 def incremental_metrics_refresh(spark: SparkSession, root: str, as_of: dt.date, source: str = SOURCE) -> DataFrame:
     """Recompute metrics only for the stocks the pending downloads touch.
 
-    Writes the published metrics with the touched stocks' rows replaced and
-    returns the recomputed rows.
+    Only bars of touched symbols are read into the computation, and only
+    the touched stocks' rows are written: they replace those stocks' rows in
+    the published table, and no other stock's rows are computed or rewritten.
     """
     wh = _wh(spark, root)
-    state = streams.apply_downloads(wh.bars_raw, wh.bar_downloads, source)
     normalized = ingest.normalize_bars(wh.bar_downloads, source)
+    touched = wh.bars_raw.join(normalized.select("symbol").distinct(), "symbol", "left_semi").select(*wh.bars_raw.columns)
+    state = streams.apply_downloads(touched, wh.bar_downloads, source)
     refreshed = streams.refresh_touched_metrics(state, wh.stocks, normalized, as_of)
-    folder = run_folder(spark, "metrics_refresh")
-    fresh = write_table(refreshed, f"{folder}/touched_metrics")
-    untouched = computed_metrics(spark, root, as_of).join(fresh.select("stock_id").distinct(), "stock_id", "left_anti")
-    write_table(untouched.unionByName(fresh), f"{folder}/stock_metrics")
+    fresh = write_table(refreshed, f"{run_folder(spark, 'metrics_refresh')}/stock_metrics")
     return fresh.select(
         "stock_id", "trade_date", "close", "daily_return", "moving_avg_7d", "moving_avg_30d",
         "volatility_7d", "volume_avg_7d",

@@ -63,6 +63,11 @@ def stock_detail(stocks: DataFrame, metrics: DataFrame, symbol: str) -> DataFram
     return wanted.select(*STOCK_COLUMNS).join(latest_metrics(metrics), "stock_id", "left").select(*OVERVIEW_COLUMNS)
 
 
+def stocks_named(stocks: DataFrame, symbol: str) -> DataFrame:
+    """The stocks whose symbol equals ``symbol`` apart from case and surrounding white space."""
+    return stocks.where(F.upper(F.col("symbol")) == F.upper(F.lit(symbol.strip())))
+
+
 def latest_snapshot(stocks: DataFrame, metrics: DataFrame, staged: DataFrame) -> DataFrame:
     """Active stocks that have metrics, at each one's newest date, with that day's volume."""
     latest = latest_per_stock(metrics).drop("symbol", "volume_avg_7d")
@@ -263,6 +268,21 @@ def watchlist_view(watch: DataFrame, stocks: DataFrame, metrics: DataFrame, user
     )
 
 
+def watchlist_page(watch: DataFrame, stocks: DataFrame, metrics: DataFrame, user_id: int) -> DataFrame:
+    """One user's watched stocks with latest metrics, and the active stocks they can still add.
+
+    ``metrics`` needs the watched stocks only.
+    """
+    watched = watchlist_view(watch, stocks, metrics, user_id).withColumn("section", F.lit("watched"))
+    own = watch.where(F.col("user_id") == F.lit(user_id)).select("stock_id")
+    addable = ranked(stocks.where("is_active").join(own, "stock_id", "left_anti"), [F.col("symbol").asc(), F.col("stock_id").asc()])
+    addable = addable.select("stock_id", "rank", "symbol", "company_name", "sector", F.lit("addable").alias("section"))
+    return watched.drop("user_id").unionByName(addable, allowMissingColumns=True).select(
+        "stock_id", "section", "rank", "symbol", "company_name", "sector", "added_on", "trade_date",
+        "close", "daily_return", "moving_avg_7d", "moving_avg_30d", "volatility_7d",
+    )
+
+
 def watchlist_digest(view: DataFrame) -> DataFrame:
     """Per user: watchlist size, mean latest return, best and worst watched stock."""
     ret = F.col("daily_return")
