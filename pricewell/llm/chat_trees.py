@@ -100,21 +100,20 @@ def reply_paths(messages: DataFrame, branches: int = BRANCHES) -> DataFrame:
         links.where("up is not null").select(F.col("tree_id").alias("_tree"), F.col("up").alias("_parent")).distinct(),
         F.col("tree_id").eqNullSafe(F.col("_tree")) & (F.col("message_id") == F.col("_parent")), "left_anti")
 
-    # Upwards: after k joins a message points 2^k messages up, or has reached its root.
-    while reach <= n and not links.where("up is not null").isEmpty():
-        jumps.append(links.where("up is not null").select(
-            F.col("tree_id").alias("_tree"), F.col("message_id").alias("_from"), F.col("up").alias("_to")))
-        above = links.select(
+    # Upwards: after k joins a message points 2^k messages up, or has reached its root and rests.
+    rooted, going = links.where("up is null"), links.where("up is not null")
+    while reach <= n and not going.isEmpty():
+        jumps.append(going.select(F.col("tree_id").alias("_tree"), F.col("message_id").alias("_from"), F.col("up").alias("_to")))
+        above = rooted.unionByName(going).select(
             F.col("tree_id").alias("_tree"), F.col("message_id").alias("_at"), F.col("up").alias("_up"),
             F.col("depth").alias("_depth"), F.col("total").alias("_total"))
         same = F.col("tree_id").eqNullSafe(F.col("_tree")) & (F.col("up") == F.col("_at"))
-        links = materialize(links.join(above, same, "left").select(
+        moved = materialize(going.join(above, same).select(
             "tree_id", "message_id", F.col("_up").alias("up"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total")))
+            (F.col("depth") + F.col("_depth")).alias("depth"), (F.col("total") + F.col("_total")).alias("total")))
+        rooted, going = rooted.unionByName(moved.where("up is null")), moved.where("up is not null")
         reach *= 2
 
-    rooted = links.where("up is null")
     best = Window.partitionBy("tree_id").orderBy((F.col("total") / F.col("depth")).desc(), "message_id")
     marked = (
         rooted.join(leaves.select(F.col("tree_id").alias("_tree"), F.col("message_id").alias("_leaf")),
