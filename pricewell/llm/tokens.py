@@ -15,11 +15,11 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_BYTES = 120_000_000
+CACHE_BYTES = 220_000_000
 ENTRY_BYTES = 150
 
-# Letters followed by ASCII punctuation other than an apostrophe: two pre-tokens that never merge.
-_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
+# Letters, then perhaps ASCII punctuation other than an apostrophe: two pre-tokens that never merge.
+_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 # A space before more white space or at the end: runs that byte-level tokenizers keep together.
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
 
@@ -39,7 +39,8 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = plain_specials
         self.keep_spaces = keep_spaces
         self.dtype = dtype
-        self.ids: dict[bytes, bytes] = {}
+        # A text as it is has a string as key; a word between white space has its bytes.
+        self.ids: dict[str | bytes, bytes] = {}
         self.used = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -54,30 +55,38 @@ class WordEncoder:
         ids = self.ids.__getitem__
         return [b"".join(map(ids, w)) for w in words]
 
-    def _split(self, text: str) -> list[bytes]:
+    def _split(self, text: str) -> list[str | bytes]:
         raw = text.encode("utf-8", "replace")
         if not self.keep_spaces:
             return raw.split()
         if _SPACE_RUN.search(text):
-            return [raw]
-        first, *rest = raw.split(b" ")
-        return [first, *[b" " + w for w in rest]]
+            return [raw.decode()]
+        words: list[str | bytes] = raw.split(b" ")
+        words[0] = words[0].decode()
+        return words
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _key(self, part: str) -> str | bytes:
+        """The key under which a part of a word is shared with the word that it is."""
+        if not self.keep_spaces:
+            return part.encode()
+        return part[1:].encode() if part[:1] == " " else part
+
+    def _learn(self, words: list[str | bytes]) -> None:
         """Encode each new word, its letters and its punctuation apart where both are plain."""
-        texts = [w.decode() for w in words]
+        before = " " if self.keep_spaces else ""
+        texts = [w if isinstance(w, str) else before + w.decode() for w in words]
         parts: dict[str, bytes] = {}
         split: list[tuple[str, ...]] = []
         for text in texts:
             match = _WORD.fullmatch(text)
-            pieces = match.groups() if match else (text,)
-            if not self.keep_spaces and match:
-                pieces = (pieces[0].lower(), pieces[1])
+            pieces = tuple(filter(None, match.groups())) if match else (text,)
+            if not self.keep_spaces and match:  # these vocabularies know lower case only
+                pieces = (pieces[0].lower(), *pieces[1:])
             split.append(pieces)
             parts.update(dict.fromkeys(pieces, b""))
         todo = []
         for part in parts:
-            known = self.ids.get(part.encode())
+            known = self.ids.get(self._key(part))
             if known is None:
                 todo.append(part)
             else:
@@ -88,7 +97,7 @@ class WordEncoder:
             self.ids[word] = b"".join([parts[p] for p in pieces])
             self.used += len(word) + len(self.ids[word]) + ENTRY_BYTES
         for part in todo:
-            key = part.encode()
+            key = self._key(part)
             if key not in self.ids:
                 self.ids[key] = parts[part]
                 self.used += len(key) + len(parts[part]) + ENTRY_BYTES
