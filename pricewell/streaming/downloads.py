@@ -5,9 +5,8 @@ Three streams read the download folder with the all-text schema:
 * ``stream_ingest_downloads`` applies each download batch to the landing
   table as a range load, so late corrections overwrite by key. Each
   micro-batch writes only its own rows; the state is the landing table
-  merged with those deltas by a version carried on every row, so the result
-  does not depend on where micro-batches cut the input, and a replayed
-  micro-batch only writes rows the merge collapses.
+  merged with those rows in the order of their batches, so the result does
+  not depend on where micro-batches cut the input.
 * ``streaming_latest_quotes`` keeps the newest bar per symbol in Spark's
   state store.
 * ``streaming_batch_monitor`` keeps running row counts per batch and symbol
@@ -23,17 +22,21 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell.operators import ingest, metrics, staging
 from pricewell.functions.columns import ts_lit
 from pricewell.operators.tables import OHLCV, RAW_KEY, latest_per_key
 from pricewell.schemas import BAR_DOWNLOADS
+from pricewell.streaming.epochs import EpochTable, file_system
 
 STATE_COLUMNS = [*RAW_KEY, *OHLCV, "batch_id"]
 START = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
+# Micro-batches after which a stream folds the parts it wrote into one.
+COMPACT_EVERY = 50
+
 
 # ------------------------------------------------------------ batch rules
 
@@ -104,28 +107,6 @@ def refresh_touched_metrics(state: DataFrame, stocks: DataFrame, normalized: Dat
 
 # -------------------------------------------------------------- streaming
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def committed_epochs(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    """(epoch, path) of every completely written epoch folder below ``folder``."""
-    p, fs = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("epoch="):
-            path = status.getPath().toString()
-            done, _ = _fs(spark, f"{path}/_SUCCESS")
-            if fs.exists(done):
-                out.append((int(name.split("=")[1].split("-")[0]), path))
-    return sorted(out)
-
-
 def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream download files with the all-text schema.
 
@@ -135,100 +116,94 @@ def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     reader = spark.readStream.schema(BAR_DOWNLOADS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         reader = reader.option("pathGlobFilter", p.getName())
         path = p.getParent().toString()
     return reader.parquet(path)
 
 
-def _epoch_folder(root: str, epoch: int) -> str:
-    return f"{root}/epoch={epoch:012d}-{uuid.uuid4().hex}"
+def newest_per_batch(rows: DataFrame) -> DataFrame:
+    """Per bar and batch the row fetched last.
 
+    Older batches' rows stay: a batch's place in the order moves forward when
+    an earlier-fetched part of it arrives late, and then they can win again.
+    """
+    order = [F.col("fetched_at").desc(), *[F.col(c).desc_nulls_last() for c in OHLCV]]
+    return latest_per_key(rows, [*RAW_KEY, "batch_id"], order)
 
-def current_state(spark: SparkSession, base: DataFrame, work: str) -> DataFrame:
-    """The landing state: the newest compacted base merged with the later deltas.
 
-    Deltas hold the normalised rows of each micro-batch with their batch id
-    and fetch time; the batch order comes from the registry of each batch's
-    first fetch, merged over all micro-batches, so a batch whose rows arrive
-    in several micro-batches is still ordered by its true first fetch.
-    """
-    compacted = committed_epochs(spark, f"{work}/compacted")
-    upto = -1
-    if compacted:
-        upto, path = compacted[-1]
-        base = spark.read.parquet(path)
-    base = base.select(*STATE_COLUMNS, "_v")
-    deltas = [path for e, path in committed_epochs(spark, f"{work}/deltas") if e > upto]
-    if not deltas:
-        return base.select(*STATE_COLUMNS)
-    rows = spark.read.parquet(*deltas)
-    firsts = spark.read.parquet(*[p for _, p in committed_epochs(spark, f"{work}/batches")]).groupBy("batch_id").agg(
-        F.min("first_fetched").alias("first_fetched")
+def applied_counts(parts: DataFrame) -> DataFrame:
+    """Per batch and symbol: first fetch, rows applied and when they were last applied."""
+    return parts.groupBy("batch_id", "symbol").agg(
+        F.min("first_fetched").alias("first_fetched"),
+        F.sum("rows_applied").alias("rows_applied"),
+        F.max("applied_at").alias("applied_at"),
     )
-    return merge_downloads(base, rows, firsts).select(*STATE_COLUMNS)
 
 
-def compact_state(spark: SparkSession, raw: DataFrame, work: str) -> str | None:
-    """Fold every committed delta into a new base, so reads stop growing with the stream's age.
+def downloaded_rows(spark: SparkSession, work: str) -> EpochTable:
+    """The normalised rows that the stream in ``work`` has applied."""
+    return EpochTable(spark, f"{work}/rows", newest_per_batch)
+
+
+def batch_counts(spark: SparkSession, work: str) -> EpochTable:
+    """What the stream in ``work`` has applied of each batch and symbol."""
+    return EpochTable(spark, f"{work}/batches", applied_counts)
+
 
-    The base keeps each row's version, so later deltas still merge by the
-    same order. It is written to a new folder named after the last epoch it
-    includes; older folders are left as they are. Returns the new folder,
-    or None when there is nothing to fold.
+def run_log(spark: SparkSession, work: str) -> DataFrame:
+    """One row per applied batch, also if it came in several files or a micro-batch ran twice."""
+    counts = batch_counts(spark, work).read()
+    if counts is None:
+        return spark.createDataFrame([], "batch_id string, run_started_at timestamp, run_ended_at timestamp, "
+                                         "symbols bigint, rows_applied bigint, status string")
+    return counts.groupBy("batch_id").agg(
+        F.min("first_fetched").alias("run_started_at"), F.max("applied_at").alias("run_ended_at"),
+        F.count(F.lit(1)).alias("symbols"), F.sum("rows_applied").alias("rows_applied"),
+    ).withColumn("status", F.lit("SUCCESS"))
+
+
+def current_state(spark: SparkSession, raw: DataFrame, work: str, symbols: DataFrame | None = None) -> DataFrame:
+    """The landing table ``raw`` with every batch applied that the stream in ``work`` has seen.
+
+    With ``symbols`` only the bars of those symbols are read.
     """
-    deltas = committed_epochs(spark, f"{work}/deltas")
-    if not deltas:
-        return None
-    last = deltas[-1][0]
-    compacted = committed_epochs(spark, f"{work}/compacted")
-    if compacted and compacted[-1][0] >= last:
-        return compacted[-1][1]
-    base = start_state(raw)
-    if compacted:
-        base = spark.read.parquet(compacted[-1][1])
-    upto = compacted[-1][0] if compacted else -1
-    rows = spark.read.parquet(*[p for e, p in deltas if upto < e <= last])
-    firsts = spark.read.parquet(*[p for _, p in committed_epochs(spark, f"{work}/batches")]).groupBy("batch_id").agg(
-        F.min("first_fetched").alias("first_fetched")
-    )
-    folded = merge_downloads(base.select(*STATE_COLUMNS, "_v"), rows, firsts).select(*STATE_COLUMNS, "_v")
-    target = _epoch_folder(f"{work}/compacted", last)
-    folded.write.parquet(target)
-    return target
+    rows, counts = downloaded_rows(spark, work).read(), batch_counts(spark, work).read()
+    if symbols is not None:
+        raw = raw.join(symbols, "symbol", "left_semi")
+        rows = rows.join(symbols, "symbol", "left_semi") if rows is not None else None
+    if rows is None or counts is None:
+        return start_state(raw).select(*STATE_COLUMNS)
+    firsts = counts.groupBy("batch_id").agg(F.min("first_fetched").alias("first_fetched"))
+    return merge_downloads(start_state(raw), rows, firsts).select(*STATE_COLUMNS)
 
 
 def stream_ingest_downloads(spark: SparkSession, source_path: str, raw: DataFrame, stocks: DataFrame,
                             work: str, as_of: dt.date, now: dt.datetime, source: str = "feed_a",
-                            files_per_trigger: int | None = None) -> DataFrame:
+                            files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Apply streamed download batches to the landing table; return the final state.
 
-    Each micro-batch writes only its own rows (a delta), the first fetch of
-    each batch it saw, one run-log row per batch and the republished metrics
-    of the stocks it touched, each in a new epoch folder under ``work``. The
-    landing state is the stored table merged with all deltas by version, so
-    a micro-batch costs work in proportion to its own rows plus the touched
-    stocks' histories. The checkpoint makes a restart continue after the
-    last committed micro-batch; a micro-batch replayed after a crash writes
-    the same delta again, which the merge collapses.
+    Each micro-batch writes its normalised rows, what it applied of each
+    batch (see ``run_log``) and the republished metrics of the stocks it
+    touched, all under ``work``. It costs work in proportion to its own rows
+    plus the touched stocks' histories. The checkpoint makes a restart
+    continue after the last committed micro-batch; one that runs again
+    replaces what it wrote before. After ``compact_every`` micro-batches
+    their parts are folded into one.
     """
-    base = start_state(raw)
+    written, counts = downloaded_rows(spark, work), batch_counts(spark, work)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        normalized = ingest.normalize_bars(batch, source)
-        normalized.select(*STATE_COLUMNS, "fetched_at").write.parquet(_epoch_folder(f"{work}/deltas", epoch))
-        batch_firsts(normalized).write.parquet(_epoch_folder(f"{work}/batches", epoch))
-        applied = normalized.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("rows_applied"),
-            F.count_distinct("symbol").alias("symbols"),
-            F.min("fetched_at").alias("run_started_at"),
-        ).select("batch_id", "run_started_at", ts_lit(now).alias("run_ended_at"),
-                 "symbols", "rows_applied", F.lit("SUCCESS").alias("status"))
-        applied.write.parquet(_epoch_folder(f"{work}/run_log", epoch))
-        touched = normalized.select("symbol").distinct()
-        state = current_state(spark, base.join(touched, "symbol", "left_semi"), work).join(touched, "symbol", "left_semi")
-        refresh_touched_metrics(state, stocks, normalized, as_of).write.parquet(_epoch_folder(f"{work}/metrics", epoch))
+        normalized = ingest.normalize_bars(batch, source).select(*STATE_COLUMNS, "fetched_at")
+        rows = written.append(normalized, epoch)
+        counts.append(rows.groupBy("batch_id", "symbol").agg(
+            F.min("fetched_at").alias("first_fetched"), F.count(F.lit(1)).alias("rows_applied"), ts_lit(now).alias("applied_at"),
+        ), epoch)
+        state = current_state(spark, raw, work, rows.select("symbol").distinct())
+        refresh_touched_metrics(state, stocks, rows, as_of).write.parquet(f"{work}/metrics/epoch-{epoch:012d}-{uuid.uuid4().hex}")
+        written.compact(compact_every)
+        counts.compact(compact_every)
 
     query = (
         read_stream(spark, source_path, files_per_trigger)
@@ -238,50 +213,52 @@ def stream_ingest_downloads(spark: SparkSession, source_path: str, raw: DataFram
         .start()
     )
     query.awaitTermination()
-    return current_state(spark, base, work)
+    return current_state(spark, raw, work)
+
+
+def write_updates(updates: DataFrame, table: EpochTable, work: str, compact_every: int) -> DataFrame | None:
+    """Run a stream of updated state rows into ``table``; return the table after the input."""
+    def merge(batch: DataFrame, epoch: int) -> None:
+        table.append(batch.withColumn("_epoch", F.lit(epoch).cast("bigint")), epoch)
+        table.compact(compact_every)
+
+    query = (
+        updates.writeStream.outputMode("update").foreachBatch(merge)
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return table.read()
 
 
 def streaming_latest_quotes(spark: SparkSession, source_path: str, work: str, source: str = "feed_a",
-                            files_per_trigger: int | None = None) -> DataFrame:
+                            files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Continuously maintained newest bar per symbol; returns the table after the input.
 
     The per-symbol maximum of (trade_date, fetched_at, batch_id) lives in
     Spark's checkpointed state store, so a late row for an older date never
     replaces a newer one and the state survives a restart. Each trigger
-    writes only the symbols it updated; reading takes the same maximum.
+    writes only the symbols it updated; a symbol's newest update counts.
     """
-    table_dir = f"{work}/quotes"
     rows = ingest.normalize_bars(read_stream(spark, source_path, files_per_trigger), source).where(F.col("close").isNotNull())
     best = rows.groupBy("symbol").agg(
         F.max(F.struct("trade_date", "fetched_at", "batch_id", "close")).alias("q")
     )
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        batch.write.parquet(_epoch_folder(table_dir, epoch))
-
-    query = (
-        best.writeStream.outputMode("update").foreachBatch(merge)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    written = [path for _, path in committed_epochs(spark, table_dir)]
-    schema = "symbol string, trade_date date, close decimal(14,4), fetched_at timestamp, batch_id string"
-    if not written:
-        return spark.createDataFrame([], schema)
-    best_rows = spark.read.parquet(*written).groupBy("symbol").agg(F.max("q").alias("q"))
-    return best_rows.select("symbol", "q.trade_date", "q.close", "q.fetched_at", "q.batch_id")
+    table = EpochTable(spark, f"{work}/quotes", lambda updates: latest_per_key(updates, ["symbol"], [F.col("_epoch").desc()]))
+    quotes = write_updates(best, table, work, compact_every)
+    if quotes is None:
+        return spark.createDataFrame([], "symbol string, trade_date date, close decimal(14,4), fetched_at timestamp, batch_id string")
+    return quotes.select("symbol", "q.trade_date", "q.close", "q.fetched_at", "q.batch_id")
 
 
 def streaming_batch_monitor(spark: SparkSession, source_path: str, work: str,
-                            files_per_trigger: int | None = None) -> DataFrame:
+                            files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Running per-batch counts of rows received, kept and dropped, and symbols seen.
 
     Counters are kept per (batch, symbol) in Spark's state store, so no
     state row grows with the rows of a batch. Each trigger writes only the
     counters it updated; the roll-up takes each counter's newest value.
     """
-    table_dir = f"{work}/counters"
     tagged = ingest.tag_downloads(read_stream(spark, source_path, files_per_trigger))
     reason = F.col("drop_reason")
     counters = tagged.groupBy("batch_id", ingest.vendor_symbol("ticker").alias("symbol")).agg(
@@ -291,24 +268,14 @@ def streaming_batch_monitor(spark: SparkSession, source_path: str, work: str,
         F.count_if(reason == "missing_close").alias("dropped_missing_close"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("_epoch", F.lit(epoch)).write.parquet(_epoch_folder(table_dir, epoch))
-
-    query = (
-        counters.writeStream.outputMode("update").foreachBatch(merge)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    written = [path for _, path in committed_epochs(spark, table_dir)]
-    if not written:
+    table = EpochTable(spark, f"{work}/counters",
+                       lambda updates: latest_per_key(updates, ["batch_id", "symbol"], [F.col("_epoch").desc()]))
+    counters_now = write_updates(counters, table, work, compact_every)
+    if counters_now is None:
         return spark.createDataFrame(
             [], "batch_id string, rows_received bigint, rows_kept bigint, dropped_bad_date bigint, "
                 "dropped_missing_close bigint, symbols bigint, last_fetched_at timestamp"
         )
-    newest = Window.partitionBy("batch_id", "symbol").orderBy(F.col("_epoch").desc())
-    counters_now = spark.read.parquet(*written).withColumn("_rn", F.row_number().over(newest)).where("_rn = 1")
     return counters_now.groupBy("batch_id").agg(
         F.sum("rows_received").cast("bigint").alias("rows_received"),
         F.sum("rows_kept").cast("bigint").alias("rows_kept"),

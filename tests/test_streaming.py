@@ -8,9 +8,12 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from pricewell.schemas import BAR_DOWNLOADS, BARS_RAW, STOCKS
 from pricewell.streaming import downloads as streams
+from pricewell.streaming.epochs import EpochTable
 
 UTC = dt.timezone.utc
 AS_OF = dt.date(2026, 3, 10)
@@ -76,6 +79,10 @@ def as_state(df):
     return {(r.symbol, r.trade_date): (None if r.close is None else str(r.close), r.batch_id) for r in df.collect()}
 
 
+def logged(spark, work):
+    return sorted((r.batch_id, r.symbols, r.rows_applied) for r in streams.run_log(spark, work).collect())
+
+
 def test_stream_equals_batch_rules_and_sequential_order(spark, scratch):
     landing = os.path.join(scratch, "landing")
     for name, rows in (("run1", RUN1), ("run2", RUN2), ("reload", RELOAD)):
@@ -97,8 +104,7 @@ def test_stream_restart_applies_each_file_once(spark, scratch):
     land(spark, landing, "reload", RELOAD)
     resumed = streams.stream_ingest_downloads(spark, landing, stored(spark), stocks(spark), work, AS_OF, NOW)
     assert as_state(resumed) == expected_state()
-    logged = spark.read.parquet(f"{work}/run_log/*").groupBy("batch_id").count().collect()
-    assert sorted((r.batch_id, r["count"]) for r in logged) == [("b0", 1), ("b1", 1), ("b2", 1)]
+    assert logged(spark, work) == [("b0", 2, 2), ("b1", 1, 2), ("b2", 2, 3)]
 
 
 def test_latest_quotes_never_go_back_in_time(spark, scratch):
@@ -126,15 +132,50 @@ def test_batch_monitor_counts(spark, scratch):
     assert (b2.rows_received, b2.rows_kept, b2.dropped_bad_date, b2.dropped_missing_close, b2.symbols) == (4, 3, 1, 0, 2)
 
 
-def test_compaction_keeps_the_state(spark, scratch):
-    landing = os.path.join(scratch, "landing")
-    work = os.path.join(scratch, "work")
-    land(spark, landing, "run1", RUN1)
-    land(spark, landing, "reload", RELOAD)
-    streams.stream_ingest_downloads(spark, landing, stored(spark), stocks(spark), work, AS_OF, NOW, files_per_trigger=1)
-    before = as_state(streams.current_state(spark, streams.start_state(stored(spark)), work))
-    assert streams.compact_state(spark, stored(spark), work) is not None
-    assert as_state(streams.current_state(spark, streams.start_state(stored(spark)), work)) == before
-    land(spark, landing, "run2", RUN2)
-    resumed = streams.stream_ingest_downloads(spark, landing, stored(spark), stocks(spark), work, AS_OF, NOW)
-    assert as_state(resumed) == expected_state()
+def test_a_batch_in_two_files_and_a_repeated_micro_batch_are_logged_once(spark, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    land(spark, landing, "part1", RUN1[:1])
+    land(spark, landing, "part2", RUN1[1:])
+    args = (spark, landing, stored(spark), stocks(spark), work, AS_OF, NOW)
+    state = as_state(streams.stream_ingest_downloads(*args, files_per_trigger=1))
+    once = logged(spark, work)
+    assert [row[0] for row in once] == ["b1"]
+    # As after a crash between a micro-batch's writes and its commit record.
+    last = max(f for f in os.listdir(f"{work}/checkpoint/commits") if f.isdigit())
+    os.remove(f"{work}/checkpoint/commits/{last}")
+    if os.path.exists(f"{work}/checkpoint/commits/.{last}.crc"):
+        os.remove(f"{work}/checkpoint/commits/.{last}.crc")
+    assert as_state(streams.stream_ingest_downloads(*args, files_per_trigger=1)) == state
+    assert len(os.listdir(f"{work}/metrics")) == 3
+    assert logged(spark, work) == once
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 50])
+def test_compaction_at_any_point_keeps_the_order_of_batches(spark, scratch, compact_every):
+    """Batch ``late`` seems newer than ``mid`` until its first part arrives, after both were compacted."""
+    def bar(batch, close, at):
+        return (batch, "AAA", "2026-03-05", "1", "9", "1", close, "1", at)
+
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    files = {"f1": [bar("mid", "6", t(6))], "f2": [bar("late", "5", t(7))],
+             "f3": [("late", "BBB", "2026-03-05", "1", "9", "1", "2", "1", t(5))]}
+    seen = []
+    for name, rows in files.items():
+        land(spark, landing, name, rows)
+        out = streams.stream_ingest_downloads(spark, landing, stored(spark), stocks(spark), work, AS_OF, NOW, compact_every=compact_every)
+        seen.append(as_state(out)[("AAA", dt.date(2026, 3, 5))])
+    assert seen == [("6.0000", "mid"), ("5.0000", "late"), ("6.0000", "mid")]
+    assert logged(spark, work) == [("late", 2, 2), ("mid", 1, 1)]
+
+
+def test_compacted_tables_list_only_later_parts(spark, scratch):
+    table = EpochTable(spark, f"{scratch}/t", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    for epoch in range(4):
+        table.append(spark.createDataFrame([("a", 1)], "k string, n long"), epoch)
+        table.compact(2)
+    assert table.read().collect() == [("a", 4)]
+    table.append(spark.createDataFrame([("a", 1)], "k string, n long"), 3)      # epoch 3 runs again
+    assert table.read().collect() == [("a", 4)]
+    table.append(spark.createDataFrame([("a", 1)], "k string, n long"), 4)
+    assert table.read().collect() == [("a", 5)]
+    assert not table.compact(2) and table.compact()
