@@ -26,15 +26,10 @@ METRIC_COLUMNS = (
 )
 
 
-def series_window(key: str = "stock_id") -> Window:
+def series_window(key: str | list[str] = "stock_id") -> Window:
     return Window.partitionBy(key).orderBy("trade_date")
 
 
-def trailing(rows: int, key: str = "stock_id") -> Window:
-    """The current row and up to ``rows - 1`` rows before it."""
-    return series_window(key).rowsBetween(-(rows - 1), Window.currentRow)
-
-
 def percent_change(close: Column, prev: Column) -> Column:
     """(close - prev) / prev * 100 rounded to 4 places; NULL without a usable prev.
 
@@ -87,7 +82,7 @@ def with_rounded_stddev_4dp(df: DataFrame, n: str, s1: str, s2: str, out: str) -
     )
 
 
-def with_returns(prices: DataFrame, key: str = "stock_id") -> DataFrame:
+def with_returns(prices: DataFrame, key: str | list[str] = "stock_id") -> DataFrame:
     """Add ``prev_trade_date``, ``prev_close`` and ``daily_return``."""
     w = series_window(key)
     return (
@@ -97,7 +92,7 @@ def with_returns(prices: DataFrame, key: str = "stock_id") -> DataFrame:
     )
 
 
-def with_metrics(prices: DataFrame, key: str = "stock_id",
+def with_metrics(prices: DataFrame, key: str | list[str] = "stock_id",
                  short: int = SHORT_FRAME, long: int = LONG_FRAME) -> DataFrame:
     """Add the five trailing metrics to a staged price series.
 

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewell.operators.staging import dedupe_latest
-
 ERROR = "ERROR"
 WARN = "WARN"
 PRICES_TARGET = "warehouse.daily_prices"
@@ -96,7 +95,7 @@ def no_duplicate_prices(raw: DataFrame) -> DataFrame:
     )
 
 
-def _price_predicates(as_of: dt.date) -> dict[str, Column]:
+def _price_predicates(as_of: dt.date | Column) -> dict[str, Column]:
     o, h, l, c = (F.col(x) for x in ("open", "high", "low", "close"))
     return {
         "no_null_close": c.isNull(),
@@ -151,16 +150,53 @@ def data_freshness(staged: DataFrame, as_of: dt.date, max_days: int = 5) -> Data
     return rule_row(staged, "data_freshness", stale)
 
 
+def newest_counts(as_of: dt.date | Column) -> list[Column]:
+    """Failure counts of the rules on newest bars; ``_known`` is NULL for a symbol that no stock has."""
+    rules = _price_predicates(as_of) | {"orphan_prices": F.col("_known").isNull()}
+    return [count_true(pred).alias(name) for name, pred in rules.items()]
+
+
+def rule_rows(counts: DataFrame, *keys: str) -> DataFrame:
+    """Unpivot one column per rule into one row per rule, for each row of ``counts``."""
+    stack = ", ".join(f"{i}, '{r.name}', '{r.target}', '{r.severity}', cast(`{r.name}` as bigint)" for i, r in enumerate(RULES, 1))
+    return counts.selectExpr(
+        *keys, f"stack({len(RULES)}, {stack}) as (rule_order, check_name, check_target, severity, failed_records)"
+    )
+
+
+def evaluate_rules_per_run(runs: DataFrame, newest: DataFrame, returns: DataFrame, stocks: DataFrame,
+                           extreme_pct: float = 40.0, max_days: int = 5) -> DataFrame:
+    """The ten gate rules on the state that each of several runs left, ten rows a run.
+
+    ``runs`` has ``request_id``, ``batch_id`` and ``as_of``. ``newest`` has
+    the landing table after each run, one row per bar key, and ``returns``
+    the staged prices of that state with their daily returns; both carry
+    ``request_id`` and ``as_of``. No key occurs twice in such a state.
+    """
+    known = stocks.select("symbol").distinct().withColumn("_known", F.lit(True))
+    on_newest = newest.join(known, "symbol", "left").groupBy("request_id").agg(*newest_counts(F.col("as_of")))
+    on_staged = returns.groupBy("request_id").agg(
+        F.max("trade_date").alias("_last"),
+        count_true(F.abs(F.col("daily_return")) > F.lit(extreme_pct).cast("decimal(10,4)")).alias("extreme_daily_move"),
+    )
+    empty = F.when(F.col("_last").isNull(), 1).otherwise(0)
+    counts = runs.join(on_newest, "request_id", "left").join(on_staged, "request_id", "left").fillna(0).withColumns({
+        "warehouse_not_empty": empty, "metrics_not_empty": empty, "no_duplicate_prices": F.lit(0),
+        "data_freshness": F.when(F.col("_last") < F.date_sub("as_of", max_days), 1).otherwise(0),
+    })
+    return rule_rows(counts, "request_id", "batch_id").withColumn("passed", F.col("failed_records") == 0)
+
+
 def evaluate_rules(raw: DataFrame, stocks: DataFrame, staged: DataFrame, metrics: DataFrame,
                    as_of: dt.date, extreme_pct: float = 40.0,
                    extra: list[tuple[Rule, DataFrame]] | None = None) -> DataFrame:
     """Run all ten gate rules, none skipped, one row each in gate order.
 
     The rules are fused into one aggregate per table they read: staged
-    prices (emptiness, freshness), metrics (emptiness, extreme moves), the
-    newest landed bars (the four row rules and orphans, with the stock
-    symbols joined once) and the landing keys (duplicates). The four one-row
-    results are then unpivoted into the ten rule rows.
+    prices (emptiness, freshness), metrics (emptiness, extreme moves) and
+    landed bars. One grouping of the landed bars gives each key's newest row
+    and its number of rows, for the row rules, orphans and duplicates. The
+    three one-row results are then unpivoted into the ten rule rows.
 
     ``extra`` adds rules of your own after the ten: each is a ``Rule`` and a
     one-row DataFrame with a ``failed_records`` column.
@@ -175,16 +211,13 @@ def evaluate_rules(raw: DataFrame, stocks: DataFrame, staged: DataFrame, metrics
         count_true(F.abs(F.col("daily_return")) > limit).alias("extreme_daily_move"),
     )
     known = stocks.select("symbol").distinct().withColumn("_known", F.lit(True))
-    newest = dedupe_latest(raw).join(known, "symbol", "left")
-    preds = _price_predicates(as_of)
-    on_newest = newest.agg(
-        *[count_true(pred).alias(name) for name, pred in preds.items()],
-        count_true(F.col("_known").isNull()).alias("orphan_prices"),
+    bars = raw.groupBy("symbol", "trade_date").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(F.struct("ingested_at", "id", "open", "high", "low", "close")).alias("_newest")
+    ).select("symbol", "trade_date", "_rows", "_newest.*")
+    on_newest = bars.join(known, "symbol", "left").agg(
+        *newest_counts(as_of), count_true(F.col("_rows") > 1).alias("no_duplicate_prices"),
     )
-    on_keys = duplicated_keys(raw, ["symbol", "trade_date"]).select(F.col("n").alias("no_duplicate_prices"))
-    counts = on_staged.crossJoin(on_metrics).crossJoin(on_newest).crossJoin(on_keys)
-    stack = ", ".join(f"{i}, '{r.name}', '{r.target}', '{r.severity}', cast(`{r.name}` as bigint)" for i, r in enumerate(RULES, 1))
-    rows = counts.selectExpr(f"stack({len(RULES)}, {stack}) as (rule_order, check_name, check_target, severity, failed_records)")
+    rows = rule_rows(on_staged.crossJoin(on_metrics).crossJoin(on_newest))
     for i, (rule, failed) in enumerate(extra or [], len(RULES) + 1):
         rows = rows.unionByName(failed.select(
             F.lit(i).alias("rule_order"), F.lit(rule.name).alias("check_name"), F.lit(rule.target).alias("check_target"),
@@ -305,8 +338,6 @@ def constraint_violations(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def require_no_negative_volume(prices: DataFrame) -> None:
     """Refuse a publish when any row breaks the volume constraint."""
-    bad = prices.where(F.col("volume") < 0).limit(1).count()
-    if bad:
-        n = prices.where(F.col("volume") < 0).count()
+    n = prices.where(F.col("volume") < 0).count()
+    if n:
         raise ConstraintViolation(f"volume_nonnegative: {n} row(s) with volume < 0; nothing was written")
-

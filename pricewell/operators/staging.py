@@ -48,7 +48,7 @@ def dedupe_latest(raw: DataFrame, key: tuple[str, ...] = BAR_KEY) -> DataFrame:
     return raw.withColumn("_rn", rn).where(F.col("_rn") == 1).drop("_rn")
 
 
-def is_valid_bar(as_of: dt.date) -> Column:
+def is_valid_bar(as_of: dt.date | Column) -> Column:
     """True when all four prices are present and positive, the range is
     consistent and the bar is not dated after ``as_of``. Volume is not checked."""
     o, h, l, c = (F.col(x) for x in ("open", "high", "low", "close"))
@@ -58,7 +58,7 @@ def is_valid_bar(as_of: dt.date) -> Column:
     return F.coalesce(present & positive & consistent & (F.col("trade_date") <= F.lit(as_of)), F.lit(False))
 
 
-def valid_bars(bars: DataFrame, as_of: dt.date) -> DataFrame:
+def valid_bars(bars: DataFrame, as_of: dt.date | Column) -> DataFrame:
     """Landed rows that pass validation, row by row; copies stay copies."""
     return bars.where(is_valid_bar(as_of))
 

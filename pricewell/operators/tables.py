@@ -232,9 +232,9 @@ def log_quality_results(log: DataFrame, results: DataFrame, batch_id: str | None
     return log.select(*QUALITY_COLUMNS).unionByName(new)
 
 
-def log_quality_runs(log: DataFrame, results: DataFrame, runs: DataFrame, now: dt.datetime) -> DataFrame:
-    """Append one gate run per row of ``runs`` (``request_id``, ``batch_id``), numbered in run order."""
-    rows = results.crossJoin(runs.select("request_id", "batch_id")).withColumn("_all", F.lit(0))
+def log_quality_runs(log: DataFrame, results: DataFrame, now: dt.datetime) -> DataFrame:
+    """Append the gate results of several runs, which carry their ``request_id`` and ``batch_id``."""
+    rows = results.withColumn("_all", F.lit(0))
     numbered = next_ids(rows, log, "check_id", "_all", ["request_id", "rule_order"], "check_id")
     new = numbered.select(
         "check_id", "batch_id", "check_name", "check_target",

@@ -8,7 +8,9 @@ all requests at once instead of one Spark job per request:
   change once: the first request that lands a row makes it non-empty.
 * The landing table after all requests keeps, per bar key, the row of the
   latest request that loaded the key (within a request the row fetched last).
-* The published warehouse follows the replay rules of ``plans.replay``.
+* Publishing and the quality gate look at the landing table as each request
+  leaves it. A landed bar is part of those states from its own request until the
+  next request that loads the same key.
 """
 
 from __future__ import annotations
@@ -16,14 +18,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import ts_lit, utc_date
 from pricewell.schemas import BARS_RAW
 from pricewell.operators import ingest, metrics, quality, staging, tables
 from pricewell.operators.ingest import grade_ingestion_runs, normalize_bars, plan_windows, plans_with_symbols
-from pricewell.plans.replay import replay_published
 from pricewell.session import materialize
 from pricewell.sources.tables import write_table
 
@@ -42,7 +43,7 @@ class LoadOutcome:
     summary: DataFrame      # one row per request: plan, counts, status, message
     landed: DataFrame       # normalised rows each runnable request loads
     raw: DataFrame          # next state of the deduplicated landing table
-    graded: DataFrame       # grades of the runnable requests
+    newest: DataFrame       # the deduplicated landing table before the first request
 
 
 def _first(requests: DataFrame, cond: Column) -> DataFrame:
@@ -90,9 +91,9 @@ def run_requests(requests: DataFrame, downloads: DataFrame, raw: DataFrame, stoc
     ))
     keys = landed.groupBy("request_id").agg(F.count_distinct("symbol", "trade_date").alias("rows_inserted"))
 
-    target = staging.dedupe_latest(raw).select(*staging.RAW_COLUMNS)
+    newest = materialize(staging.dedupe_latest(raw).select(*staging.RAW_COLUMNS))
     next_raw = tables.upsert_raw_prices(
-        target, landed, "requested_at", source,
+        newest, landed, "requested_at", source,
         order=[F.col("requested_at").desc(), F.col("request_id").desc(), F.col("fetched_at").desc()],
         used_ids=raw,
     )
@@ -115,28 +116,37 @@ def run_requests(requests: DataFrame, downloads: DataFrame, raw: DataFrame, stoc
             F.coalesce(problem, F.col("message")).alias("message"),
         )
     )
-    return LoadOutcome(summary=summary, landed=landed, raw=next_raw, graded=graded)
+    return LoadOutcome(summary=summary, landed=landed, raw=next_raw, newest=newest)
 
 
-def published_after(outcome: LoadOutcome, raw: DataFrame, requests: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Published daily prices after every non-failed request stages and publishes.
+def states_after(outcome: LoadOutcome, runs: DataFrame) -> DataFrame:
+    """The landing table as each of ``runs`` leaves it, one row per run and bar key.
 
-    The stored landing rows count as landed before the first request; each
-    request's rows overwrite earlier ones, as the upsert does.
+    ``runs`` has ``request_id``, ``at`` (its place in the request order) and
+    ``as_of``. The rows grow with the number of pending requests, as they do
+    when requests run one by one; nothing of this size is written.
     """
-    start = F.struct(ts_lit(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).alias("at"), F.lit("").alias("key"))
-    stored = staging.dedupe_latest(raw).select(*staging.BAR_KEY, *tables.OHLCV).withColumn("arrival", start)
-    loaded = outcome.landed.withColumn("arrival", request_order())
+    before = F.struct(ts_lit(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).alias("at"), F.lit("").alias("key"))
+    stored = outcome.newest.select(*staging.BAR_KEY, *tables.OHLCV, before.alias("since"))
     loaded = tables.latest_per_key(
-        loaded, [*staging.BAR_KEY, "arrival"],
+        outcome.landed.withColumn("since", request_order()), [*staging.BAR_KEY, "since"],
         [F.col("fetched_at").desc(), *[F.col(c).desc_nulls_last() for c in tables.OHLCV]],
-    ).select(*staging.BAR_KEY, *tables.OHLCV, "arrival")
-    landings = stored.unionByName(loaded).withColumn("rank", F.col("arrival"))
-    publishing = outcome.summary.where(F.col("status") != "FAILED").select("request_id")
-    points = requests.join(publishing, "request_id", "left_semi").select(
-        request_order().alias("arrival"), utc_date("requested_at").alias("as_of")
-    )
-    return replay_published(landings, points, stocks, every_load_publishes=False)
+    ).select(*stored.columns)
+    until = F.lead("since").over(Window.partitionBy(*staging.BAR_KEY).orderBy("since"))
+    landings = stored.unionByName(loaded).withColumn("until", until)
+    seen = (F.col("since") <= F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until")))
+    return landings.join(runs.select("request_id", "at", "as_of"), seen).drop("since", "until")
+
+
+def staged_after(states: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The staged prices of each run's state."""
+    staged = staging.valid_bars(staging.resolve_stock_ids(states, stocks), F.col("as_of"))
+    return staged.withColumn("volume", F.coalesce(F.col("volume"), F.lit(0).cast("bigint")))
+
+
+def last_published(rows: DataFrame) -> DataFrame:
+    """Per stock and day what the last run that staged it published; publishing never deletes."""
+    return tables.latest_per_key(rows, ["stock_id", "trade_date"], [F.col("at").desc()])
 
 
 def run_log_rows(summary: DataFrame, requests: DataFrame) -> DataFrame:
@@ -156,50 +166,46 @@ def log_runs(run_log: DataFrame, summary: DataFrame, requests: DataFrame, out: s
     return write_table(tables.close_runs(opened, rows, now), f"{out}/ingestion_runs")
 
 
-def publish_dates(summary: DataFrame, requests: DataFrame, now: dt.datetime) -> tuple[dt.date, dt.date]:
-    """UTC dates of the first and the last request that publish (``now``'s date when none does)."""
-    row = summary.where(F.col("status") != "FAILED").join(requests.select("request_id", "requested_at"), "request_id").agg(
-        F.min(utc_date("requested_at")).alias("first"), F.max(utc_date("requested_at")).alias("last")
-    ).first()
-    return row["first"] or now.date(), row["last"] or now.date()
-
-
 def daily_incremental_load(requests: DataFrame, downloads: DataFrame, raw: DataFrame, stocks: DataFrame,
                            run_log: DataFrame, quality_log: DataFrame, out: str, now: dt.datetime,
                            source: str = "feed_a") -> DataFrame:
     """Run every pending request end to end and write the tables it changes.
 
     Writes, each to a new folder under ``out``: the per-request summary, the
-    landing table, the run log (opened, then closed), the published daily
-    prices and metrics, and the quality log with one gate run per published
-    batch. Published metrics are the final staged prices' metrics upserted
-    onto the metrics staged before the load, so a day hidden by a later bad
-    revision keeps its row. Publishing is refused, and nothing of it
-    written, when a published row would break a declared rule; the gate
-    still runs. Returns the per-request summary.
+    landing table, the run log (opened, then closed), the quality log with
+    one gate run per request that did not fail, on the state that request
+    left, and ``refused_publishes``. A request whose staged prices hold a
+    negative volume publishes nothing; its row there gives the reason and the
+    number of such prices. ``daily_prices`` and ``stock_metrics`` hold what
+    the other requests published, and are absent if there is none. Returns
+    the per-request summary.
     """
     outcome = run_requests(requests, downloads, raw, stocks, EMPTY_TABLE, source)
     summary = write_table(outcome.summary, f"{out}/summary")
-    outcome.summary = summary
-    next_raw = write_table(outcome.raw, f"{out}/bars_raw")
+    write_table(outcome.raw, f"{out}/bars_raw")
     log_runs(run_log, summary, requests, out, now)
 
-    first_day, last_day = publish_dates(summary, requests, now)
-    staged = write_table(staging.stage_daily_prices(next_raw, stocks, last_day), f"{out}/staged")
-    mets = materialize(metrics.stock_metrics(staged))
-    prices = materialize(published_after(outcome, raw, requests, stocks).withColumn("loaded_at", ts_lit(now)))
-    try:
-        quality.require_no_negative_volume(prices)
-    except quality.ConstraintViolation:
-        published = staged
-    else:
-        published = write_table(prices, f"{out}/daily_prices")
-        before = metrics.stock_metrics(staging.stage_daily_prices(raw, stocks, first_day))
-        write_table(tables.publish_stock_metrics(tables.published_metrics(before, now), mets, now), f"{out}/stock_metrics")
-
-    results = quality.evaluate_rules(next_raw, stocks, published, mets, last_day)
-    publishing = summary.where(F.col("status") != "FAILED").select("request_id", "batch_id")
-    write_table(tables.log_quality_runs(quality_log, results, publishing, now), f"{out}/quality_results")
+    runs = materialize(summary.where(F.col("status") != "FAILED").select("request_id", "batch_id").join(
+        requests.select("request_id", request_order().alias("at"), utc_date("requested_at").alias("as_of")), "request_id"
+    ))
+    states = states_after(outcome, runs)
+    staged = staged_after(states, stocks)
+    negative = staged.where(F.col("volume") < 0).groupBy("request_id").agg(F.count(F.lit(1)).alias("staged_rows"))
+    refused = write_table(
+        runs.join(negative, "request_id").select("request_id", "batch_id", F.lit("volume_nonnegative").alias("reason"), "staged_rows"),
+        f"{out}/refused_publishes",
+    )
+    returns = metrics.with_returns(staged, ["request_id", "stock_id"])
+    results = quality.evaluate_rules_per_run(runs, states, returns, stocks)
+    write_table(tables.log_quality_runs(quality_log, results, now), f"{out}/quality_results")
+
+    publishing = runs.join(refused, "request_id", "left_anti")
+    if publishing.isEmpty():
+        return summary
+    staged = staged_after(states_after(outcome, publishing), stocks)
+    write_table(tables.published_prices(last_published(staged), now), f"{out}/daily_prices")
+    measured = metrics.with_metrics(staged, ["request_id", "stock_id"])
+    write_table(tables.published_metrics(last_published(measured), now), f"{out}/stock_metrics")
     return summary
 
 

@@ -61,7 +61,7 @@ def test_seed_stocks_numbers_new_symbols_in_order(spark, wh):
 
 def test_run_log_is_not_appended_twice(spark, data_dir):
     root = str(data_dir / "sf0.001")
-    once = jobs.log_ingestion_runs(spark, root)
+    once = jobs.log_ingestion_runs(spark, root, NOW)
     base = Warehouse(spark, root).ingestion_runs.count()
     graded = jobs.grade_ingestion_runs(spark, root).count()
     assert once.count() == base + graded
@@ -76,9 +76,11 @@ def _plan(df) -> str:
 
 def test_fact_plans_have_no_python_udfs_and_no_single_partition(spark, data_dir):
     root = str(data_dir / "sf0.001")
-    for name in ("stock_metrics", "stage_daily_prices", "late_corrections", "revision_stats_by_symbol",
-                 "hidden_good_revisions", "quarantine_rejected_bars"):
-        plan = _plan(getattr(jobs, name)(spark, root))
+    dated = [jobs.stock_metrics, jobs.stage_daily_prices, jobs.hidden_good_revisions, jobs.quarantine_rejected_bars]
+    results = {f.__name__: f(spark, root, as_of=AS_OF) for f in dated}
+    results |= {f.__name__: f(spark, root) for f in (jobs.late_corrections, jobs.revision_stats_by_symbol)}
+    for name, df in results.items():
+        plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
         assert "SinglePartition" not in plan, name
 

@@ -20,17 +20,17 @@ def root(data_dir):
 
 
 def test_overview_sector_filter_is_exact_and_blank_means_none(spark, root):
-    all_rows = jobs.stock_overview(spark, root).count()
-    assert jobs.stock_overview(spark, root, sector="  ").count() == all_rows
+    all_rows = jobs.stock_overview(spark, root, as_of=AS_OF).count()
+    assert jobs.stock_overview(spark, root, as_of=AS_OF, sector="  ").count() == all_rows
     stocks = Warehouse(spark, root).stocks
     sector = stocks.where("is_active and sector is not null").first().sector
     expected = stocks.where(F.col("is_active") & (F.col("sector") == sector)).count()
-    assert jobs.stock_overview(spark, root, sector=sector).count() == expected
-    assert jobs.stock_overview(spark, root, sector=sector.lower() + "x").count() == 0
+    assert jobs.stock_overview(spark, root, as_of=AS_OF, sector=sector).count() == expected
+    assert jobs.stock_overview(spark, root, as_of=AS_OF, sector=sector.lower() + "x").count() == 0
 
 
 def test_history_for_one_symbol_is_case_insensitive(spark, root):
-    mets = jobs.stock_metrics(spark, root)
+    mets = jobs.stock_metrics(spark, root, as_of=AS_OF)
     one = reports.price_history(mets, AS_OF, 30, symbol="^pxa100").collect()
     assert one and {r.symbol for r in one} == {"^PXA100"}
     assert [r.pos for r in one] == sorted(r.pos for r in one)
@@ -39,7 +39,7 @@ def test_history_for_one_symbol_is_case_insensitive(spark, root):
 
 
 def test_sort_keys_are_checked(spark, root):
-    overview = jobs.stock_overview(spark, root)
+    overview = jobs.stock_overview(spark, root, as_of=AS_OF)
     with pytest.raises(ValueError):
         reports.sort_stocks(overview, "volume", "desc")
     with pytest.raises(ValueError):
@@ -52,7 +52,7 @@ def test_sort_keys_are_checked(spark, root):
 def test_limits_are_checked(spark, root):
     wh = Warehouse(spark, root)
     with pytest.raises(ValueError):
-        reports.top_movers(jobs.stock_metrics(spark, root), wh.stocks, 21)
+        reports.top_movers(jobs.stock_metrics(spark, root, as_of=AS_OF), wh.stocks, 21)
     with pytest.raises(ValueError):
         runs.recent_runs(wh.ingestion_runs, 101)
     with pytest.raises(ValueError):
@@ -60,7 +60,7 @@ def test_limits_are_checked(spark, root):
 
 
 def test_movers_both_sides_rank_from_one(spark, root):
-    rows = jobs.top_movers(spark, root, limit=3).collect()
+    rows = jobs.top_movers(spark, root, as_of=AS_OF, limit=3).collect()
     for side in ("gainer", "loser"):
         ranks = sorted(r.rank for r in rows if r.side == side)
         assert ranks == list(range(1, len(ranks) + 1))
