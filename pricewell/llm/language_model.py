@@ -1,7 +1,7 @@
 """Language-model scores of texts from a trie of word trigrams.
 
-The model learns from all training documents: every word with its count, and
-every pair and triple of words that occurs at least twice. A word's
+The model learns from all training documents: every word, pair and triple of
+words with its count, also those that occur only once. A word's
 probability is its discounted share after the two words before it; what the
 discount leaves goes to its probability after one word, and from there to
 its overall frequency. Probabilities sum to one for any context.
@@ -30,7 +30,6 @@ from pricewell.llm.ngram_trie import PROBABILITIES, RisingSequence, quantise, sa
 from pricewell.session import materialize, run_folder
 
 DISCOUNT = 0.75
-LEAST_COUNT = 2
 SHARD_TOKENS = 3_000_000
 FLUSH_TOKENS = 6_000_000
 
@@ -299,10 +298,7 @@ def train(docs: DataFrame, learn: Column, shard_tokens: int = SHARD_TOKENS) -> t
     def write_pairs(shard: int, keys: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
         low = shard * trie.width
         totals = np.bincount((keys // np.uint64(words + 1)).astype(np.int64), counts, min(trie.width, words + 1 - low))
-        kept = counts >= LEAST_COUNT
-        keys, counts = keys[kept], counts[kept]
         RisingSequence.write(f"{folder}/pairs-{shard}", keys)
-        save(f"{folder}/count2-{shard}.npy", counts)
         _shares(folder, 2, shard, (keys // np.uint64(words + 1)).astype(np.int64), counts, totals)
         return len(keys), int(counts.sum())
 
@@ -317,16 +313,15 @@ def train(docs: DataFrame, learn: Column, shard_tokens: int = SHARD_TOKENS) -> t
             of, pairs = np.flatnonzero(shard == s), trie.level(f"pairs-{s}")
             if pairs is not None:
                 context[of] = pairs.find(key[of])
-        kept = context >= 0
+        kept = context >= 0  # a text's first word has no pair before it
         return shard[kept], (context[kept] * (words + 1) + ids[kept]).astype(np.uint64)
 
     def write_triples(shard: int, keys: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
         context = (keys // np.uint64(words + 1)).astype(np.int64)
-        totals = np.bincount(context, counts, len(trie.array(f"count2-{shard}")))
-        kept = counts >= LEAST_COUNT
-        RisingSequence.write(f"{folder}/triples-{shard}", keys[kept])
-        _shares(folder, 3, shard, context[kept], counts[kept], totals)
-        return int(kept.sum()), int(counts[kept].sum())
+        totals = np.bincount(context, counts, len(trie.array(f"share2-{shard}")))
+        RisingSequence.write(f"{folder}/triples-{shard}", keys)
+        _shares(folder, 3, shard, context, counts, totals)
+        return len(keys), int(counts.sum())
 
     _count(lessons, shards, triple_keys, write_triples)
     return trie, encoded

@@ -40,6 +40,13 @@ def test_rising_sequence_finds_exactly_its_values(scratch):
         assert RisingSequence(f"{scratch}/{n}-{top}").find(asked).tolist() == [places.get(int(v), -1) for v in asked]
 
 
+def test_pairs_and_triples_seen_once_count(spark):
+    docs = spark.createDataFrame([(0, "p q r"), (1, "p q r"), (2, "r q p")], "doc_id long, text string")
+    trie, encoded = train(docs, F.col("doc_id") == 1)
+    scores = {r.doc_id: (r.score, r.base_score) for r in score_texts(encoded, trie).collect()}
+    assert scores[0][0] > scores[0][1] + 0.2 and scores[0][0] > scores[2][0] + 0.5
+
+
 def test_scores_equal_a_model_in_dictionaries(spark):
     rng = random.Random(8)
     texts = [None, "", "new NEWÉ a　b"] + [" ".join(rng.choice("abcdeFG") for _ in range(rng.randrange(1, 40))) for _ in range(80)]
@@ -59,7 +66,7 @@ def test_scores_equal_a_model_in_dictionaries(spark):
     def share(counts, context, word, lower):
         inside = {k: c for k, c in counts.items() if k[:-1] == context}
         mass = sum(inside.values())
-        kept = {k: c - 0.75 for k, c in inside.items() if c >= 2}
+        kept = {k: c - 0.75 for k, c in inside.items()}
         return lower if not mass else kept.get((*context, word), 0) / mass + (1 - sum(kept.values()) / mass) * lower
 
     for i, t in enumerate(tokens):
@@ -68,7 +75,7 @@ def test_scores_equal_a_model_in_dictionaries(spark):
             plain = (one[t[k]] + 0.5) / (total + 0.5 * (size + 1))
             after_one = share(pairs, (t[k - 1],), t[k], plain)
             context = (t[k - 2], t[k - 1])
-            score += math.log10(share(triples, context, t[k], after_one) if pairs[context] >= 2 else after_one)
+            score += math.log10(share(triples, context, t[k], after_one) if pairs[context] else after_one)
             base += math.log10(plain)
         row = got[i]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(t) - 2, sum(w in one for w in t[2:]), total)
