@@ -1,15 +1,17 @@
 """Near-duplicate documents by weighted minhash, checked on their exact word runs.
 
 Texts are compared as multisets of runs of five words. Texts that share a
-band of their signatures meet in a bucket. A bucket does not compare all
-its pairs exactly: its strongest spanning forest by estimated similarity joins
-the same texts as all its pairs would, with fewer pairs than texts. Those pairs
-are checked exactly, and the confirmed ones connect documents into classes.
+band of their signatures meet in a bucket. All pairs of a small bucket are
+checked exactly. A larger one first checks its strongest spanning forests by
+estimated similarity, which join most of its texts with few pairs. Buckets whose
+texts are still apart then compare every text exactly with all those it is not yet
+connected to, so classes are the same as if all pairs that meet were checked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,8 @@ from pricewell.llm.tokens import groups_of
 from pricewell.session import materialize
 
 SIMILARITY = 0.8
-ESTIMATE_MARGIN = 0.12  # over three standard errors of an estimate from 125 registers
+ESTIMATE_MARGIN = 0.12  # pairs estimated lower are left to the full comparison
+SMALL_BUCKET = 3
 BLOCK_TEXTS = 4_000
 FORESTS = 2
 
@@ -60,7 +63,7 @@ def spanning_forests(signed: np.ndarray, least: float, forests: int = FORESTS) -
     """Edge-disjoint spanning forests of greatest estimated similarity, without pairs below ``least``.
 
     The second forest gives each text another way to its group if the exact
-    check turns down an edge of the first.
+    check turns down an edge of the first, so fewer buckets need a full comparison.
     """
     n, edges = len(signed), []
     used: list[list[int]] = [[] for _ in range(n)]
@@ -80,42 +83,92 @@ def spanning_forests(signed: np.ndarray, least: float, forests: int = FORESTS) -
     return edges
 
 
-def _candidates(least: float):
-    def pairs_of(keys: np.ndarray, signed: np.ndarray) -> list[tuple[int, int]]:
-        if len(keys) == 2:
-            found = [(0, 1)] if (signed[0] == signed[1]).mean() >= least else []
-        else:
-            found = spanning_forests(signed, least)
-        return [(min(keys[a], keys[b]), max(keys[a], keys[b])) for a, b in found]
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []  # the rows of the bucket that the last batch may have cut
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of each bucket, of batches sorted by their first three columns."""
+    held: list[tuple] = []  # the rows of the bucket that the last batch may have cut
+    for batch in batches:
+        rows, start = held + list(zip(*(column.to_pylist() for column in batch.columns))), 0
+        for at in range(1, len(rows)):
+            if rows[at][:3] != rows[start][:3]:
+                yield rows[start:at]
+                start = at
+        held = rows[start:]
+    if held:
+        yield held
+
+
+def _in_buckets(pairs_of: Callable[[list[tuple]], list[tuple[int, int]]]):
+    """A task that returns the pairs ``pairs_of`` finds in each bucket, mostly without repeats."""
+
+    def batch_of(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
-        for batch in _with_end(batches):
-            rows = held + (list(zip(*(column.to_pylist() for column in batch.columns))) if batch else [])
-            found, start = [], 0
-            for at in range(1, len(rows) + 1):
-                if at == len(rows) and batch:
-                    break
-                if at == len(rows) or rows[at][:3] != rows[start][:3]:
-                    if at - start > 1:
-                        signed = np.array([np.frombuffer(r[4], "<u2") for r in rows[start:at]])
-                        found += [p for p in pairs_of([r[3] for r in rows[start:at]], signed) if p not in seen]
-                    start = at
-            held = rows[start:]
+        found: list[tuple[int, int]] = []
+        for bucket in _buckets(batches):
+            new = {(min(p), max(p)) for p in pairs_of(bucket)} - seen
+            seen |= new
+            found += new
+            if len(found) > 10_000:
+                yield batch_of(found)
+                found = []
             if len(seen) > 500_000:
                 seen.clear()
-            found = list(dict.fromkeys(found))
-            seen.update(found)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+        yield batch_of(found)
+
+    return search
 
-    return candidates
 
+def _candidates(least: float):
+    def pairs_of(bucket: list[tuple]) -> list[tuple[int, int]]:
+        keys = [row[3] for row in bucket]
+        if len(keys) <= SMALL_BUCKET:
+            return list(combinations(keys, 2))
+        signed = np.array([np.frombuffer(row[4], "<u2") for row in bucket])
+        return [(keys[a], keys[b]) for a, b in spanning_forests(signed, least)]
+
+    return _in_buckets(pairs_of)
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
+
+def joining_pairs(texts: list[tuple[np.ndarray, np.ndarray]], groups: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs of texts, given as runs, that connect the same ``groups`` as all pairs of at least ``least`` would.
+
+    Each text is compared exactly with all others outside its group at once.
+    The largest group comes last, so its texts are not compared among themselves.
+    """
+    _, groups, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    order = np.lexsort((groups, sizes[groups]))
+    groups, texts = groups[order], [texts[i] for i in order]
+    ends = np.cumsum([len(runs) for runs, _ in texts])
+    starts = ends - [len(runs) for runs, _ in texts]
+    _, runs = np.unique(np.concatenate([runs for runs, _ in texts]), return_inverse=True)
+    counts = np.concatenate([counts for _, counts in texts])
+    totals = np.add.reduceat(counts, starts)
+    own, pairs = np.zeros(len(runs), counts.dtype), []
+    for i in range(len(texts) - 1):
+        if (groups[i + 1:] == groups[i]).all():
+            continue
+        mine = slice(starts[i], ends[i])
+        own[runs[mine]] = counts[mine]
+        shared = np.add.reduceat(np.minimum(own[runs[ends[i]:]], counts[ends[i]:]), starts[i + 1:] - ends[i])
+        own[runs[mine]] = 0
+        for j in i + 1 + np.flatnonzero(shared / (totals[i] + totals[i + 1:] - shared) >= least):
+            if groups[j] != groups[i]:
+                pairs.append((int(order[i]), int(order[j])))
+                groups[groups == groups[j]] = groups[i]
+    return pairs
+
+
+def _joined(least: float):
+    def pairs_of(bucket: list[tuple]) -> list[tuple[int, int]]:
+        groups = np.array([row[4] for row in bucket])
+        if (groups == groups[0]).all():
+            return []
+        found = joining_pairs([word_runs(row[5]) for row in bucket], groups, least)
+        return [(bucket[a][3], bucket[b][3]) for a, b in found]
+
+    return _in_buckets(pairs_of)
 
 
 def _confirmed(least: float):
@@ -135,8 +188,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, block_texts: i
     class, and so are texts whose runs have a weighted Jaccard similarity of
     at least ``least``, directly or through others. Documents without words
     are classes of their own. ``text_key`` identifies the exact text. Only a
-    pair within the error of the estimate around ``least`` can be missed, if
-    nothing else connects its texts.
+    pair that shares no band can be missed (1 in 20,000 at a similarity of
+    0.8), if nothing else connects its texts.
 
     Equal texts are reduced to one before any comparison. A bucket of more
     than ``block_texts`` different texts is compared block against block in
@@ -148,25 +201,39 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, block_texts: i
         .groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
 
     banded = texts.select("text_key", "signature").mapInArrow(_banded, "band long, text_key long")
-    met = banded.withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1")
-    blocks = F.ceil(F.col("n") / block_texts).cast("int")
-    block = F.pmod(F.xxhash64("text_key"), blocks).cast("int")
-    split = met.select("band", "text_key", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
-        "band", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "text_key")
+    met = materialize(banded.withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1"))
+
+    def in_blocks(members: DataFrame, *more: str) -> DataFrame:
+        blocks = F.ceil(F.col("n") / block_texts).cast("int")
+        block = F.pmod(F.xxhash64("text_key"), blocks).cast("int")
+        return members.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
+            "band", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "text_key", *more)
+
+    def by_bucket(members: DataFrame) -> DataFrame:
+        return members.repartition("band", "left", "right").sortWithinPartitions("band", "left", "right", "text_key")
+
     pairs = materialize(
-        split.join(texts.select("text_key", "signature"), "text_key")
-        .select("band", "left", "right", "text_key", "signature")
-        .repartition("band", "left", "right").sortWithinPartitions("band", "left", "right", "text_key")
+        by_bucket(in_blocks(met).join(texts.select("text_key", "signature"), "text_key")
+                  .select("band", "left", "right", "text_key", "signature"))
         .mapInArrow(_candidates(least - ESTIMATE_MARGIN), "a long, b long").distinct())
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct().join(
-        texts.select("text_key", "doc_id"), "text_key")
+    wanted = met.select("text_key").distinct().join(texts.select("text_key", "doc_id"), "text_key")
     bodies = materialize(rows.join(wanted, ["text_key", "doc_id"], "left_semi").dropDuplicates(["text_key"]).select("text_key", "text"))
     side = lambda name: bodies.select(F.col("text_key").alias(name), F.col("text").alias(f"text_{name}"))
     links = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
         _confirmed(least), "a long, b long")
-
     roots = connected_components(links)
+
+    large = met.where(F.col("n") > SMALL_BUCKET).join(roots, F.col("text_key") == F.col("node"), "left").select(
+        "band", "n", "text_key", F.coalesce("root", "text_key").alias("root"))
+    apart = large.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    late = materialize(
+        by_bucket(in_blocks(large.join(apart, "band", "left_semi"), "root").join(bodies, "text_key")
+                  .select("band", "left", "right", "text_key", "root", "text"))
+        .mapInArrow(_joined(least), "a long, b long"))
+    if not late.isEmpty():
+        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(late))
+
     grouped = texts.select("text_key", "doc_id").join(roots, F.col("text_key") == F.col("node"), "left").select(
         "text_key", "doc_id", F.coalesce("root", "text_key").alias("root"))
     first = grouped.groupBy("root").agg(F.min("doc_id").alias("class_id"))

@@ -77,6 +77,23 @@ def test_duplicate_classes_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_large_groups_of_siblings_are_searched_in_full(spark):
+    # Made-up edits of one absent text: nearly all pairs lie just below 0.8, a few just above.
+    rng = random.Random(3)
+    base, texts = [f"w{k}" for k in range(400)], []
+    for _ in range(300):
+        words = list(base)
+        for k in rng.sample(range(400), 6):
+            words[k] = f"x{rng.randrange(10**9)}"
+        texts.append(words)
+    runs = [word_runs(" ".join(words)) for words in texts]
+    links = [(i, j) for i in range(300) for j in range(i) if similarity(runs[i], runs[j]) >= 0.8]
+    expected = {i: i for i in range(300)} | plain_components(links)
+    assert 5 < len(set(expected.values())) < 295
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in duplicate_classes(docs).collect()} == expected
+
+
 def test_reply_paths_rank_and_skip_cycles(spark):
     # Made-up threads: a fork, a lost parent and a cycle.
     rows = [(1, 1, None, 1.0), (1, 2, 1, 1.0), (1, 3, 1, 5.0), (1, 4, 2, 9.0), (1, 5, 3, 0.0), (1, 6, 5, None), (2, 9, 8, 1.0),
