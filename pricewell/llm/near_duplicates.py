@@ -181,21 +181,20 @@ def _confirmed(least: float):
     return confirm
 
 
-def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, block_texts: int = BLOCK_TEXTS) -> DataFrame:
-    """Every document's ``class_id``: the smallest ``doc_id`` among the documents that it is connected to.
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
 
-    ``docs`` needs ``doc_id`` and ``text``. Equal texts are always in one
-    class, and so are texts whose runs have a weighted Jaccard similarity of
-    at least ``least``, directly or through others. Documents without words
-    are classes of their own. ``text_key`` identifies the exact text. Only a
-    pair that shares no band can be missed (1 in 20,000 at a similarity of
-    0.8), if nothing else connects its texts.
+
+def text_classes(rows: DataFrame, least: float = SIMILARITY, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """``text_key``, smallest ``doc_id`` and ``root`` of every different text that has words.
+
+    ``root`` is the smallest ``text_key`` of the text's class. It alone tells
+    classes apart, since ids can be null or repeated.
 
     Equal texts are reduced to one before any comparison. A bucket of more
     than ``block_texts`` different texts is compared block against block in
     separate tasks.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     texts = materialize(
         rows.select("doc_id", "text_key", "text").mapInArrow(_signed, "doc_id long, text_key long, signature binary")
         .groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
@@ -218,7 +217,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, block_texts: i
         .mapInArrow(_candidates(least - ESTIMATE_MARGIN), "a long, b long").distinct())
 
     wanted = met.select("text_key").distinct().join(texts.select("text_key", "doc_id"), "text_key")
-    bodies = materialize(rows.join(wanted, ["text_key", "doc_id"], "left_semi").dropDuplicates(["text_key"]).select("text_key", "text"))
+    same = (rows["text_key"] == wanted["text_key"]) & rows["doc_id"].eqNullSafe(wanted["doc_id"])
+    bodies = materialize(rows.join(wanted, same, "left_semi").dropDuplicates(["text_key"]).select("text_key", "text"))
     side = lambda name: bodies.select(F.col("text_key").alias(name), F.col("text").alias(f"text_{name}"))
     links = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
         _confirmed(least), "a long, b long")
@@ -234,26 +234,50 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, block_texts: i
     if not late.isEmpty():
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(late))
 
-    grouped = texts.select("text_key", "doc_id").join(roots, F.col("text_key") == F.col("node"), "left").select(
+    return texts.select("text_key", "doc_id").join(roots, F.col("text_key") == F.col("node"), "left").select(
         "text_key", "doc_id", F.coalesce("root", "text_key").alias("root"))
+
+
+def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """Every document's ``class_id``: the smallest ``doc_id`` among the documents that it is connected to.
+
+    ``docs`` needs ``doc_id`` and ``text``. Equal texts are always in one
+    class, and so are texts whose runs have a weighted Jaccard similarity of
+    at least ``least``, directly or through others. Documents without words
+    are classes of their own. ``text_key`` identifies the exact text. Only a
+    pair that shares no band can be missed (1 in 20,000 at a similarity of
+    0.8), if nothing else connects its texts.
+
+    ``class_id`` is null if all ids of a class are, and classes that share
+    their smallest id share their ``class_id``.
+    """
+    rows = _keyed(docs)
+    grouped = text_classes(rows, least, block_texts)
     first = grouped.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    classes = grouped.join(first, "root").select("text_key", "class_id")
+    classes = grouped.join(first, "root").select("text_key", "class_id", F.lit(True).alias("worded"))
     return rows.select("doc_id", "text_key").join(classes, "text_key", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "text_key")
+        "doc_id", F.when(F.col("worded"), F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"), "text_key")
 
 
 def without_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class: the one with the smallest id.
+    """``docs`` with one document of each class: the one with the smallest id, or any if all ids are null.
 
-    Rows that repeat an id and its text count as one document.
+    Documents without words all stay, but rows that repeat an id and its text
+    count as one document. Null ids do not count as repeated.
     """
-    classes = duplicate_classes(docs, least)
-    chosen = classes.where("doc_id = class_id").groupBy("class_id").agg(F.min("text_key").alias("text_key"))
-    keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), text_key().alias("key"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    chosen = text_classes(_keyed(docs), least).groupBy("root").agg(F.min(order).alias("first")).select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"))
+    keyed = docs.select(
+        F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), text_key().alias("key"),
+        F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False)).alias("worded"))
     one = Window.partitionBy("id", "key").orderBy(F.lit(1))
+    kept = keyed.where("worded").join(
+        chosen, (F.col("key") == F.col("first_key")) & F.col("id").eqNullSafe(F.col("first_id")), "left_semi")
     return (
-        keyed.join(chosen, (F.col("id") == F.col("class_id")) & (F.col("key") == F.col("text_key")), "left_semi")
+        kept.unionByName(keyed.where(~F.col("worded") & F.col("id").isNotNull()))
         .withColumn("n", F.row_number().over(one)).where("n = 1").select("doc.*")
+        .unionByName(keyed.where(~F.col("worded") & F.col("id").isNull()).select("doc.*"))
     )
 
 

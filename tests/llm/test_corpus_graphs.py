@@ -94,6 +94,17 @@ def test_large_groups_of_siblings_are_searched_in_full(spark):
     assert {r.doc_id: r.class_id for r in duplicate_classes(docs).collect()} == expected
 
 
+def test_null_and_repeated_ids_keep_every_text(spark):
+    # Made-up texts: two near copies without ids, others that share an id, and texts without words.
+    long = [f"w{k}" for k in range(200)]
+    near = [" ".join(long), " ".join([*long[:-1], "other"])]
+    rows = [(None, near[0]), (None, near[1]), (None, near[1]), (None, "one of its own"), (7, "first text of seven"), (7, "second text of seven"),
+            (7, "second text of seven"), (None, ""), (None, None), (8, " \t"), (8, " \t"), (9, "\u00a0")]
+    kept = [tuple(r) for r in without_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sum(text in near for _, text in kept) == 1
+    assert sorted(map(repr, (r for r in kept if r[1] not in near))) == sorted(map(repr, [*rows[3:6], *rows[7:10], rows[11]]))
+
+
 def test_reply_paths_rank_and_skip_cycles(spark):
     # Made-up threads: a fork, a lost parent and a cycle.
     rows = [(1, 1, None, 1.0), (1, 2, 1, 1.0), (1, 3, 1, 5.0), (1, 4, 2, 9.0), (1, 5, 3, 0.0), (1, 6, 5, None), (2, 9, 8, 1.0),
