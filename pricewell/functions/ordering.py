@@ -112,3 +112,22 @@ def with_max_before(df: DataFrame, key: list[str], order: list[str], value: str,
     )
     split = local.join(carry, ["_piece", *key], "left").select(*hot.columns, F.greatest("_local", "_carry").alias(out))
     return result.unionByName(split)
+
+
+def with_position(df: DataFrame, key: list[str], order: list[str], out: str, hot: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: the row's place in its group from 1, by ``order`` with nulls first.
+
+    Hot keys are split as in ``with_previous``: each piece numbers its own
+    rows, and the lengths of the earlier pieces are added.
+    """
+    cold, hot = _split(df, key, hot)
+    result = cold.withColumn(out, F.row_number().over(Window.partitionBy(*key).orderBy(*_sorted(order, False))).cast("long"))
+    if hot is None:
+        return result
+    spread = _pieces(hot, key, order, False)
+    local = spread.withColumn("_n", F.row_number().over(Window.partitionBy("_piece", *key).orderBy(*_sorted(order, False))))
+    before = Window.partitionBy(*key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    carry = spread.groupBy("_piece", *key).agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_piece", *key, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_carry"))
+    split = local.join(carry, ["_piece", *key]).select(*hot.columns, (F.col("_n") + F.col("_carry")).alias(out))
+    return result.unionByName(split)
