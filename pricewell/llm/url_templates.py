@@ -63,10 +63,11 @@ def distinct_branches(rows: DataFrame) -> DataFrame:
         "host", "template", F.col("labelled").alias("all_labelled"), F.col("good").alias("all_good"))
     rest, rest_good = F.col("all_labelled") - F.col("labelled"), F.col("all_good") - F.col("good")
     pooled = (F.col("all_good") + 1) / (F.col("all_labelled") + 2)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / rest))
-    differs = F.abs(F.col("good") / F.col("labelled") - rest_good / rest) > LEAST_DEVIATION * error
-    large = branches.where((F.col("pages") >= LEAST_PAGES) & (F.col("labelled") > 0))
-    return large.join(nodes, ["host", "template"]).where(rest > 0).where(differs).select(
+    one = F.lit(1)
+    error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(one, "labelled") + F.try_divide(one, rest)))
+    differs = F.abs(F.try_divide("good", "labelled") - F.try_divide(rest_good, rest)) > LEAST_DEVIATION * error
+    large = branches.where(F.col("pages") >= LEAST_PAGES)
+    return large.join(nodes, ["host", "template"]).where(differs).select(
         "host", "template", "segment", F.lit(True).alias("kept"))
 
 
