@@ -29,10 +29,10 @@ from pricewell.session import materialize
 LONGEST = 5                 # words in a phrase
 LEAST_COUNT = 100           # occurrences of a phrase
 TOP = 2_000                 # phrases returned per language
-GROUP_SUFFIXES = 6_000_000  # suffixes whose subtree one task builds
+GROUP_SUFFIXES = 2_000_000  # suffixes whose subtree one task builds
 FILTER_BITS = 1 << 26       # size of the table of frequent words
 SLICE_BYTES = 4 << 20       # text that is split into words at once
-HELD_SUFFIXES = 1_500_000   # suffixes that a task holds before it combines equal ones
+HELD_SUFFIXES = 1_000_000   # suffixes that a task holds before it combines equal ones
 
 UPPER, LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -172,10 +172,10 @@ def combined(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
     The tree is built from the root down: a node is its parent and one more word.
     """
-    node, depths = np.zeros(len(rows), np.int64), []
+    node, depths = np.zeros(len(rows), np.int32), []
     width = int(rows.max(initial=0)) + 1
     for column in rows.T:
-        node = np.unique(node * width + column, return_inverse=True)[1]
+        node = np.unique(node.astype(np.int64) * width + column, return_inverse=True)[1].astype(np.int32)
         depths.append(node)
     first = np.zeros(int(node.max(initial=-1)) + 1, np.int64)
     first[node] = np.arange(len(node))
