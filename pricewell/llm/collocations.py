@@ -14,6 +14,7 @@ a suffix is carried in vain, but no count changes.
 
 from __future__ import annotations
 
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -183,6 +184,18 @@ def combined(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return rows[first], totals, [d[first] for d in depths]
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers in the fewest bytes that hold them all, compressed, behind that width and their size."""
+    width = next(w for w in (1, 2, 4, 8) if int(values.max(initial=0)) < 256**w)
+    raw = values.astype(f"<u{width}").tobytes()
+    return struct.pack("<BQ", width, len(raw)) + pa.compress(raw, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    width, size = struct.unpack_from("<BQ", data)
+    return np.frombuffer(pa.decompress(data[9:], size, "zstd", asbytes=True), f"<u{width}")
+
+
 def suffix_blocks(docs: DataFrame, bits: np.ndarray, partition: Partition) -> DataFrame:
     """Every suffix of two or more words that may be frequent, in blocks of one ``lang`` and ``grp``.
 
@@ -213,8 +226,8 @@ def suffix_blocks(docs: DataFrame, bits: np.ndarray, partition: Partition) -> Da
                 yield pa.RecordBatch.from_arrays([
                     pa.array([lang], pa.string()), pa.array([group[start]], pa.int64()),
                     pa.array([b" ".join(names[i] for i in used[1:])], pa.binary()).cast(pa.string()),
-                    pa.array([np.ascontiguousarray(places[:-1].reshape(-1, LONGEST).T, "<i4").tobytes()], pa.binary()),
-                    pa.array([counts[start:end].astype("<i8").tobytes()], pa.binary()),
+                    pa.array([packed(places[:-1].reshape(-1, LONGEST).T.ravel())], pa.binary()),
+                    pa.array([packed(counts[start:end])], pa.binary()),
                 ], ["lang", "grp", "words", "suffixes", "counts"])
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,8 +291,8 @@ def subtree_counts(blocks: DataFrame, partition: Partition, least: int) -> DataF
             for words, suffixes, totals in parts:
                 names = words.split(" ")
                 places = np.append(0, numbered(names, numbers)).astype(np.int32)
-                rows.append(places[np.frombuffer(suffixes, "<i4").reshape(LONGEST, -1).T])
-                counts.append(np.frombuffer(totals, "<i8"))
+                rows.append(places[unpacked(suffixes).reshape(LONGEST, -1).T])
+                counts.append(unpacked(totals).astype(np.int64))
             leaves, totals, depths = combined(np.concatenate(rows), np.concatenate(counts))
             names = ["", *numbers]
             for length in range(2, LONGEST + 1):
