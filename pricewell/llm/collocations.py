@@ -184,16 +184,23 @@ def combined(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return rows[first], totals, [d[first] for d in depths]
 
 
+def squeezed(raw: bytes) -> bytes:
+    """``raw`` compressed, behind its size."""
+    return struct.pack("<Q", len(raw)) + pa.compress(raw, "zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes) -> bytes:
+    return pa.decompress(data[8:], struct.unpack_from("<Q", data)[0], "zstd", asbytes=True)
+
+
 def packed(values: np.ndarray) -> bytes:
-    """Whole numbers in the fewest bytes that hold them all, compressed, behind that width and their size."""
-    width = next(w for w in (1, 2, 4, 8) if int(values.max(initial=0)) < 256**w)
-    raw = values.astype(f"<u{width}").tobytes()
-    return struct.pack("<BQ", width, len(raw)) + pa.compress(raw, "zstd", asbytes=True)
+    """Whole numbers, compressed: first all their lowest bytes, then the higher ones, most of which are zero."""
+    return squeezed(values.astype("<i8")[:, None].view(np.uint8).T.tobytes())
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    width, size = struct.unpack_from("<BQ", data)
-    return np.frombuffer(pa.decompress(data[9:], size, "zstd", asbytes=True), f"<u{width}")
+    planes = np.frombuffer(unsqueezed(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
 
 def suffix_blocks(docs: DataFrame, bits: np.ndarray, partition: Partition) -> DataFrame:
@@ -225,7 +232,7 @@ def suffix_blocks(docs: DataFrame, bits: np.ndarray, partition: Partition) -> Da
                 used, places = np.unique(np.append(rows[start:end].ravel(), 0), return_inverse=True)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([lang], pa.string()), pa.array([group[start]], pa.int64()),
-                    pa.array([b" ".join(names[i] for i in used[1:])], pa.binary()).cast(pa.string()),
+                    pa.array([squeezed(b" ".join(names[i] for i in used[1:]))], pa.binary()),
                     pa.array([packed(places[:-1].reshape(-1, LONGEST).T.ravel())], pa.binary()),
                     pa.array([packed(counts[start:end])], pa.binary()),
                 ], ["lang", "grp", "words", "suffixes", "counts"])
@@ -262,7 +269,7 @@ def suffix_blocks(docs: DataFrame, bits: np.ndarray, partition: Partition) -> Da
         for lang, (_, names, rows) in held.items():
             yield from blocks(lang, names, np.concatenate(rows))
 
-    return docs.mapInArrow(suffixes, "lang string, grp long, words string, suffixes binary, counts binary")
+    return docs.mapInArrow(suffixes, "lang string, grp long, words binary, suffixes binary, counts binary")
 
 
 def windows(starts: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -289,10 +296,10 @@ def subtree_counts(blocks: DataFrame, partition: Partition, least: int) -> DataF
         for lang, parts in by_lang.items():
             numbers, rows, counts = defaultdict(count(1).__next__), [], []
             for words, suffixes, totals in parts:
-                names = words.split(" ")
+                names = unsqueezed(words).decode().split(" ")
                 places = np.append(0, numbered(names, numbers)).astype(np.int32)
                 rows.append(places[unpacked(suffixes).reshape(LONGEST, -1).T])
-                counts.append(unpacked(totals).astype(np.int64))
+                counts.append(unpacked(totals))
             leaves, totals, depths = combined(np.concatenate(rows), np.concatenate(counts))
             names = ["", *numbers]
             for length in range(2, LONGEST + 1):
