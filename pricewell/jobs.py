@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewell.operators import audit, ingest, metrics, quality, reports, runs, staging, tables
+from pricewell.operators import audit, ingest, metrics, quality, reports, runs, splits, staging, tables
 from pricewell.plans import load, replay, warehouse
 from pricewell.session import run_folder
 from pricewell.sources.tables import table_path
@@ -133,6 +133,21 @@ def extreme_moves_detail(spark: SparkSession, root: str, as_of: dt.date, pct: fl
     return metrics.extreme_moves_detail(staged_prices(spark, root, as_of), pct=pct)
 
 
+def split_adjusted_metrics(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    """Stock splits, and all metrics on the closes and volumes adjusted for them."""
+    return splits.split_adjusted_metrics(staged_prices(spark, root, as_of))
+
+
+def crossover_trades(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    """Every trade of the chart's trend signal over all history, with its return."""
+    return splits.crossover_trades(split_adjusted_metrics(spark, root, as_of))
+
+
+def index_beta(spark: SparkSession, root: str, index: str, as_of: dt.date) -> DataFrame:
+    """How strongly each active stock moves with the market index."""
+    return splits.index_beta(split_adjusted_metrics(spark, root, as_of), _wh(spark, root).stocks, index)
+
+
 # ------------------------------------------------------------------ reports
 
 def stock_overview(spark: SparkSession, root: str, as_of: dt.date, sector: str | None = None) -> DataFrame:
@@ -646,6 +661,22 @@ def daily_incremental_load(spark: SparkSession, root: str, now: dt.datetime, sou
     )
 
 
+def gate_per_request(spark: SparkSession, root: str, now: dt.datetime, source: str = SOURCE) -> DataFrame:
+    """The quality gate after each pending request, on the landing state that it leaves."""
+    wh = _wh(spark, root)
+    results = load.gate_per_request(wh.load_requests, wh.bar_downloads, wh.bars_raw, wh.stocks, wh.quality_results,
+                                    run_folder(spark, "gate_per_request"), now, source)
+    return results.select("request_id", "check_name", "batch_id", "check_target", "severity", "failed_records", "passed")
+
+
+def published_metrics_after_load(spark: SparkSession, root: str, now: dt.datetime, source: str = SOURCE) -> DataFrame:
+    """The metrics table that the pending requests leave, days that turned invalid included."""
+    wh = _wh(spark, root)
+    published = load.published_metrics_after_load(wh.load_requests, wh.bar_downloads, wh.bars_raw, wh.stocks,
+                                                  run_folder(spark, "published_metrics"), now, source)
+    return published.select("stock_id", "trade_date", *tables.METRIC_VALUES)
+
+
 def initial_backfill(spark: SparkSession, root: str, now: dt.datetime, source: str = SOURCE) -> DataFrame:
     """First load into an empty landing table; returns the landed bars."""
     wh = _wh(spark, root)

@@ -95,7 +95,7 @@ def no_duplicate_prices(raw: DataFrame) -> DataFrame:
     )
 
 
-def _price_predicates(as_of: dt.date | Column) -> dict[str, Column]:
+def price_predicates(as_of: dt.date | Column) -> dict[str, Column]:
     o, h, l, c = (F.col(x) for x in ("open", "high", "low", "close"))
     return {
         "no_null_close": c.isNull(),
@@ -107,7 +107,7 @@ def _price_predicates(as_of: dt.date | Column) -> dict[str, Column]:
 
 def newest_bar_rules(newest: DataFrame, as_of: dt.date, names: tuple[str, ...] | None = None) -> DataFrame:
     """The row rules over the newest landed bars, fused into one aggregate."""
-    preds = _price_predicates(as_of)
+    preds = price_predicates(as_of)
     names = names or tuple(preds)
     counts = newest.agg(*[count_true(preds[n]).alias(n) for n in names])
     stack = ", ".join(f"'{n}', `{n}`" for n in names)
@@ -152,7 +152,7 @@ def data_freshness(staged: DataFrame, as_of: dt.date, max_days: int = 5) -> Data
 
 def newest_counts(as_of: dt.date | Column) -> list[Column]:
     """Failure counts of the rules on newest bars; ``_known`` is NULL for a symbol that no stock has."""
-    rules = _price_predicates(as_of) | {"orphan_prices": F.col("_known").isNull()}
+    rules = price_predicates(as_of) | {"orphan_prices": F.col("_known").isNull()}
     return [count_true(pred).alias(name) for name, pred in rules.items()]
 
 
@@ -164,27 +164,19 @@ def rule_rows(counts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def evaluate_rules_per_run(runs: DataFrame, newest: DataFrame, returns: DataFrame, stocks: DataFrame,
-                           extreme_pct: float = 40.0, max_days: int = 5) -> DataFrame:
+def rules_per_run(counts: DataFrame) -> DataFrame:
     """The ten gate rules on the state that each of several runs left, ten rows a run.
 
-    ``runs`` has ``request_id``, ``batch_id`` and ``as_of``. ``newest`` has
-    the landing table after each run, one row per bar key, and ``returns``
-    the staged prices of that state with their daily returns; both carry
-    ``request_id`` and ``as_of``. No key occurs twice in such a state.
+    ``counts`` has one row per run with ``request_id``, ``batch_id``, the failures of each
+    row rule and of ``extreme_daily_move``, and how many bars are staged
+    (``staged_rows``) and recent (``fresh_rows``). Such a state has one row per bar.
     """
-    known = stocks.select("symbol").distinct().withColumn("_known", F.lit(True))
-    on_newest = newest.join(known, "symbol", "left").groupBy("request_id").agg(*newest_counts(F.col("as_of")))
-    on_staged = returns.groupBy("request_id").agg(
-        F.max("trade_date").alias("_last"),
-        count_true(F.abs(F.col("daily_return")) > F.lit(extreme_pct).cast("decimal(10,4)")).alias("extreme_daily_move"),
-    )
-    empty = F.when(F.col("_last").isNull(), 1).otherwise(0)
-    counts = runs.join(on_newest, "request_id", "left").join(on_staged, "request_id", "left").fillna(0).withColumns({
+    empty = F.when(F.col("staged_rows") == 0, 1).otherwise(0)
+    found = counts.withColumns({
         "warehouse_not_empty": empty, "metrics_not_empty": empty, "no_duplicate_prices": F.lit(0),
-        "data_freshness": F.when(F.col("_last") < F.date_sub("as_of", max_days), 1).otherwise(0),
+        "data_freshness": F.when((F.col("staged_rows") > 0) & (F.col("fresh_rows") == 0), 1).otherwise(0),
     })
-    return rule_rows(counts, "request_id", "batch_id").withColumn("passed", F.col("failed_records") == 0)
+    return rule_rows(found, "request_id", "batch_id").withColumn("passed", F.col("failed_records") == 0)
 
 
 def evaluate_rules(raw: DataFrame, stocks: DataFrame, staged: DataFrame, metrics: DataFrame,

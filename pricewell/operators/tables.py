@@ -28,7 +28,7 @@ def next_ids(df: DataFrame, existing: DataFrame, id_col: str, group: str, order:
 
     Rows are counted per group, the groups' counts are turned into offsets
     (one row per group, so that step is small), and each row adds its
-    position inside its group. No step ever holds all new rows in one task.
+    position inside its group. A group is numbered by one task.
     """
     base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_base"))
     counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
@@ -148,18 +148,20 @@ RUN_COLUMNS = [
 ]
 
 
-def open_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
-    """Append a RUNNING row with zero counts for each run not logged yet.
+def new_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of ``runs`` whose batch is not logged yet, each with a ``log_id`` of its own.
 
-    ``runs`` needs ``request_id``, ``batch_id`` and ``run_started_at``; a
-    batch already in the log is not opened again.
+    ``runs`` has one row per request, with ``request_id``, ``batch_id`` and
+    ``run_started_at``. Requests that share a batch are runs of their own.
     """
     new = runs.join(log.select("batch_id").distinct(), "batch_id", "left_anti")
-    numbered = next_ids(
-        new.withColumn("_all", F.lit(0)), log, "log_id", "_all", ["run_started_at", "request_id"], "log_id"
-    )
+    return next_ids(new.withColumn("_all", F.lit(0)), log, "log_id", "_all", ["run_started_at", "request_id"], "log_id").drop("_all")
+
+
+def open_runs(log: DataFrame, new: DataFrame) -> DataFrame:
+    """Append a RUNNING row with zero counts for each of the ``new_runs``."""
     zero = F.lit(0).cast("int")
-    opened = numbered.select(
+    opened = new.select(
         "log_id", "batch_id", "run_started_at", F.lit(None).cast("timestamp").alias("run_ended_at"),
         zero.alias("symbols_total"), zero.alias("symbols_ok"), zero.alias("symbols_failed"),
         zero.alias("rows_inserted"), F.lit("RUNNING").alias("status"), F.lit(None).cast("string").alias("message"),
@@ -168,40 +170,26 @@ def open_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def close_runs(log: DataFrame, results: DataFrame, now: dt.datetime) -> DataFrame:
-    """Close RUNNING rows of the given batches with end time, counts, status and message.
+    """Close the RUNNING rows of ``results`` with end time, counts, status and message.
 
-    ``results`` has ``batch_id``, ``symbols_total``, ``symbols_ok``,
+    ``results`` has ``log_id``, ``symbols_total``, ``symbols_ok``,
     ``symbols_failed``, ``rows_inserted``, ``status`` and ``message``. Rows
     of finished runs are never changed. The message keeps its first 2000
     characters.
     """
-    fin = results.select(
-        "batch_id",
-        *[F.col(c).alias(f"_f_{c}") for c in ("symbols_total", "symbols_ok", "symbols_failed", "rows_inserted", "status", "message")],
-    )
-    joined = log.join(fin, "batch_id", "left")
-    closing = (F.col("status") == "RUNNING") & F.col("_f_status").isNotNull()
-
-    def pick(c: str, new: Column) -> Column:
-        return F.when(closing, new).otherwise(F.col(c)).alias(c)
-
-    return joined.select(
-        "log_id", "batch_id", "run_started_at",
-        pick("run_ended_at", ts_lit(now)),
-        pick("symbols_total", F.col("_f_symbols_total").cast("int")),
-        pick("symbols_ok", F.col("_f_symbols_ok").cast("int")),
-        pick("symbols_failed", F.col("_f_symbols_failed").cast("int")),
-        pick("rows_inserted", F.col("_f_rows_inserted").cast("int")),
-        pick("status", F.col("_f_status")),
-        pick("message", F.substring(F.col("_f_message"), 1, MESSAGE_LIMIT)),
-    )
+    counts = ("symbols_total", "symbols_ok", "symbols_failed", "rows_inserted")
+    finished = results.select("log_id", F.struct(
+        ts_lit(now).alias("run_ended_at"), *[F.col(c).cast("int").alias(c) for c in counts], "status",
+        F.substring("message", 1, MESSAGE_LIMIT).alias("message")).alias("_end"))
+    closing = (F.col("status") == "RUNNING") & F.col("_end").isNotNull()
+    return log.join(finished, "log_id", "left").select("log_id", "batch_id", "run_started_at", *[
+        F.when(closing, F.col(f"_end.{c}")).otherwise(F.col(c)).alias(c) for c in RUN_COLUMNS[3:]])
 
 
 def log_ingestion_runs(log: DataFrame, graded: DataFrame, now: dt.datetime) -> DataFrame:
     """Open then close one run-log row per graded request whose batch is not logged yet."""
-    new = graded.join(log.select("batch_id").distinct(), "batch_id", "left_anti")
-    opened = open_runs(log, new.select("request_id", "batch_id", "run_started_at"))
-    return close_runs(opened, new.withColumnRenamed("rows", "rows_inserted"), now)
+    new = new_runs(log, graded.withColumnRenamed("rows", "rows_inserted"))
+    return close_runs(open_runs(log, new), new, now)
 
 
 # ------------------------------------------------------------ quality log

@@ -9,22 +9,23 @@ all requests at once instead of one Spark job per request:
 * The landing table after all requests keeps, per bar key, the row of the
   latest request that loaded the key (within a request the row fetched last).
 * Publishing and the quality gate look at the landing table as each request
-  leaves it. A landed bar is part of those states from its own request until the
-  next request that loads the same key.
+  leaves it. These states are kept as intervals over the requests (see
+  ``plans.versions``), not as one copy per request.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewell.functions.columns import ts_lit, utc_date
+from pricewell.functions.columns import utc_date
 from pricewell.schemas import BARS_RAW
-from pricewell.operators import ingest, metrics, quality, staging, tables
+from pricewell.operators import ingest, quality, staging, tables
 from pricewell.operators.ingest import grade_ingestion_runs, normalize_bars, plan_windows, plans_with_symbols
+from pricewell.plans import versions
 from pricewell.session import materialize
 from pricewell.sources.tables import write_table
 
@@ -119,34 +120,39 @@ def run_requests(requests: DataFrame, downloads: DataFrame, raw: DataFrame, stoc
     return LoadOutcome(summary=summary, landed=landed, raw=next_raw, newest=newest)
 
 
-def states_after(outcome: LoadOutcome, runs: DataFrame) -> DataFrame:
-    """The landing table as each of ``runs`` leaves it, one row per run and bar key.
-
-    ``runs`` has ``request_id``, ``at`` (its place in the request order) and
-    ``as_of``. The rows grow with the number of pending requests, as they do
-    when requests run one by one; nothing of this size is written.
-    """
-    before = F.struct(ts_lit(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).alias("at"), F.lit("").alias("key"))
-    stored = outcome.newest.select(*staging.BAR_KEY, *tables.OHLCV, before.alias("since"))
-    loaded = tables.latest_per_key(
-        outcome.landed.withColumn("since", request_order()), [*staging.BAR_KEY, "since"],
-        [F.col("fetched_at").desc(), *[F.col(c).desc_nulls_last() for c in tables.OHLCV]],
-    ).select(*stored.columns)
-    until = F.lead("since").over(Window.partitionBy(*staging.BAR_KEY).orderBy("since"))
-    landings = stored.unionByName(loaded).withColumn("until", until)
-    seen = (F.col("since") <= F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until")))
-    return landings.join(runs.select("request_id", "at", "as_of"), seen).drop("since", "until")
+@dataclass
+class LoadedStates:
+    """What each publishing request of a load sees and leaves."""
 
+    runs: DataFrame         # one row per request that did not fail, with its ``run`` and the counts of its state
+    bars: DataFrame         # bar states, see ``versions.bar_versions``
+    metrics: DataFrame      # metric states, see ``versions.metric_versions``
 
-def staged_after(states: DataFrame, stocks: DataFrame) -> DataFrame:
-    """The staged prices of each run's state."""
-    staged = staging.valid_bars(staging.resolve_stock_ids(states, stocks), F.col("as_of"))
-    return staged.withColumn("volume", F.coalesce(F.col("volume"), F.lit(0).cast("bigint")))
 
+def states_after_requests(outcome: LoadOutcome, summary: DataFrame, requests: DataFrame, stocks: DataFrame,
+                          extreme_pct: float = 40.0) -> LoadedStates:
+    """The landing table and metrics after each request whose status is not FAILED.
 
-def last_published(rows: DataFrame) -> DataFrame:
-    """Per stock and day what the last run that staged it published; publishing never deletes."""
-    return tables.latest_per_key(rows, ["stock_id", "trade_date"], [F.col("at").desc()])
+    A request that failed keeps what it landed, so the next request sees it.
+    """
+    graded = requests.join(summary.select("request_id", F.col("batch_id").alias("_batch"), (F.col("status") != "FAILED").alias("publishes")), "request_id")
+    numbered = materialize(versions.numbered_runs(graded, request_order()).select(
+        "request_id", F.col("_batch").alias("batch_id"), utc_date("requested_at").alias("as_of"), "publishes", "run"))
+    runs = numbered.where("publishes").drop("publishes")
+    landed = outcome.landed.withColumn("at", request_order()).join(numbered.select("request_id", "run"), "request_id")
+    bars = materialize(versions.bar_versions(outcome.newest, landed, runs, stocks))
+    states = materialize(versions.metric_versions(bars))
+    extreme = states.where(F.abs("daily_return") > F.lit(extreme_pct).cast("decimal(10,4)")).select(
+        F.lit("extreme_daily_move").alias("name"), F.col("since").alias("start"), F.col("until").alias("end"))
+    counts = versions.running_counts(versions.state_counts(runs, bars), extreme, ("extreme_daily_move",))
+    return LoadedStates(materialize(counts), bars, states)
+
+
+def publishing_runs(runs: DataFrame, refused: DataFrame) -> DataFrame:
+    """Per run the newest run up to it whose publish was not refused."""
+    upto = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    allowed = runs.join(refused.select("request_id", F.lit(True).alias("_refused")), "request_id", "left")
+    return allowed.select("run", F.max(F.when(F.col("_refused").isNull(), F.col("run"))).over(upto).alias("last"))
 
 
 def run_log_rows(summary: DataFrame, requests: DataFrame) -> DataFrame:
@@ -161,7 +167,7 @@ def run_log_rows(summary: DataFrame, requests: DataFrame) -> DataFrame:
 
 def log_runs(run_log: DataFrame, summary: DataFrame, requests: DataFrame, out: str, now: dt.datetime) -> DataFrame:
     """Open one RUNNING row per request, write it, then close the rows and write again."""
-    rows = run_log_rows(summary, requests)
+    rows = materialize(tables.new_runs(run_log, run_log_rows(summary, requests)))
     opened = write_table(tables.open_runs(run_log, rows), f"{out}/ingestion_runs_open")
     return write_table(tables.close_runs(opened, rows, now), f"{out}/ingestion_runs")
 
@@ -185,30 +191,53 @@ def daily_incremental_load(requests: DataFrame, downloads: DataFrame, raw: DataF
     write_table(outcome.raw, f"{out}/bars_raw")
     log_runs(run_log, summary, requests, out, now)
 
-    runs = materialize(summary.where(F.col("status") != "FAILED").select("request_id", "batch_id").join(
-        requests.select("request_id", request_order().alias("at"), utc_date("requested_at").alias("as_of")), "request_id"
-    ))
-    states = states_after(outcome, runs)
-    staged = staged_after(states, stocks)
-    negative = staged.where(F.col("volume") < 0).groupBy("request_id").agg(F.count(F.lit(1)).alias("staged_rows"))
+    states = states_after_requests(outcome, summary, requests, stocks)
+    write_table(tables.log_quality_runs(quality_log, quality.rules_per_run(states.runs), now), f"{out}/quality_results")
     refused = write_table(
-        runs.join(negative, "request_id").select("request_id", "batch_id", F.lit("volume_nonnegative").alias("reason"), "staged_rows"),
+        states.runs.where("negative_volumes > 0").select(
+            "request_id", "batch_id", F.lit("volume_nonnegative").alias("reason"), F.col("negative_volumes").alias("staged_rows")),
         f"{out}/refused_publishes",
     )
-    returns = metrics.with_returns(staged, ["request_id", "stock_id"])
-    results = quality.evaluate_rules_per_run(runs, states, returns, stocks)
-    write_table(tables.log_quality_runs(quality_log, results, now), f"{out}/quality_results")
-
-    publishing = runs.join(refused, "request_id", "left_anti")
-    if publishing.isEmpty():
+    publishing = materialize(publishing_runs(states.runs, refused))
+    if publishing.where("last is not null").isEmpty():
         return summary
-    staged = staged_after(states_after(outcome, publishing), stocks)
-    write_table(tables.published_prices(last_published(staged), now), f"{out}/daily_prices")
-    measured = metrics.with_metrics(staged, ["request_id", "stock_id"])
-    write_table(tables.published_metrics(last_published(measured), now), f"{out}/stock_metrics")
+    prices = versions.last_published(
+        states.bars.where("staged_from is not null").withColumn("volume", F.coalesce("volume", F.lit(0).cast("bigint"))), "staged_from", publishing)
+    write_table(tables.published_prices(prices, now), f"{out}/daily_prices")
+    write_table(tables.published_metrics(versions.last_published(states.metrics, "since", publishing), now), f"{out}/stock_metrics")
     return summary
 
 
+def gate_per_request(requests: DataFrame, downloads: DataFrame, raw: DataFrame, stocks: DataFrame,
+                     quality_log: DataFrame, out: str, now: dt.datetime, source: str = "feed_a") -> DataFrame:
+    """The ten gate rules on the state that each request of the daily load leaves.
+
+    A fault is charged to every batch that leaves it in place, never to an earlier one. The
+    results are appended to the quality log under each request's batch, below ``out``.
+    """
+    outcome = run_requests(requests, downloads, raw, stocks, EMPTY_TABLE, source)
+    states = states_after_requests(outcome, materialize(outcome.summary), requests, stocks)
+    results = write_table(quality.rules_per_run(states.runs), f"{out}/gate_results")
+    write_table(tables.log_quality_runs(quality_log, results, now), f"{out}/quality_results")
+    return results
+
+
+def published_metrics_after_load(requests: DataFrame, downloads: DataFrame, raw: DataFrame, stocks: DataFrame,
+                                 out: str, now: dt.datetime, source: str = "feed_a") -> DataFrame:
+    """The metrics table after every request of the daily load has published its state.
+
+    Negative volumes count as missing, so no publish is refused. A day whose
+    newest bar turned invalid keeps the metrics it was last published with. The
+    table is written below ``out``.
+    """
+    outcome = run_requests(requests, downloads, raw, stocks, EMPTY_TABLE, source)
+    volume = F.when(F.col("volume") >= 0, F.col("volume"))
+    outcome = replace(outcome, landed=outcome.landed.withColumn("volume", volume), newest=outcome.newest.withColumn("volume", volume))
+    states = states_after_requests(outcome, materialize(outcome.summary), requests, stocks)
+    published = versions.last_published(states.metrics, "since", states.runs.select("run", F.col("run").alias("last")))
+    return write_table(tables.published_metrics(published, now), f"{out}/stock_metrics")
+
+
 def initial_backfill(requests: DataFrame, downloads: DataFrame, stocks: DataFrame, run_log: DataFrame,
                      out: str, now: dt.datetime, source: str = "feed_a") -> DataFrame:
     """First load into an empty landing table, then every later request in order.
