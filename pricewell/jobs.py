@@ -11,11 +11,12 @@ written. Parameters can be overridden by keyword.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewell.operators import audit, ingest, metrics, quality, reports, runs, splits, staging, tables
+from pricewell.operators import audit, ingest, metrics, quality, repair, reports, runs, splits, staging, tables
 from pricewell.plans import load, replay, warehouse
 from pricewell.session import run_folder
 from pricewell.sources.tables import table_path
@@ -271,6 +272,12 @@ def symbol_variants(spark: SparkSession, root: str) -> DataFrame:
     return reports.symbol_variants(wh.bars_raw, wh.stocks)
 
 
+def plan_repair_loads(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    """The date ranges to load again to fill the holes of every active stock's history."""
+    wh = _wh(spark, root)
+    return repair.plan_repair_loads(wh.bars_raw, wh.stocks, as_of)
+
+
 def warehouse_counts(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Row counts of the stock, landing, price and metric tables, and the price date range."""
     wh = _wh(spark, root)
@@ -637,6 +644,22 @@ def quality_gate_run(spark: SparkSession, root: str, as_of: dt.date, now: dt.dat
     )
 
 
+def manual_quality_gate(spark: SparkSession, root: str, as_of: dt.date, now: dt.datetime) -> DataFrame:
+    """Run the gate by hand for the latest run's batch; returns all results now logged for that batch.
+
+    Failed ERROR rules are reported as a warning once the results are logged.
+    """
+    raw, stocks, staged, mets = _gate_inputs(spark, root, as_of)
+    wh = _wh(spark, root)
+    batch_id = runs.latest_batch_id(wh.ingestion_runs).first()["batch_id"]
+    out = run_folder(spark, "manual_gate")
+    results = warehouse.run_quality_gate(raw, stocks, staged, mets, wh.quality_results, as_of, batch_id, now, out, EXTREME_MOVE_PCT, fail_on_error=False)
+    failed = quality.failed_error_rules(results)
+    if failed:
+        logging.getLogger(__name__).warning("quality gate of batch %s failed: %s", batch_id, ", ".join(failed))
+    return runs.results_of_batch(spark.read.parquet(f"{out}/quality_results"), wh.quality_results, batch_id)
+
+
 def log_quality_results(spark: SparkSession, root: str, as_of: dt.date, now: dt.datetime) -> DataFrame:
     """The quality log after one gate run with no batch is appended."""
     raw, stocks, staged, mets = _gate_inputs(spark, root, as_of)
@@ -686,6 +709,16 @@ def initial_backfill(spark: SparkSession, root: str, now: dt.datetime, source: s
     return landed.select("symbol", "trade_date", *tables.OHLCV, "batch_id")
 
 
+def load_impact_report(spark: SparkSession, root: str, as_of: dt.date, source: str = SOURCE) -> DataFrame:
+    """What the pending downloads change in the stock metrics; only stocks they touch are computed."""
+    wh = _wh(spark, root)
+    normalized = ingest.normalize_bars(wh.bar_downloads, source)
+    touched = wh.bars_raw.join(normalized.select("symbol").distinct(), "symbol", "left_semi")
+    before = metrics.stock_metrics(staging.stage_daily_prices(touched, wh.stocks, as_of))
+    state = streams.apply_downloads(touched, wh.bar_downloads, source)
+    return repair.metrics_difference(before, streams.refresh_touched_metrics(state, wh.stocks, normalized, as_of))
+
+
 def incremental_metrics_refresh(spark: SparkSession, root: str, as_of: dt.date, source: str = SOURCE) -> DataFrame:
     """Recompute metrics only for the stocks the pending downloads touch.
 

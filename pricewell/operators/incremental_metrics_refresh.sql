@@ -16,7 +16,7 @@ norm AS (
     CAST(trunc(try_cast(regexp_replace(volume_text, '^\s+|\s+$', '', 'g') AS DECIMAL(38,10))) AS BIGINT) AS volume,
     batch_id, fetched_at
   FROM nd WHERE d IS NOT NULL AND close_text IS NOT NULL AND lower(regexp_replace(close_text, '^\s+|\s+$', '', 'g')) NOT IN ('nan', '+nan', '-nan')),
-firsts AS (SELECT batch_id, min(fetched_at) AS first FROM norm GROUP BY 1),
+firsts AS (SELECT batch_id, min(fetched_at) AS first FROM bar_downloads GROUP BY 1),
 cand AS (
   SELECT symbol, trade_date, open, high, low, close, volume, batch_id, TIMESTAMPTZ '1970-01-01 00:00:00+00' AS b, '' AS bid, TIMESTAMPTZ '1970-01-01 00:00:00+00' AS f FROM newest
   UNION ALL

@@ -201,8 +201,10 @@ def scan_requests(normalized: DataFrame, plans: DataFrame, resolved: DataFrame)
 
     ``normalized`` needs ``batch_id``, ``symbol`` and ``trade_date``; the
     other columns are carried along. Requests with a problem read nothing.
+    The comparison of the window's ends, which always holds, tells Spark that the requests
+    are few, so that it reads only their batches of a table stored by batch.
     """
-    runnable = plans.where(F.col("problem").isNull()).select("request_id", "batch_id", "window_start", "window_end")
+    runnable = plans.where(F.col("problem").isNull() & (F.col("window_start") <= F.col("window_end"))).select("request_id", "batch_id", "window_start", "window_end")
     wanted = resolved.select("request_id", "symbol", "pos").join(runnable, "request_id", "inner")
     rows = normalized.join(wanted, ["batch_id", "symbol"], "inner")
     return rows.where(F.col("trade_date").between(F.col("window_start"), F.col("window_end")))

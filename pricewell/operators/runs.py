@@ -68,6 +68,18 @@ def latest_batch_id(runs: DataFrame) -> DataFrame:
     return runs.agg(F.max_by("batch_id", F.struct("run_started_at", "log_id")).alias("batch_id"))
 
 
+def results_of_batch(log: DataFrame, earlier: DataFrame, batch_id: str | None) -> DataFrame:
+    """The batch's rows of the quality log; ``is_new`` marks those that ``earlier`` lacks.
+
+    Without a batch only the new rows are returned, as others without one belong to other gates.
+    """
+    known = earlier.select("check_id").distinct().withColumn("_known", F.lit(True))
+    rows = log.join(known, "check_id", "left").withColumn("is_new", F.col("_known").isNull())
+    wanted = F.col("is_new") if batch_id is None else F.col("batch_id") == batch_id
+    return rows.where(wanted).select(
+        "batch_id", "check_name", "check_target", "failed_records", "severity", "passed", "checked_at", "is_new")
+
+
 def run_summary(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Each run beside the quality checks logged for its batch."""
     failed = ~F.col("passed")

@@ -70,6 +70,27 @@ def flatten_wide_bars(wide: DataFrame, date_col: str = "Date", keep: tuple[str,
     return rows.where(any_value)
 
 
+def flatten_wide_maps(wide: DataFrame, keys: list[str], values: str = "values") -> DataFrame:
+    """Collapse rows that hold a map from ``Field|TICKER`` to value into one row per ``keys`` and ticker.
+
+    The form for files with very many tickers: the plan is the same however many
+    there are, and a ticker is never known before its rows are read.
+    """
+    cells = wide.select(*keys, F.explode(values).alias("_name", "_value")).where(F.col("_value").isNotNull())
+    part = lambda n: F.trim(F.split_part("_name", F.lit("|"), F.lit(n)))
+    return cells.groupBy(*keys, part(2).alias("ticker")).agg(
+        *[F.max(F.when(F.lower(part(1)) == f, F.col("_value"))).alias(f) for f in OHLCV])
+
+
+def store_by_batch(downloads: DataFrame, path: str) -> DataFrame:
+    """Write vendor rows to a new folder with one partition per batch, and return them read back.
+
+    Joined with planned requests, such a table is read for the requested batches alone.
+    """
+    downloads.write.partitionBy("batch_id").parquet(path)
+    return read_downloads(downloads.sparkSession, path)
+
+
 def standard_name(name: str) -> str:
     """Trim, lower-case and turn spaces into underscores."""
     return re.sub(r"\s+", "_", name.strip().lower())

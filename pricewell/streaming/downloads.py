@@ -55,8 +55,9 @@ def start_state(raw: DataFrame) -> DataFrame:
     )
 
 
-def batch_firsts(normalized: DataFrame) -> DataFrame:
-    return normalized.groupBy("batch_id").agg(F.min("fetched_at").alias("first_fetched"))
+def batch_firsts(downloads: DataFrame) -> DataFrame:
+    """When each batch was first fetched, by all its rows: those that are dropped count too."""
+    return downloads.groupBy("batch_id").agg(F.min("fetched_at").alias("first_fetched"))
 
 
 def merge_downloads(state: DataFrame, normalized: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def merge_downloads(state: DataFrame, normalized: DataFrame, firsts: DataFrame)
 def apply_downloads(raw: DataFrame, downloads: DataFrame, source: str = "feed_a") -> DataFrame:
     """The landing state after applying every download batch in order (batch form)."""
     normalized = ingest.normalize_bars(downloads, source)
-    return merge_downloads(start_state(raw), normalized, batch_firsts(normalized)).select(*STATE_COLUMNS)
+    return merge_downloads(start_state(raw), normalized, batch_firsts(downloads)).select(*STATE_COLUMNS)
 
 
 def touched_stocks(stocks: DataFrame, normalized: DataFrame) -> DataFrame:
@@ -160,8 +161,8 @@ def run_log(spark: SparkSession, work: str) -> DataFrame:
                                          "symbols bigint, rows_applied bigint, status string")
     return counts.groupBy("batch_id").agg(
         F.min("first_fetched").alias("run_started_at"), F.max("applied_at").alias("run_ended_at"),
-        F.count(F.lit(1)).alias("symbols"), F.sum("rows_applied").alias("rows_applied"),
-    ).withColumn("status", F.lit("SUCCESS"))
+        F.count_if(F.col("rows_applied") > 0).alias("symbols"), F.sum("rows_applied").alias("rows_applied"),
+    ).where("rows_applied > 0").withColumn("status", F.lit("SUCCESS"))
 
 
 def current_state(spark: SparkSession, raw: DataFrame, work: str, symbols: DataFrame | None = None) -> DataFrame:
@@ -197,8 +198,9 @@ def stream_ingest_downloads(spark: SparkSession, source_path: str, raw: DataFram
     def apply(batch: DataFrame, epoch: int) -> None:
         normalized = ingest.normalize_bars(batch, source).select(*STATE_COLUMNS, "fetched_at")
         rows = written.append(normalized, epoch)
-        counts.append(rows.groupBy("batch_id", "symbol").agg(
-            F.min("fetched_at").alias("first_fetched"), F.count(F.lit(1)).alias("rows_applied"), ts_lit(now).alias("applied_at"),
+        counts.append(ingest.tag_downloads(batch).groupBy("batch_id", ingest.vendor_symbol("ticker").alias("symbol")).agg(
+            F.min("fetched_at").alias("first_fetched"), F.count_if(F.col("drop_reason").isNull()).alias("rows_applied"),
+            ts_lit(now).alias("applied_at"),
         ), epoch)
         state = current_state(spark, raw, work, rows.select("symbol").distinct())
         refresh_touched_metrics(state, stocks, rows, as_of).write.parquet(f"{work}/metrics/epoch-{epoch:012d}-{uuid.uuid4().hex}")

@@ -58,3 +58,22 @@ def test_flatten_wide_bars(spark):
     )
     rows = vendor.flatten_wide_bars(wide).collect()
     assert [(r.ticker, r.open, r.close, r.volume) for r in rows] == [("QRX.BO", "1", "1.5", "10")]
+
+
+def test_flatten_wide_maps_needs_no_list_of_tickers(spark):
+    wide = spark.createDataFrame(
+        [("2025-01-02", {"Open|QRX.BO": "1", "Close|QRX.BO": "1.5", "Volume|ARUM.BO": "7", "Low|NONE": None})], "day string, values map<string,string>")
+    rows = vendor.flatten_wide_maps(wide, ["day"]).orderBy("ticker").collect()
+    assert [tuple(r) for r in rows] == [("2025-01-02", "ARUM.BO", None, None, None, None, "7"), ("2025-01-02", "QRX.BO", "1", None, None, "1.5", None)]
+
+
+def test_only_requested_batches_are_read(spark, scratch):
+    rows = [(f"run{i}", *ROWS[1][1:]) for i in range(5)]
+    stored = vendor.store_by_batch(spark.createDataFrame(rows, BAR_DOWNLOADS), f"{scratch}/by_batch")
+    day = dt.date(2024, 2, 29)
+    plans, resolved = f"{scratch}/plans", f"{scratch}/resolved"
+    spark.createDataFrame([("r", "run3", day, day, None)], "request_id string, batch_id string, window_start date, window_end date, problem string").write.parquet(plans)
+    spark.createDataFrame([("r", "QRX.BO", 1)], "request_id string, symbol string, pos int").write.parquet(resolved)
+    read = ingest.scan_vendor_bars(stored, spark.read.parquet(plans), spark.read.parquet(resolved))
+    assert "dynamicpruning" in read._jdf.queryExecution().executedPlan().toString()
+    assert [r.batch_id for r in read.collect()] == ["run3"]
