@@ -12,6 +12,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, usable: Colum
     ``usable`` filters ``labels`` first. Ids that are labelled both ways are
     left out, as are null labels. The chosen ids are at most ``rows``
     pairs of numbers, so they are sent to every task and the texts are not shuffled.
+    A column ``quality`` of ``docs`` is replaced.
     """
     chosen = (
         labels.where(F.col("quality").isin(0, 1) & (F.lit(True) if usable is None else usable))
@@ -20,7 +21,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, usable: Colum
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
         .select("doc_id", "quality")
     )
-    return docs.join(F.broadcast(chosen), "doc_id")
+    return docs.drop("quality").join(F.broadcast(chosen), "doc_id")
 
 
 def in_fold(doc_id: str, folds: int, fold: int) -> Column:

@@ -4,7 +4,7 @@ Each source should supply a target share of the text. The ratio of that share
 to what the source has is the mean number of times its documents should
 appear. Every document draws its own number of copies from a Poisson
 distribution with that mean, by inverting the distribution at a hash of its
-id: no coordination, the same draw in every run, and the right total
+id and text: no coordination, the same draw in every run, and the right total
 for each source.
 """
 
@@ -77,7 +77,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, evenness: flo
 
     The columns are those of ``docs``, which needs ``doc_id``, ``source`` and
     ``text``. A document occurs as often as it drew, possibly never; rows that
-    share an id and a source draw alike. An empty table gives no rows.
+    share id, source and text draw alike, and rows without an id draw by their text.
+    An empty table gives no rows.
 
     The rates are one row per source. They are written to the shared folder,
     so Spark knows their size: it sends them to every task while they
@@ -90,12 +91,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, evenness: flo
 
     rows = docs.select(F.struct("*").alias("doc"))
     drawn = rows.join(rates, F.col("doc.source").eqNullSafe(rates["source"]))
-    draw = lambda k: F.size(F.filter("cumulative", lambda p: p <= uniform(F.lit(seed), F.col("doc.doc_id"), F.col("doc.source"), k)))
+    drawn = drawn.withColumn("key", F.xxhash64(F.lit(seed), "doc.doc_id", "doc.source", "doc.text"))
+    draw = lambda k: F.size(F.filter("cumulative", lambda p: p <= uniform(F.col("key"), k)))
     copies = F.aggregate(F.sequence(F.lit(1), "draws"), F.lit(0), lambda total, k: total + draw(k))
     return (
-        drawn.select("doc", copies.alias("copies")).where("copies > 0")
-        .select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-        .withColumn("place", F.xxhash64(F.lit(seed), "doc.doc_id", "copy", "doc.source"))
+        drawn.select("doc", "key", copies.alias("copies")).where("copies > 0")
+        .select("doc", "key", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+        .withColumn("place", F.xxhash64("key", "copy"))
         .repartition("place").sortWithinPartitions("place")
         .select("doc.*")
     )
