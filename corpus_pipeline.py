@@ -6,7 +6,10 @@ before the next one starts, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewell.llm.mixing import mix_sources
 from pricewell.llm.near_duplicates import without_duplicates
@@ -16,16 +19,29 @@ from pricewell.llm.text_rules import fit_text_rules, judge_texts
 from pricewell.session import run_folder
 
 
+READ = ("doc_id", "text", "n_chars")
+
+
+def accepted(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: str) -> DataFrame:
+    """The rows of ``docs`` for which ``verdict`` holds after ``judge``, with all their own values.
+
+    Columns that no stage reads have other names meanwhile, as results may be called like them.
+    """
+    names = {c: c if c in READ else f"_own_{i}" for i, c in enumerate(docs.columns)}
+    judged = judge(docs.withColumnsRenamed(names)).where(verdict)
+    return judged.select(*[F.col(name).alias(c) for c, name in names.items()])
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
     model = fit_quality_model(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_documents(docs, model).where("predicted = 1").select(*docs.columns)
+    return accepted(docs, lambda rows: score_documents(rows, model), "predicted = 1")
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that no quality rule rejects; the rules are calibrated on all labelled documents."""
     rules = fit_text_rules(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return judge_texts(docs, rules).where("kept").select(*docs.columns)
+    return accepted(docs, lambda rows: judge_texts(rows, rules), "kept")
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +55,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in its training sequence."""
-    return pack_documents(docs, with_ids=False)
+    """The token ids of every piece of every document, and its place in its training sequence."""
+    return pack_documents(docs)
 
 
 STAGES = [
