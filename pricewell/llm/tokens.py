@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 CACHE_BYTES = 220_000_000
@@ -38,7 +38,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
         self.keep_spaces = keep_spaces
-        self.code = {"<u2": "H", "<u4": "I"}[dtype]
+        self.dtype = dtype
         # A text as it is has a string as key; a word between white space has its bytes.
         self.ids: dict[str | bytes, bytes] = {}
         self.used = 0
@@ -74,26 +74,33 @@ class WordEncoder:
     def _learn(self, words: list[str | bytes]) -> None:
         """Encode each new word, its letters and its punctuation apart where both are plain."""
         before = " " if self.keep_spaces else ""
-        whole: list[tuple[str | bytes, str]] = []
-        joined: list[tuple[str | bytes, str, str]] = []
-        for word in words:
-            text = word if isinstance(word, str) else before + word.decode()
+        texts = [w if isinstance(w, str) else before + w.decode() for w in words]
+        parts: dict[str, bytes] = {}
+        split: list[tuple[str, ...]] = []
+        for text in texts:
             match = _WORD.fullmatch(text)
-            if match and match[2]:
-                # Vocabularies that drop white space know lower case only.
-                joined.append((word, match[1] if self.keep_spaces else match[1].lower(), match[2]))
+            pieces = tuple(filter(None, match.groups())) if match else (text,)
+            if not self.keep_spaces and match:  # these vocabularies know lower case only
+                pieces = (pieces[0].lower(), *pieces[1:])
+            split.append(pieces)
+            parts.update(dict.fromkeys(pieces, b""))
+        todo = []
+        for part in parts:
+            known = self.ids.get(self._key(part))
+            if known is None:
+                todo.append(part)
             else:
-                whole.append((word, text))
-        parts = {part for _, *pair in joined for part in pair}.difference(text for _, text in whole)
-        known = {part: ids for part in parts if (ids := self.ids.get(self._key(part))) is not None}
-        todo = [text for _, text in whole] + [part for part in parts if part not in known]
-        for text, encoded in zip(todo, self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)):
-            known[text] = array(self.code, encoded.ids).tobytes()
-        learned = {self._key(part): known[part] for part in parts}
-        learned.update((word, known[text]) for word, text in whole)
-        learned.update((word, known[letters] + known[rest]) for word, letters, rest in joined)
-        self.ids.update(learned)
-        self.used += sum(map(len, learned)) + sum(map(len, learned.values())) + ENTRY_BYTES * len(learned)
+                parts[part] = known
+        for part, encoded in zip(todo, self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)):
+            parts[part] = np.array(encoded.ids, self.dtype).tobytes()
+        for word, pieces in zip(words, split):
+            self.ids[word] = b"".join([parts[p] for p in pieces])
+            self.used += len(word) + len(self.ids[word]) + ENTRY_BYTES
+        for part in todo:
+            key = self._key(part)
+            if key not in self.ids:
+                self.ids[key] = parts[part]
+                self.used += len(key) + len(parts[part]) + ENTRY_BYTES
 
 
 @lru_cache(maxsize=2)
