@@ -19,6 +19,7 @@ from pricewell.llm.text_rules import fit_text_rules, judge_texts
 from pricewell.session import run_folder
 
 
+PIECES_PER_GROUP = 5_000  # packed by one task, which holds their token ids
 READ = ("doc_id", "text", "n_chars")
 
 
@@ -56,7 +57,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every document, and its place in its training sequence."""
-    return pack_documents(docs)
+    return pack_documents(docs, pieces_per_group=PIECES_PER_GROUP)
 
 
 STAGES = [
