@@ -21,10 +21,12 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell.llm.bag_minhash import mix
+from pricewell.llm.collocations import packed, unpacked
 from pricewell.llm.labelled import in_fold
 from pricewell.llm.ngram_trie import PROBABILITIES, RisingSequence, quantise, save
 from pricewell.session import materialize, run_folder
@@ -32,6 +34,8 @@ from pricewell.session import materialize, run_folder
 DISCOUNT = 0.75
 SHARD_TOKENS = 3_000_000
 FLUSH_TOKENS = 6_000_000
+SLICE_BYTES = 2_000_000
+HASH_BYTES = 1 << 18
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
@@ -51,20 +55,28 @@ def _weights(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(int(_PRIME), size), _powers(pow(int(_PRIME), -1, 2**64), size)
 
 
-def token_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for every word of every text and for the end after each text, and the tokens per text.
+def _word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each word of ``data``.
 
-    Words are hashed all at once: with weights that are powers of one number,
+    Words are hashed many at once: with weights that are powers of one number,
     a word's hash is a difference of running sums, moved back to the start.
     """
+    up, down = _weights(1 << max(len(data) - 1, HASH_BYTES - 1).bit_length())
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * up[:len(data)], dtype=np.uint64)])
+    return mix((sums[stops] - sums[starts]) * down[starts]) | np.uint64(2)
+
+
+def token_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for every word of every text and for the end after each text, and the tokens per text."""
     raw = [text.encode("utf-8", "replace") + b"\n" for text in texts]
     data = np.frombuffer(b"".join(raw), np.uint8)
-    up, down = _weights(1 << max(len(data) - 1, 1).bit_length())
-    space = _SPACE[data]
-    edges = np.flatnonzero(np.diff(space, prepend=True))
+    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True))
     starts, stops = edges[0::2], edges[1::2]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * up[:len(data)], dtype=np.uint64)])
-    words = mix((sums[stops] - sums[starts]) * down[starts]) | np.uint64(2)
+    words, a = np.empty(len(starts), np.uint64), 0
+    while a < len(starts):
+        b = max(a + 1, int(np.searchsorted(stops, starts[a] + HASH_BYTES, side="right")))
+        words[a:b] = _word_hashes(data[starts[a]:stops[b - 1]], starts[a:b] - starts[a], stops[a:b] - starts[a])
+        a = b
     last = np.cumsum([len(r) for r in raw])
     before = np.searchsorted(starts, last)
     counts = np.diff(before, prepend=0) + 1
@@ -73,6 +85,16 @@ def token_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, counts
 
 
+def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in runs with about ``SLICE_BYTES`` in ``column``; a longer value has a run of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)
+    group = np.cumsum(sizes) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
 def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
@@ -84,22 +106,22 @@ def _partial_counts(keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.nda
     """Count keys within a task and send each shard one sorted list, so repeated keys travel once."""
 
     def flush(shards: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort((keys, shards))
-        shards, keys = shards[order], keys[order]
-        first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (shards[1:] != shards[:-1])))
-        counts = np.diff(np.append(first, len(keys)))
-        shards, keys = shards[first], keys[first]
-        cuts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1]))
-        rows = [(int(shards[a]), np.diff(keys[a:b], prepend=np.uint64(0)).astype("<u8").tobytes(), counts[a:b].astype("<u4").tobytes())
-                for a, b in zip(cuts, [*cuts[1:], len(keys)])]
+        order = np.argsort(shards.astype(np.min_scalar_type(int(shards.max()))), kind="stable")
+        shards, keys, rows = shards[order], keys[order], []
+        cuts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1])).tolist()
+        for a, b in zip(cuts, [*cuts[1:], len(keys)]):
+            own = np.sort(keys[a:b])
+            first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+            steps = np.diff(own[first], prepend=np.uint64(0))
+            rows.append((int(shards[a]), packed(steps), packed(np.diff(np.append(first, b - a)))))
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["shard", "steps", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                held.append(keys_of(batch.slice(at, 1000)))
+            for part in _slices(batch, batch.schema.names[0]):
+                held.append(keys_of(part))
                 size += len(held[-1][0])
                 if size >= FLUSH_TOKENS:
                     yield flush(*map(np.concatenate, zip(*held)))
@@ -125,7 +147,7 @@ def _count(table: DataFrame, shards: int, keys_of, write: Callable[[int, np.ndar
                     yield finish(current, parts)
                     parts = []
                 current = shard
-                parts.append((np.cumsum(np.frombuffer(steps, "<u8"), dtype=np.uint64), np.frombuffer(counts, "<u4").astype(np.int64)))
+                parts.append((np.cumsum(unpacked(steps).view(np.uint64), dtype=np.uint64), unpacked(counts)))
         if parts:
             yield finish(current, parts)
 
@@ -143,6 +165,7 @@ class Trie:
         self.folder, self.word_starts, self.tokens, self.shards = folder, word_starts, tokens, contexts
         self.words = word_starts[-1]
         self.width = -(-(self.words + 1) // contexts)
+        self.id_bytes = -(-(self.words + 1).bit_length() // 8)
         self.open: dict[str, object] = {}
 
     def __reduce__(self):
@@ -157,9 +180,17 @@ class Trie:
     def level(self, name: str) -> RisingSequence | None:
         if name not in self.open:
             path = f"{self.folder}/{name}"
-            self.open[name] = RisingSequence(path) if os.path.exists(f"{path}.low.npy") else None
+            self.open[name] = RisingSequence(path) if os.path.exists(f"{path}.size.npy") else None
         return self.open[name]
 
+    def ids(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The word ids of all texts, stored in ``id_bytes`` each, and the tokens per text."""
+        parts = column.to_pylist()
+        raw = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, self.id_bytes)
+        ids = np.zeros((len(raw), 8), np.uint8)
+        ids[:, :self.id_bytes] = raw
+        return ids.view("<i8").ravel(), np.array([len(p) // self.id_bytes for p in parts], np.int64)
+
     def word_ids(self, hashes: np.ndarray) -> np.ndarray:
         """The id of each word, or ``words + 1`` if training never saw it."""
         distinct, place = np.unique(hashes, return_inverse=True)
@@ -250,7 +281,8 @@ def _shares(folder: str, level: int, shard: int, context: np.ndarray, counts: np
 def train(docs: DataFrame, learn: Column, shard_tokens: int = SHARD_TOKENS) -> tuple[Trie, DataFrame]:
     """The trie of the documents where ``learn`` holds, and all documents as word ids.
 
-    The second result has the columns of ``docs`` without ``text``, and ``ids``.
+    The second result has the columns of ``docs`` without ``text``, and ``ids``,
+    which replaces a column of that name.
     """
     spark = docs.sparkSession
     folder = urlparse(run_folder(spark, "language_model"))
@@ -275,16 +307,15 @@ def train(docs: DataFrame, learn: Column, shard_tokens: int = SHARD_TOKENS) -> t
     trie = _trie(folder, tuple(starts.tolist()), sum(total for _, total in sizes.values()), shards)
     words = trie.words
 
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c.lower() not in ("text", "ids")]
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others)
 
     def as_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for part in _slices(batch, "text"):
                 hashes, counts = token_hashes([t or "" for t in part.column("text").to_pylist()])
-                ids = trie.word_ids(hashes).astype("<u4").tobytes()
-                ends = 4 * np.cumsum(counts)
+                ids = trie.word_ids(hashes).astype("<i8")[:, None].view(np.uint8)[:, :trie.id_bytes].tobytes()
+                ends = trie.id_bytes * np.cumsum(counts)
                 cut = [ids[a:b] for a, b in zip([0, *ends[:-1]], ends)]
                 yield pa.RecordBatch.from_arrays([*map(part.column, others), pa.array(cut, pa.binary())], [*others, "ids"])
 
@@ -292,7 +323,7 @@ def train(docs: DataFrame, learn: Column, shard_tokens: int = SHARD_TOKENS) -> t
     lessons = encoded.where(learn).select("ids")
 
     def pair_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = _ids(batch.column(0))
+        ids, counts = trie.ids(batch.column(0))
         return trie.context_keys(_contexts(ids, counts, words)[0], ids)
 
     def write_pairs(shard: int, keys: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
@@ -305,7 +336,7 @@ def train(docs: DataFrame, learn: Column, shard_tokens: int = SHARD_TOKENS) -> t
     _count(lessons, shards, pair_keys, write_pairs)
 
     def triple_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = _ids(batch.column(0))
+        ids, counts = trie.ids(batch.column(0))
         one, two = _contexts(ids, counts, words)
         shard, key = trie.context_keys(two, one)
         context = np.full(len(ids), -1, np.int64)
@@ -327,25 +358,20 @@ def train(docs: DataFrame, learn: Column, shard_tokens: int = SHARD_TOKENS) -> t
     return trie, encoded
 
 
-def _ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    parts = column.to_pylist()
-    return np.frombuffer(b"".join(parts), "<u4").astype(np.int64), np.array([len(p) // 4 for p in parts], np.int64)
-
-
 def score_texts(encoded: DataFrame, trie: Trie) -> DataFrame:
     """The scores of documents given as word ids: each gets the log10 probability of its words and its end.
 
     ``base_score`` is the score by plain word frequencies and ``n_known``
     counts the tokens that training saw. An empty text is its end alone.
+    Results replace columns of the same name.
     """
-    others = [c for c in encoded.columns if c != "ids"]
     results = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    others = [c for c in encoded.columns if c.lower() not in ("ids", *results)]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                ids, counts = _ids(part.column("ids"))
+            for part in _slices(batch, "ids"):
+                ids, counts = trie.ids(part.column("ids"))
                 likely, plain = trie.probabilities(ids, *_contexts(ids, counts, trie.words))
                 first = np.cumsum(counts) - counts
                 sums = [np.add.reduceat(x, first) for x in ((ids < trie.words).astype(np.int64), np.log10(plain), np.log10(likely))]

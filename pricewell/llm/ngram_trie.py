@@ -16,6 +16,8 @@ import numpy as np
 
 CODE_STEP = 4096.0
 NO_MASS = 65535
+PARTS = "low", "high", "zeros", "size"
+LOW_BITS = 57  # the most that eight bytes hold from any bit of the first one on
 
 _ZEROS = np.array([8 - bin(b).count("1") for b in range(256)], np.uint8)
 _SELECT = np.array([[([i for i in range(8) if not b >> i & 1] + [0] * 8)[k] for k in range(8)] for b in range(256)], np.uint8)
@@ -39,32 +41,50 @@ def save(path: str, values: np.ndarray) -> None:
     os.replace(own, path)
 
 
+def _low_bits(values: np.ndarray, bits: int) -> np.ndarray:
+    """The lowest ``bits`` of each value, one after another, and eight bytes to read beyond the end."""
+    blocks = [
+        np.packbits(np.unpackbits(block.astype("<u8")[:, None].view(np.uint8), axis=1, count=bits, bitorder="little"), bitorder="little")
+        for block in np.split(values, range(65536, len(values), 65536))
+    ]
+    return np.concatenate([*blocks, np.zeros(8, np.uint8)])
+
+
 class RisingSequence:
-    """A strictly rising sequence of whole numbers in Elias-Fano form."""
+    """A strictly rising sequence of whole numbers in Elias-Fano form.
+
+    The low parts lie bit by bit, without gaps; ``zeros`` counts the zeros of
+    the high bits before each group of 64.
+    """
 
     def __init__(self, path: str):
-        self.low, self.high, self.ones = (np.load(f"{path}.{part}.npy", mmap_mode="r") for part in ("low", "high", "ones"))
-        self.bits = np.uint64(8 * self.low.dtype.itemsize)
+        low, self.high, self.zeros, (self.size, bits) = (np.load(f"{path}.{part}.npy", mmap_mode="r") for part in PARTS)
+        self.bits = np.uint64(bits)
+        self.mask = (np.uint64(1) << self.bits) - np.uint64(1)
+        # The eight bytes from any place on, as one number.
+        self.windows = np.ndarray(len(low) - 7, "<u8", low, strides=(1,))
 
     @staticmethod
     def write(path: str, values: np.ndarray) -> None:
-        """Write ``values`` (rising, unsigned 64-bit) in the narrowest low parts that leave few high bits."""
-        n, top = max(len(values), 1), int(values[-1]) if len(values) else 0
-        kind = next(k for k in ("<u1", "<u2", "<u4", "<u8") if k == "<u8" or top >> 8 * int(k[2]) <= 2 * n)
-        bits = np.uint64(8 * int(kind[2]))
-        high = np.zeros(len(values), np.int64) if kind == "<u8" else (values >> bits).astype(np.int64)
-        length = len(values) + (int(high[-1]) if len(values) else 0) + 2
-        marks = np.zeros(-(-length // 64) * 64, np.uint8)
+        """Write ``values`` (rising, unsigned 64-bit) with as many low bits as leave about one high bit an entry."""
+        top = int(values[-1]) if len(values) else 0
+        bits = min((top // max(len(values), 1)).bit_length(), LOW_BITS)
+        high = (values >> np.uint64(bits)).astype(np.int64)
+        marks = np.zeros(-(-(len(values) + (top >> bits) + 2) // 64) * 64, np.uint8)
         marks[high + np.arange(len(values))] = 1
-        save(f"{path}.low.npy", values.astype(kind))
-        save(f"{path}.high.npy", np.packbits(marks, bitorder="little"))
-        save(f"{path}.ones.npy", np.concatenate([[0], np.cumsum(marks.reshape(-1, 64).sum(axis=1))])[:-1].astype("<i8"))
+        zeros = np.cumsum(64 - marks.reshape(-1, 64).sum(axis=1, dtype=np.int64))
+        parts = _low_bits(values, bits), np.packbits(marks, bitorder="little"), np.append(0, zeros[:-1]), np.array([len(values), bits])
+        for part, content in zip(PARTS, parts):
+            save(f"{path}.{part}.npy", content)
+
+    def _low(self, at: np.ndarray) -> np.ndarray:
+        bit = at * int(self.bits)
+        return self.windows[bit >> 3] >> (bit & 7).astype(np.uint64) & self.mask
 
     def _ones_before_zero(self, k: np.ndarray) -> np.ndarray:
         """How many entries come before the ``k``-th zero of the high bits, from 0."""
-        zeros = 64 * np.arange(len(self.ones)) - self.ones
-        word = np.searchsorted(zeros, k, side="right") - 1
-        left, at = k - zeros[word], 8 * word
+        word = np.searchsorted(self.zeros, k, side="right") - 1
+        left, at = k - self.zeros[word], 8 * word
         for _ in range(7):
             inside = _ZEROS[self.high[at]]
             beyond = left >= inside
@@ -75,23 +95,21 @@ class RisingSequence:
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The place of each value, or -1."""
-        if not len(self.low) or not len(values):
+        if not self.size or not len(values):
             return np.full(len(values), -1, np.int64)
-        if self.bits == 64:
-            at = np.minimum(np.searchsorted(self.low, values), len(self.low) - 1)
-            return np.where(self.low[at] == values, at, -1)
-        high, low = (values >> self.bits).astype(np.int64), (values & ((np.uint64(1) << self.bits) - np.uint64(1))).astype(self.low.dtype)
-        known = high <= len(self.high) * 8 - len(self.low) - 2
+        high, low = (values >> self.bits).astype(np.int64), values & self.mask
+        known = high <= len(self.high) * 8 - self.size - 2
         high = np.where(known, high, 0)
         start = np.where(high > 0, self._ones_before_zero(np.maximum(high - 1, 0)), 0)
         end = self._ones_before_zero(high)
         first, stop = start, end.copy()
         while True:
-            open_ = first < stop
-            if not open_.any():
+            open_ = np.flatnonzero(first < stop)
+            if not len(open_):
                 break
-            middle = (first + stop) // 2
-            below = open_ & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
-            first, stop = np.where(below, middle + 1, first), np.where(open_ & ~below, middle, stop)
-        at = np.minimum(first, len(self.low) - 1)
-        return np.where(known & (first < end) & (self.low[at] == low), at, -1)
+            middle = (first[open_] + stop[open_]) // 2
+            below = self._low(middle) < low[open_]
+            first[open_[below]] = middle[below] + 1
+            stop[open_[~below]] = middle[~below]
+        at = np.minimum(first, self.size - 1)
+        return np.where(known & (first < end) & (self._low(at) == low), at, -1)
