@@ -221,33 +221,26 @@ class Trie:
     def probabilities(self, ids: np.ndarray, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's probability after the words ``two`` and ``one`` places before, and its plain one.
 
-        The start of a text has the id ``words``.
+        The tokens are those of whole texts in order; the start of a text has the id ``words``.
         """
         plain = (self.word_counts(ids) + 0.5) / (self.tokens + 0.5 * (self.words + 1))
         result = plain.copy()
-        known = (ids < self.words) & (one <= self.words)
+        pair = np.full(len(ids), -1, np.int64)
         shard, key = self.context_keys(one, ids)
-        for s in np.unique(shard[one <= self.words]):
-            of = np.flatnonzero((shard == s) & (one <= self.words))
+        for s, of in _by_shard(shard, one <= self.words):
             rest = self.array(f"rest2-{s}")
             if rest is not None:
                 result[of] *= PROBABILITIES[rest[one[of] - s * self.width]]
-                of = of[known[of]]
-                at = self.level(f"pairs-{s}").find(key[of])
+                of = of[ids[of] < self.words]
+                pair[of] = at = self.level(f"pairs-{s}").find(key[of])
                 result[of[at >= 0]] += PROBABILITIES[self.array(f"share2-{s}")[at[at >= 0]]]
-        both = (one <= self.words) & (two <= self.words)
-        shard, key = self.context_keys(two, one)
-        for s in np.unique(shard[both]):
-            of = np.flatnonzero((shard == s) & both)
-            rest = self.array(f"rest3-{s}")
-            if rest is not None:
-                context = self.level(f"pairs-{s}").find(key[of])
-                of, context = of[context >= 0], context[context >= 0]
-                result[of] *= PROBABILITIES[rest[context]]
-                seen = known[of]
-                of, context = of[seen], context[seen]
-                at = self.level(f"triples-{s}").find((context * (self.words + 1) + ids[of]).astype(np.uint64))
-                result[of[at >= 0]] += PROBABILITIES[self.array(f"share3-{s}")[at[at >= 0]]]
+        # The two words before a token are the pair that the token before it ended.
+        context = np.where(one == self.words, -1, np.append(-1, pair[:-1]))
+        for s, of in _by_shard(two // self.width, context >= 0):
+            result[of] *= PROBABILITIES[self.array(f"rest3-{s}")[context[of]]]
+            of = of[ids[of] < self.words]
+            at = self.level(f"triples-{s}").find((context[of] * (self.words + 1) + ids[of]).astype(np.uint64))
+            result[of[at >= 0]] += PROBABILITIES[self.array(f"share3-{s}")[at[at >= 0]]]
         return result, plain
 
 
@@ -260,6 +253,18 @@ def _word_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
+def _by_shard(shards: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the places of its ``wanted`` entries."""
+    of = np.flatnonzero(wanted)
+    if len(of):
+        own = shards[of].astype(np.min_scalar_type(int(shards[of].max())))
+        order = np.argsort(own, kind="stable")
+        own, of = own[order], of[order]
+        cuts = np.flatnonzero(np.append(True, own[1:] != own[:-1])).tolist()
+        for a, b in zip(cuts, [*cuts[1:], len(of)]):
+            yield int(own[a]), of[a:b]
+
+
 def _contexts(ids: np.ndarray, counts: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids one and two places before each token of its own text."""
     one, two = np.append(start, ids[:-1]), np.append([start, start], ids[:-2])[:len(ids)]
@@ -340,11 +345,11 @@ def train(docs: DataFrame, learn: Column, shard_tokens: int = SHARD_TOKENS) -> t
         one, two = _contexts(ids, counts, words)
         shard, key = trie.context_keys(two, one)
         context = np.full(len(ids), -1, np.int64)
-        for s in np.unique(shard):
-            of, pairs = np.flatnonzero(shard == s), trie.level(f"pairs-{s}")
+        for s, of in _by_shard(shard, one < words):  # a text's first word has no pair before it
+            pairs = trie.level(f"pairs-{s}")
             if pairs is not None:
                 context[of] = pairs.find(key[of])
-        kept = context >= 0  # a text's first word has no pair before it
+        kept = context >= 0
         return shard[kept], (context[kept] * (words + 1) + ids[kept]).astype(np.uint64)
 
     def write_triples(shard: int, keys: np.ndarray, counts: np.ndarray) -> tuple[int, int]:

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from pricewell.llm.language_model import score_texts, train
+from pricewell.llm.language_model import score_texts, token_hashes, train
 from pricewell.llm.ngram_trie import RisingSequence
 from pricewell.llm.web_archive import derive_records, digest
 
@@ -40,6 +40,23 @@ def test_rising_sequence_finds_exactly_its_values(scratch):
         assert RisingSequence(f"{scratch}/{n}-{top}").find(asked).tolist() == [places.get(int(v), -1) for v in asked]
 
 
+def test_words_of_long_texts_have_the_hashes_of_short_ones():
+    words = [f"w{i % 700}" for i in range(120_000)] + ["x" * 600_000, "w1"]
+    hashes, counts = token_hashes([" ".join(words), "", "\tW1  w2\n"])
+    assert counts.tolist() == [len(words) + 1, 1, 3]
+    one = {w: token_hashes([w])[0][0] for w in set(words)}
+    assert hashes[:len(words)].tolist() == [one[w] for w in words]
+    assert hashes[-3:-1].tolist() == [one["w1"], one["w2"]]
+
+
+def test_results_replace_columns_of_the_same_name(spark):
+    docs = spark.createDataFrame([(0, "p q r", "a", 5), (1, None, "b", 6)], "doc_id long, text string, ids string, Score int")
+    trie, encoded = train(docs, F.col("doc_id") == 0)
+    got = score_texts(encoded, trie)
+    assert got.columns == ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    assert {r.doc_id: r.n_tokens for r in got.collect()} == {0: 4, 1: 1}
+
+
 def test_pairs_and_triples_seen_once_count(spark):
     docs = spark.createDataFrame([(0, "p q r"), (1, "p q r"), (2, "r q p")], "doc_id long, text string")
     trie, encoded = train(docs, F.col("doc_id") == 1)
