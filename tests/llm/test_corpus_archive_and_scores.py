@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import random
 import re
+import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricewell.llm.language_model import score_texts, token_hashes, train
 from pricewell.llm.ngram_trie import RisingSequence
-from pricewell.llm.web_archive import derive_records, digest
+from pricewell.llm.web_archive import derive, derive_records, digest, split_page
 
 
 def test_derived_records_point_to_their_response(spark):
@@ -30,6 +33,30 @@ def test_derived_records_point_to_their_response(spark):
     assert b"WARC-Refers-To-Target-URI: http://a.example/" in fields
 
 
+def test_coded_bodies_are_read():
+    page = b"<p>one</p>" + b"<p>two</p>" * 2000
+    chunked = b"".join(b"%x;a=b\r\n%s\r\n" % (len(part), part) for part in (page[:7], page[7:])) + b"0\r\n\r\n"
+    raw = zlib.compress(page)[2:-4]
+    bodies = [("Content-Encoding: gzip", gzip.compress(page)), ("Content-Encoding: deflate", zlib.compress(page)),
+              ("Content-Encoding: deflate", raw), ("Transfer-Encoding: chunked", chunked),
+              ("Content-Encoding: gzip", page), ("Transfer-Encoding: chunked", page)]  # the last two were stored decoded
+    for header, body in bodies:
+        made = derive("<urn:uuid:1>", {}, f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{header}\r\n\r\n".encode() + body)
+        assert b"\r\n\r\none\ntwo\ntwo\n" in made[1][9], header
+        assert made[1][8] == len("one") + 2000 * len("\ntwo")
+    unknown = derive("<urn:uuid:1>", {}, b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: br\r\n\r\nabc")
+    assert [row[0] for row in unknown] == ["metadata"]
+
+
+def test_long_pages_of_open_tags_take_little_time():
+    # Made-up broken pages of a megabyte each.
+    for part in ("<!-- a ", "<script>x", "<title", "<html ", "<!--<script>"):
+        began = time.process_time()
+        split_page(part * (1_000_000 // len(part)))
+        assert time.process_time() - began < 20
+    assert split_page("<title>A &amp; b</title><!-- c --><p>d</p><!-- open") == ("A & b", "d\n<!-- open")
+
+
 def test_rising_sequence_finds_exactly_its_values(scratch):
     rng = np.random.default_rng(1)
     for n, top in [(0, 9), (1, 1), (900, 2000), (900, 10**6), (5000, 2**45), (300, 2**63)]:
