@@ -25,7 +25,9 @@ LEAF_POINTS = 256
 SHARD_POINTS = 16_384
 BLOCK_QUERIES = 2_048
 
-RANK_BITS = 20
+DIGIT_BITS = 21
+DIGIT_COLUMNS = 1_024
+NO_BOUND = -2**63
 FOUND = "query_row long, query_id long, row long, vec_id long, score long"
 
 
@@ -34,7 +36,7 @@ def leaves(points: np.ndarray, leaf_points: int = LEAF_POINTS) -> list[np.ndarra
     done, todo = [], [np.arange(len(points))]
     while todo:
         rows = todo.pop()
-        if len(rows) <= leaf_points:
+        if len(rows) <= leaf_points or not points.shape[1]:
             done.append(rows)
             continue
         inside = points[rows]
@@ -45,51 +47,76 @@ def leaves(points: np.ndarray, leaf_points: int = LEAF_POINTS) -> list[np.ndarra
     return done
 
 
+def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The exact product of each row of ``a`` with each of ``b``, for whole numbers whose result fits 64 bits.
+
+    Numbers too large for exact floating point are multiplied digit by digit;
+    what passes 64 bits on the way cancels out in the sum.
+    """
+    reach = float(np.abs(a.astype(float)).max(initial=0)) * float(np.abs(b.astype(float)).max(initial=0)) * a.shape[1]
+    if reach < 2.0**53:
+        kind = np.float32 if reach < 2.0**24 else np.float64
+        return (a.astype(kind) @ b.astype(kind).T).astype(np.int64)
+    total = np.zeros((len(a), len(b)), np.int64)
+    for at in range(0, a.shape[1], DIGIT_COLUMNS):
+        low = (1 << DIGIT_BITS) - 1
+        x, y = ([(part & low).astype(float), (part >> DIGIT_BITS & low).astype(float), (part >> 2 * DIGIT_BITS).astype(float)]
+                for part in (a[:, at:at + DIGIT_COLUMNS], b[:, at:at + DIGIT_COLUMNS]))
+        for i, j in [(0, 0), (0, 1), (1, 0), (0, 2), (1, 1), (2, 0), (1, 2), (2, 1)]:
+            total += (x[i] @ y[j].T).astype(np.int64) << DIGIT_BITS * (i + j)
+    return total
+
+
+def highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """Which ``k`` scores of each row, of more than ``k``, are its highest; of equal ones the first."""
+    least = np.partition(scores, -k, axis=1)[:, -k, None]
+    above, equal = scores > least, scores == least
+    return above | equal & (np.cumsum(equal, axis=1) <= k - above.sum(axis=1, keepdims=True))
+
+
 def best_matches(points: np.ndarray, vec_ids: np.ndarray, queries: np.ndarray, own: np.ndarray, bounds: np.ndarray,
                  k: int = MATCHES, leaf_points: int = LEAF_POINTS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The up to ``k`` best points of each query: query numbers, point numbers and scores.
 
+    All numbers are 64-bit integers, and scores are exact if they fit too.
     ``own`` is the point that a query must not match, or -1. Points that score
     below the query's bound are left out. Ties go to the smaller ``vec_id``.
     """
-    largest = float(np.abs(points).max(initial=0)) * float(np.abs(queries).max(initial=0)) * points.shape[1]
     by_id = np.argsort(vec_ids, kind="stable")
-    place = np.empty(len(points), np.int64)
-    place[by_id] = np.arange(len(points))
-    if largest >= 2.0**42:  # beyond exact floating point: whole numbers of any size, one query at a time
-        found = []
-        exact = points.astype(object)
-        for q in range(len(queries)):
-            scores = exact @ queries[q].astype(object)
-            order = sorted((i for i in range(len(points)) if i != own[q] and scores[i] >= bounds[q]), key=lambda i: (-scores[i], place[i]))
-            found += [(q, i, int(scores[i])) for i in order[:k]]
-        return tuple(np.array(part) for part in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
-
-    kind = np.float32 if largest < 2**24 else np.float64
-    cells = leaves(points, leaf_points)
-    x, q = points.astype(kind), queries.astype(kind)
-    low, high = (np.array([f(x[rows], axis=0) for rows in cells]) for f in (np.min, np.max))
+    place = np.empty(len(points) + 1, np.int64)
+    place[by_id], place[-1] = np.arange(len(points)), -1
+    points, own = points[by_id], place[own]
+
+    cells = [np.sort(rows) for rows in leaves(points, leaf_points)]
+    low, high = (np.array([f(points[rows], axis=0) for rows in cells]).astype(float) for f in (np.min, np.max))
+    q = queries.astype(float)
     reach = np.maximum(q, 0) @ high.T + np.minimum(q, 0) @ low.T
+    reach += np.abs(q) @ np.maximum(np.abs(low), np.abs(high)).T * (q.shape[1] + 4) * 2.0**-52  # for rounding
     order = np.argsort(-reach, axis=1)
-    # A key sorts by score, then by smaller id: the score above, the reversed place below.
-    none = np.iinfo(np.int64).min
-    top = np.full((len(q), k), none)
-    tail = (1 << RANK_BITS) - 1 - place
+
+    best = (np.zeros(0, np.int64),) * 3
+    weakest = bounds.copy()
     for step in range(len(cells)):
         leaf = order[:, step]
-        weakest = np.maximum(bounds, np.where(top[:, 0] == none, -np.inf, (top[:, 0] >> RANK_BITS).astype(float)))
         active = np.flatnonzero(reach[np.arange(len(q)), leaf] >= weakest)
         if not len(active):
             break
+        found = [best]
         for cell in np.unique(leaf[active]):
             asked, rows = active[leaf[active] == cell], cells[cell]
-            keys = ((q[asked] @ x[rows].T).astype(np.int64) << RANK_BITS) | tail[rows]
-            keys[own[asked][:, None] == rows] = none
-            keys = np.concatenate([top[asked], keys], axis=1)
-            top[asked] = np.sort(np.partition(keys, keys.shape[1] - k, axis=1)[:, -k:], axis=1)
-    number, column = np.nonzero((top != none) & ((top >> RANK_BITS) >= bounds[:, None]))
-    keys = top[number, column]
-    return number, by_id[(1 << RANK_BITS) - 1 - (keys & ((1 << RANK_BITS) - 1))], keys >> RANK_BITS
+            scores = inner_products(queries[asked], points[rows])
+            taken = scores >= weakest[asked, None]
+            many = np.flatnonzero(taken.sum(axis=1) > k + 1)
+            taken[many] &= highest(scores[many], k + 1)
+            number, column = np.nonzero(taken & (own[asked, None] != rows))
+            found.append((asked[number], rows[column], scores[number, column]))
+        number, row, score = (np.concatenate(parts) for parts in zip(*found))
+        ranked = np.lexsort((row, ~score, number))  # ~ reverses the order of all 64-bit numbers
+        number, row, score = number[ranked], row[ranked], score[ranked]
+        rank = np.arange(len(number)) - np.searchsorted(number, number)
+        weakest[number[rank == k - 1]] = score[rank == k - 1]
+        best = tuple(part[rank < k] for part in (number, row, score))
+    return best[0], by_id[best[1]], best[2]
 
 
 def _search(k: int):
@@ -97,11 +124,11 @@ def _search(k: int):
         columns = [c.split()[0] for c in FOUND.split(", ")]
         if points.empty or queries.empty:
             return pd.DataFrame({c: np.zeros(0, np.int64) for c in columns})
-        x, q = (np.array(side["vector"].tolist(), np.float64) for side in (points, queries))
+        x, q = (np.array(side["vector"].tolist(), np.int64) for side in (points, queries))
         number = {row: i for i, row in enumerate(points["row"])}
         own = np.array([number.get(row, -1) for row in queries["row"]])
         vec_ids = points["vec_id"].fillna(np.iinfo(np.int64).max).to_numpy(np.int64)
-        asked, found, scores = best_matches(x, vec_ids, q, own, queries["bound"].fillna(-np.inf).to_numpy(float), k)
+        asked, found, scores = best_matches(x, vec_ids, q, own, queries["bound"].to_numpy(np.int64), k)
         query, point = queries.iloc[asked], points.iloc[found]
         parts = (query["row"], query["vec_id"], point["row"], point["vec_id"], scores)
         return pd.DataFrame({c: np.asarray(part) for c, part in zip(columns, parts)})
@@ -115,7 +142,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = MATCHES, shard_po
 
     ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers; rows
     without a vector must be left out before. Only vectors of one length are
-    compared. Repeated rows are rows of their own: each is searched and can be
+    compared, and scores must fit 64 bits. Repeated rows are rows of their own: each is searched and can be
     found. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Every task searches one shard for one block of queries, both of bounded
@@ -130,13 +157,14 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = MATCHES, shard_po
     points = dealt.select("row", "vec_id", "vector", "dims", "shard")
     queries = dealt.where("asks").drop("asks").withColumn("block", F.pmod(F.xxhash64("row", F.lit(1)), F.lit(blocks)).cast("int"))
 
-    home = queries.withColumn("bound", F.lit(None).cast("double"))
+    home = queries.withColumn("bound", F.lit(NO_BOUND).cast("long"))
     near = materialize(
         points.groupBy("dims", "shard").cogroup(home.groupBy("dims", "shard")).applyInPandas(_search(k), FOUND))
     found = near
     if shards > 1:
-        reached = near.groupBy("query_row").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("bound"))
+        reached = near.groupBy("query_row").agg(F.when(F.count("*") >= k, F.min("score")).alias("bound"))
         bounded = queries.join(reached, queries["row"] == reached["query_row"], "left").drop("query_row")
+        bounded = bounded.withColumn("bound", F.coalesce("bound", F.lit(NO_BOUND).cast("long")))
         others = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
         away = bounded.withColumnRenamed("shard", "home").withColumn("shard", others).where("shard <> home").drop("home")
         away = away.select(*[F.col(c).alias(c) for c in away.columns])  # new columns, apart from those of the points

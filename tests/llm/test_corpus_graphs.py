@@ -12,7 +12,7 @@ from pricewell.llm.chat_trees import conversation_digests, escape, format_paths,
 from pricewell.llm.components import connected_components
 from pricewell.llm.mixing import mix_sources, source_rates
 from pricewell.llm.near_duplicates import duplicate_classes, without_duplicates
-from pricewell.llm.vector_search import top_matches, whole_vectors
+from pricewell.llm.vector_search import NO_BOUND, best_matches, top_matches, whole_vectors
 
 
 def plain_components(pairs):
@@ -158,3 +158,18 @@ def test_mix_reaches_target_weights(spark):
     assert 0.6 < np.var(copies) / np.mean(copies) < 1.5
     assert {r.source: round(r.rate, 2) for r in source_rates(docs, weights).collect()} == {"large": 0.26, None: 37.5}
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_scores_of_huge_numbers_are_exact():
+    rng = np.random.default_rng(6)
+    for largest in (3, 2**26, 2**30):
+        points = rng.integers(-largest, largest + 1, (300, 5))
+        points[100:160] = points[5]  # ties
+        ids, own = rng.integers(0, 200, 300), np.arange(40)
+        found = best_matches(points, ids, points[:40], own, np.full(40, NO_BOUND), 7, 16)
+        expected = []
+        for q in range(40):
+            scores = [sum(int(a) * int(b) for a, b in zip(points[q], point)) for point in points]
+            ranked = sorted((i for i in range(300) if i != q), key=lambda i: (-scores[i], ids[i], i))
+            expected += [(q, i, scores[i]) for i in ranked[:7]]
+        assert list(zip(*[part.tolist() for part in found])) == expected
