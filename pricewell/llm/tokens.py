@@ -15,13 +15,15 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_BYTES = 220_000_000
+CACHE_BYTES = 110_000_000
 ENTRY_BYTES = 150
 
 # Letters, then perhaps ASCII punctuation other than an apostrophe: two pre-tokens that never merge.
 _WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 # A space before more white space or at the end: runs that byte-level tokenizers keep together.
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
+# The space that belongs to the word after it.
+_WORD_SPACE = re.compile(r" (?=\S)")
 
 
 class WordEncoder:
@@ -39,7 +41,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = plain_specials
         self.keep_spaces = keep_spaces
         self.dtype = dtype
-        # A text as it is has a string as key; a word between white space has its bytes.
+        # The start of a text has a string as key; a word after white space has its bytes.
         self.ids: dict[str | bytes, bytes] = {}
         self.used = 0
 
@@ -59,8 +61,9 @@ class WordEncoder:
         raw = text.encode("utf-8", "replace")
         if not self.keep_spaces:
             return raw.split()
-        if _SPACE_RUN.search(text):
-            return [raw.decode()]
+        if _SPACE_RUN.search(text):  # a run stays with the word before it
+            first, *others = _WORD_SPACE.split(raw.decode())
+            return [first, *[word.encode() for word in others]]
         words: list[str | bytes] = raw.split(b" ")
         words[0] = words[0].decode()
         return words
