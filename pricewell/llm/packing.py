@@ -25,13 +25,12 @@ from pricewell.session import materialize
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-PIECES_PER_GROUP = 20_000
+PIECES_PER_GROUP = 5_000  # packed by one task, which holds their token ids
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, spread long"
 
 
-def cut_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS,
-                  with_ids: bool = True) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per piece of every document, with its ids as little-endian unsigned 32-bit numbers.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null
@@ -54,7 +53,7 @@ def cut_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int =
                         part = ids[at:at + width]
                         crc, seen = zlib.crc32(part), seen + 1
                         spread = zlib.crc32(f"{doc_id} {at} {seen}".encode(), crc)
-                        rows.append((doc_id, at // width, at // 4, len(part) // 4, crc, part if with_ids else None, spread))
+                        rows.append((doc_id, at // width, at // 4, len(part) // 4, crc, part, spread))
                 names = [f.split()[0] for f in PIECES.split(", ")]
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
@@ -111,7 +110,7 @@ def match_and_fill(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS,
-                   with_ids: bool = True, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
+                   pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
     """Every piece of every document with its ``sequence_id`` and its ``offset`` there.
 
     Full pieces are sequences already. The others are dealt by hash into
@@ -119,7 +118,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     of groups follows the corpus while a group keeps its size, and each loses
     less than a thousandth of its sequences to the split. An empty table gives no rows.
     """
-    pieces = materialize(cut_documents(docs, tokenizer, capacity, with_ids))
+    pieces = materialize(cut_documents(docs, tokenizer, capacity))
     full, rest = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
     groups = max(1, math.ceil(rest.count() / pieces_per_group))
 
@@ -128,13 +127,11 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
         bins, offsets = match_and_fill(group["length"].to_numpy(), capacity)
         return group.assign(sequence_id=2 * (group["packed_in"] * 2**32 + bins) + 1, offset=offsets).drop(columns="packed_in")
 
-    columns = [c for c in pieces.columns if with_ids or c != "ids"]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.select(columns).schema)
     packed = (
-        rest.select(*columns, F.pmod("spread", F.lit(groups)).alias("packed_in"))
-        .groupBy("packed_in").applyInPandas(pack, f"{schema}, sequence_id long, offset long")
+        rest.select("*", F.pmod("spread", F.lit(groups)).alias("packed_in"))
+        .groupBy("packed_in").applyInPandas(pack, f"{PIECES}, sequence_id long, offset long")
     )
-    whole = full.select(*columns, (2 * F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    whole = full.select("*", (2 * F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return whole.unionByName(packed).drop("spread")
 
 
@@ -152,5 +149,5 @@ def join_sequences(packed: DataFrame) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document of the corpus lies in its packed sequence."""
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), with_ids=False)
+    """The token ids of each piece of each document of the corpus, and its place in its packed sequence."""
+    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
