@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewell.llm.labelled import labelled_sample
+from pricewell.llm.labelled import labelled_ids
+from pricewell.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -24,9 +25,9 @@ LOWER = bytes(range(ord("a"), ord("z") + 1))
 UPPER = LOWER.upper()
 WINDOW_WORDS = 5
 
-LABELLED_ROWS = 12_000
 TREES = 100
-TREE_ROWS = 256
+DEPTH = 10
+CELL_SHARE = 256
 GOOD_COST = 20.0
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -94,107 +95,159 @@ def text_statistics(text: str | None) -> tuple[list[int], list[float]]:
 class IsolationForest:
     """Path lengths over random splits of the space that the labelled rows span.
 
-    Each tree halves its cell at a random place in a random feature until a
-    cell holds at most one of its sample rows. A row far from the sample ends
-    in an empty cell after few splits.
+    Each tree halves its cells at a random place in a random feature, down to
+    ``depth``. A path ends in the first cell that holds no more than one in
+    ``CELL_SHARE`` of the good rows, all of which are counted. A row far from
+    them ends after few splits.
     """
 
-    def __init__(self, sample: np.ndarray, low: np.ndarray, high: np.ndarray, rng: np.random.Generator,
-                 trees: int = TREES, tree_rows: int = TREE_ROWS, depth: int = 10):
-        self.depth = depth
-        nodes: list[tuple[int, float, int, int, float]] = []
-        self.roots = []
-        for _ in range(trees):
-            rows = sample[rng.choice(len(sample), min(tree_rows, len(sample)), replace=False)]
-            self.roots.append(len(nodes))
-            nodes.append((0, 0.0, 0, 0, 0.0))
-            todo = [(self.roots[-1], rows, low.copy(), high.copy(), 0)]
-            while todo:
-                at, rows, lo, hi, level = todo.pop()
-                wide = np.flatnonzero(hi > lo)
-                if len(rows) <= 1 or level == depth or not len(wide):
-                    nodes[at] = (0, np.inf, at, at, level + _mean_depth(len(rows)))
-                    continue
-                feature = int(rng.choice(wide))
-                cut = float(rng.uniform(lo[feature], hi[feature]))
-                below = rows[:, feature] < cut
-                nodes[at] = (feature, cut, len(nodes), len(nodes) + 1, 0.0)
-                for side, keep in ((hi, below), (lo, ~below)):
-                    cell = [lo.copy(), hi.copy()]
-                    cell[0 if side is lo else 1][feature] = cut
-                    todo.append((len(nodes), rows[keep], *cell, level + 1))
-                    nodes.append((0, 0.0, 0, 0, 0.0))
-        columns = list(zip(*nodes))
-        self.feature, self.left, self.right = (np.array(columns[k], np.int32) for k in (0, 2, 3))
-        self.cut, self.length = np.array(columns[1]), np.array(columns[4])
+    def __init__(self, low: np.ndarray, high: np.ndarray, rng: np.random.Generator, trees: int = TREES, depth: int = DEPTH):
+        self.trees, self.depth = trees, depth
+        self.lengths = np.zeros((trees, 2**depth))
+        features, cuts = [], []
+        low, high = (np.broadcast_to(edge, (trees, 1, len(edge))) for edge in (low, high))
+        for _ in range(depth):
+            feature = np.where(high > low, rng.random(high.shape), -1.0).argmax(axis=2)[..., None]
+            cut = rng.uniform(np.take_along_axis(low, feature, 2), np.take_along_axis(high, feature, 2))
+            features.append(feature[..., 0])
+            cuts.append(cut[..., 0])
+            middle = [low.copy(), high.copy()]
+            for edge in middle:
+                np.put_along_axis(edge, feature, cut, 2)
+            low = np.stack([low, middle[0]], axis=2).reshape(trees, -1, low.shape[2])
+            high = np.stack([middle[1], high], axis=2).reshape(trees, -1, high.shape[2])
+        self.feature, self.cut = np.hstack(features).astype(np.int8), np.hstack(cuts)
+
+    def cells(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For one tree after the other, the number of the deepest cell that holds each row."""
+        index = np.arange(len(rows))
+        for feature, cut in zip(self.feature, self.cut):
+            at = np.zeros(len(rows), np.int64)
+            for _ in range(self.depth):
+                at = 2 * at + 1 + (rows[index, feature[at]] >= cut[at])
+            yield at - (2**self.depth - 1)
+
+    def set_counts(self, counts: np.ndarray) -> None:
+        """Set where paths end, from the good rows in each deepest cell of each tree."""
+        total = int(counts[0].sum())
+        sizes = [counts * (min(CELL_SHARE, total) / total)]
+        for _ in range(self.depth):
+            sizes.append(sizes[-1].reshape(self.trees, -1, 2).sum(axis=2))
+        lengths, ended = np.zeros((self.trees, 1)), np.zeros((self.trees, 1), bool)
+        for level, size in enumerate(reversed(sizes)):
+            if level:
+                lengths, ended = lengths.repeat(2, axis=1), ended.repeat(2, axis=1)
+            lengths = np.where(ended, lengths, level + _mean_depth(size))
+            ended = ended | (size <= 1)
+        self.lengths = lengths
 
     def path_lengths(self, rows: np.ndarray) -> np.ndarray:
-        """The mean path length of each row; short paths mark rows that stand apart."""
-        total, index = np.zeros(len(rows)), np.arange(len(rows))
-        for root in self.roots:
-            at = np.full(len(rows), root)
-            for _ in range(self.depth):
-                at = np.where(rows[index, self.feature[at]] < self.cut[at], self.left[at], self.right[at])
-            total += self.length[at]
-        return total / len(self.roots)
+        """The mean path length of each row, to three places; short paths mark rows that stand apart."""
+        total = np.zeros(len(rows))
+        for lengths, cells in zip(self.lengths, self.cells(rows)):
+            total += lengths[cells]
+        return np.round(total / self.trees, 3)
 
 
-def _mean_depth(rows: int) -> float:
+def _mean_depth(rows: np.ndarray) -> np.ndarray:
     """Expected further splits to isolate one of ``rows`` rows."""
-    return 0.0 if rows < 2 else 2 * (np.log(rows - 1) + 0.5772156649) - 2 * (rows - 1) / rows
+    some = np.maximum(rows, 2.0)
+    return np.where(rows < 2, 0.0, 2 * (np.log(some - 1) + 0.5772156649) - 2 * (some - 1) / some)
 
 
-def threshold(paths: np.ndarray, good: np.ndarray, cost: float = GOOD_COST) -> float:
+def threshold(paths: np.ndarray, good: np.ndarray, bad: np.ndarray, cost: float = GOOD_COST) -> float:
     """The path length below which rejecting pays: a good row lost weighs ``cost`` bad rows caught.
 
+    ``paths`` are distinct and ascending, with the good and bad rows of each.
     Minus infinity if no threshold pays.
     """
-    order = np.argsort(paths, kind="stable")
-    gain = np.cumsum(np.where(good[order], -cost, 1.0))
-    last = np.append(np.diff(paths[order]) > 0, True)  # equal paths fall on one side
-    gain = np.where(last, gain, -np.inf)
+    gain = np.cumsum(bad - cost * good)
     best = int(np.argmax(gain)) if len(gain) else -1
     if best < 0 or gain[best] <= 0:
         return -np.inf
-    after = paths[order][best + 1] if best + 1 < len(paths) else paths[order][best] + 1
-    return float((paths[order][best] + after) / 2)
+    after = paths[best + 1] if best + 1 < len(paths) else paths[best] + 1
+    return float((paths[best] + after) / 2)
 
 
 class TextRules:
     """A forest and a threshold for each family of statistics."""
 
-    def __init__(self, features: np.ndarray, good: np.ndarray, seed: int = 7):
-        self.families: list[tuple[list[int], IsolationForest, float]] = []
-        left = np.ones(len(good), bool)
+    def __init__(self, low: np.ndarray, high: np.ndarray, seed: int = 7):
         rng = np.random.default_rng(seed)
-        for names in FAMILIES.values() if good.any() and not good.all() else ():
-            columns = [FEATURES.index(name) for name in names]
-            rows = features[:, columns]
-            forest = IsolationForest(rows[good], rows.min(axis=0), rows.max(axis=0), rng)
-            paths = forest.path_lengths(rows)
-            cut = threshold(paths[left], good[left])
-            left &= paths >= cut
-            self.families.append((columns, forest, cut))
+        self.columns = [[FEATURES.index(name) for name in names] for names in FAMILIES.values()]
+        self.forests = [IsolationForest(low[columns], high[columns], rng) for columns in self.columns]
+        self.cuts = [-np.inf] * len(self.forests)
+
+    def paths(self, features: np.ndarray) -> np.ndarray:
+        """The path length of each row in each family."""
+        return np.column_stack([f.path_lengths(features[:, columns]) for f, columns in zip(self.forests, self.columns)])
 
     def margins(self, features: np.ndarray) -> np.ndarray:
         """By how much each row's path exceeds the threshold, in its worst family; negative: anomalous."""
         worst = np.full(len(features), np.inf)
-        for columns, forest, cut in self.families:
+        for columns, forest, cut in zip(self.columns, self.forests, self.cuts):
             if np.isfinite(cut):
                 worst = np.minimum(worst, forest.path_lengths(features[:, columns]) - cut)
         return worst
 
 
-def fit_text_rules(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> TextRules:
-    """Grow the forests and set their thresholds from at most ``rows`` labelled documents.
+def fit_text_rules(docs: DataFrame, labels: DataFrame) -> TextRules:
+    """Grow the forests and set their thresholds from all labelled documents.
 
     Documents that fail a base rule take no part. Without labelled rows of
-    both kinds only the base rules judge.
+    both kinds only the base rules judge. Spark counts the rows of each cell
+    and path length, so only tables bounded by the forests' size reach the driver.
     """
-    sample = text_measures(labelled_sample(docs, labels, rows), ["doc_id", "quality"]).where(~F.col("base_failed"))
-    found = sample.select("doc_id", "quality", "features").toPandas().sort_values("doc_id")
-    features = np.array(found["features"].tolist(), float).reshape(len(found), len(FEATURES))
-    return TextRules(features, found["quality"].to_numpy() == 1)
+    measured = text_measures(docs, ["doc_id"]).where(~F.col("base_failed"))
+    rows = materialize(measured.join(labelled_ids(labels), "doc_id").select((F.col("quality") == 1).alias("good"), "features"))
+    edges = [f(F.col("features")[i]) for f in (F.min, F.max) for i in range(len(FEATURES))]
+    good, bad, *edges = rows.agg(F.count_if("good"), F.count_if(~F.col("good")), *edges).first()
+    if not good or not bad:
+        return TextRules(np.zeros(len(FEATURES)), np.zeros(len(FEATURES)))
+    rules = TextRules(*np.array(edges, float).reshape(2, -1))
+    _count_cells(rows.where("good"), rules)
+    _set_thresholds(rows, rules)
+    return rules
+
+
+def _features(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("features").flatten().to_numpy().reshape(-1, len(FEATURES))
+
+
+def _count_cells(good: DataFrame, rules: TextRules) -> None:
+    """Count the good rows in every cell of every tree."""
+    shape = (len(rules.forests), TREES, 2**DEPTH)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape, np.int64)
+        for batch in batches:
+            features = _features(batch)
+            for family, (forest, columns) in enumerate(zip(rules.forests, rules.columns)):
+                for tree, cells in enumerate(forest.cells(features[:, columns])):
+                    counts[family, tree] += np.bincount(cells, minlength=shape[2])
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts.ravel()[found])], ["cell", "n"])
+
+    found = good.select("features").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(shape, np.int64)
+    counts.ravel()[found["cell"].to_numpy()] = found["n"].to_numpy()
+    for forest, cells in zip(rules.forests, counts):
+        forest.set_counts(cells)
+
+
+def _set_thresholds(rows: DataFrame, rules: TextRules) -> None:
+    """Set one family's threshold after the other, each on the rows that the families before it keep."""
+    names = [f"path_{family}" for family in range(len(rules.forests))]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("good"), *map(pa.array, rules.paths(_features(batch)).T)], ["good", *names])
+
+    left = materialize(rows.mapInArrow(measure, ", ".join(["good boolean", *[f"{name} double" for name in names]])))
+    for family, name in enumerate(names):
+        found = left.groupBy(name).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas().sort_values(name)
+        rules.cuts[family] = threshold(*[found[c].to_numpy() for c in (name, "good", "bad")])
+        left = left.where(F.col(name) >= rules.cuts[family])
 
 
 def _measured(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

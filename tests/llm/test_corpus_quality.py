@@ -72,3 +72,13 @@ def test_rules_reject_anomalies_and_keep_the_rest(spark):
         else:
             assert r.base_failed and not r.kept
     assert judge_texts(docs.limit(0), fit_text_rules(docs, labels.limit(0))).count() == 0
+
+
+def test_rules_learn_from_every_labelled_document(spark):
+    """The anomalous documents are the last ones by a hash of their id, beyond any first 12,000."""
+    ids = spark.range(13_000).orderBy(F.xxhash64("id")).toPandas()["id"].tolist()
+    bad = spark.createDataFrame([(i,) for i in ids[-500:]], "id long").withColumn("bad", F.lit("***"))
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(12)), lambda k: F.concat(F.hex(F.xxhash64("id", k) % 5000), F.coalesce("bad", F.lit("")))), " ")
+    docs = spark.range(13_000).join(bad, "id", "left").select(F.col("id").alias("doc_id"), words.alias("text"), F.col("bad").isNull().alias("good"))
+    rules = fit_text_rules(docs, docs.select("doc_id", F.col("good").cast("int").alias("quality")))
+    assert judge_texts(docs, rules).where("kept != good").count() == 0
