@@ -74,29 +74,31 @@ def next_point_at_or_after(arrivals: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def replay_published(landings: DataFrame, points: DataFrame, stocks: DataFrame,
+def replay_published(landings: DataFrame, dates: DataFrame, points: DataFrame, stocks: DataFrame,
                      every_load_publishes: bool = True, hot: DataFrame | None = None) -> DataFrame:
     """The published daily prices after replaying loads and publishes in order.
 
     ``landings`` has the bar key, OHLCV, ``arrival`` (the position of its
     load in the sequence) and ``rank`` (the order staging uses to pick the
-    newest revision). ``points`` has one row per publish with ``arrival``
-    and ``as_of``. Returns one row per (stock_id, trade_date) ever
+    newest revision). ``dates`` holds every ``trade_date`` among them, best
+    read from where it costs least. ``points`` has one row per publish with
+    ``arrival`` and ``as_of``. Returns one row per (stock_id, trade_date) ever
     published, with the values it was last published with. Bar keys in
     ``hot`` (see ``functions.ordering.find_hot_keys``) are split across tasks.
     """
     key = list(BAR_KEY)
-    per_arrival = Window.partitionBy(*key, "arrival").orderBy(F.col("rank").desc())
-    visible = landings.withColumn("_n", F.row_number().over(per_arrival)).where(F.col("_n") == 1).drop("_n")
-
-    records = with_max_before(visible, key, ["arrival"], "rank", "_best_before", hot).where(
+    order = ["arrival", "rank"]
+    records = with_max_before(landings, key, order, "rank", "_best_before", hot).where(
         F.col("_best_before").isNull() | (F.col("rank") > F.col("_best_before"))
     )
-    records = with_previous(records, key, ["arrival"], ["arrival"], hot, prefix="_next_", descending=True)
-    records = records.withColumnRenamed("_next_arrival", "next_arrival")
+    records = with_previous(records, key, order, ["arrival"], hot, prefix="_next_", descending=True)
+    # A record that a newer row of its own load replaces is never visible.
+    records = records.withColumnRenamed("_next_arrival", "next_arrival").where(
+        F.col("next_arrival").isNull() | (F.col("arrival") < F.col("next_arrival"))
+    )
 
-    first = first_point_on_or_after(records.select("trade_date"), points)
-    records = records.join(first, "trade_date", "left")
+    first = first_point_on_or_after(dates, points)
+    records = records.join(F.broadcast(first), "trade_date", "left")  # one row per calendar day
     due = F.col("first_point").isNotNull() & (
         F.col("next_arrival").isNull() | (F.col("first_point") < F.col("next_arrival"))
     )
@@ -118,10 +120,9 @@ def replay_published(landings: DataFrame, points: DataFrame, stocks: DataFrame,
 
 
 def landing_batches(raw: DataFrame) -> DataFrame:
-    """Landed rows with their batch's position: smallest ingested_at, then batch_id."""
-    batches = raw.groupBy("batch_id").agg(F.min("ingested_at").alias("_first"))
-    arrival = F.struct(F.col("_first").alias("at"), F.col("batch_id").alias("batch"))
-    return raw.join(batches, "batch_id", "inner").withColumn("arrival", arrival).drop("_first")
+    """Each batch's position, ``arrival``: smallest ingested_at, then batch_id."""
+    batches = raw.where(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(F.min("ingested_at").alias("_first"))
+    return batches.select("batch_id", F.struct(F.col("_first").alias("at"), F.col("batch_id").alias("batch")).alias("arrival"))
 
 
 def replay_load_history(raw: DataFrame, stocks: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -133,9 +134,8 @@ def replay_load_history(raw: DataFrame, stocks: DataFrame, hot_rows: int = HOT_R
     """
     from pricewell.functions.columns import utc_date
 
-    landed = landing_batches(raw).withColumn("rank", F.struct("ingested_at", "id"))
-    points = landed.select("arrival").distinct().select(
-        "arrival", utc_date(F.col("arrival.at")).alias("as_of")
-    )
+    batches = landing_batches(raw)
+    landed = raw.join(batches, "batch_id").withColumn("rank", F.struct("ingested_at", "id"))
+    points = batches.select("arrival", utc_date(F.col("arrival.at")).alias("as_of"))
     hot = find_hot_keys(raw, list(BAR_KEY), hot_rows)
-    return replay_published(landed.select(*BAR_KEY, *OHLCV, "arrival", "rank"), points, stocks, hot=hot)
+    return replay_published(landed.select(*BAR_KEY, *OHLCV, "arrival", "rank"), raw.select("trade_date"), points, stocks, hot=hot)

@@ -198,3 +198,11 @@ def test_replay_of_the_bundled_history_matches_sequential_publishing(spark, data
     got = {(r.stock_id, r.trade_date): (r.open, r.high, r.low, r.close, r.volume)
            for r in replay_load_history(wh.bars_raw, wh.stocks).collect()}
     assert got == brute_replay(rows, stock_rows)
+
+
+def test_replay_moves_each_bar_to_its_key_once(spark, data_dir):
+    from pricewell.sources.tables import Warehouse
+
+    wh = Warehouse(spark, str(data_dir / "sf0.001"))
+    plan = replay_load_history(wh.bars_raw, wh.stocks)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(symbol") == 1
