@@ -86,3 +86,13 @@ def test_run_durations_round_half_away_and_stay_null_while_running(spark):
     ]
     out = {r.log_id: (r.rank, r.duration_seconds) for r in runs.recent_runs(spark.createDataFrame(rows, INGESTION_RUNS)).collect()}
     assert out == {4: (1, None), 3: (2, 2), 2: (3, 3), 1: (4, 2)}
+
+
+def test_watch_candidates_are_filtered_where_they_are_made(spark):
+    users = spark.createDataFrame([(1,), (2,), (3,), (3,)], "user_id long")
+    watch = spark.createDataFrame([(1, 10), (1, 12), (2, 11), (9, 10)], "user_id long, stock_id long")
+    stocks = spark.createDataFrame([(10, True), (11, True), (12, False)], "stock_id long, is_active boolean")
+    pairs = reports.watchlist_candidates(users, watch, stocks)
+    assert sorted(map(tuple, pairs.collect())) == [(1, 11), (2, 10), (3, 10), (3, 11)]
+    above = pairs._jdf.queryExecution().executedPlan().toString().split("BroadcastNestedLoopJoin")[0]
+    assert "Join" not in above and "Exchange" not in above
