@@ -18,8 +18,10 @@ from tokenizers import Tokenizer
 CACHE_BYTES = 110_000_000
 ENTRY_BYTES = 150
 
-# Letters, then perhaps ASCII punctuation other than an apostrophe: two pre-tokens that never merge.
-_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+# ASCII punctuation other than an apostrophe: after a letter it is a pre-token of its own.
+_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# A line break between two words.
+_LINE_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
 # A space before more white space or at the end: runs that byte-level tokenizers keep together.
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
 # The space that belongs to the word after it.
@@ -44,6 +46,12 @@ class WordEncoder:
         # The start of a text has a string as key; a word after white space has its bytes.
         self.ids: dict[str | bytes, bytes] = {}
         self.used = 0
+        # Some vocabularies join punctuation and the line break after it.
+        self.splits_lines = keep_spaces and self._ids(["x.\nX"]) == [b"".join(self._ids(["x.", "\nX"]))]
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of ``dtype``."""
@@ -64,46 +72,41 @@ class WordEncoder:
         if _SPACE_RUN.search(text):  # a run stays with the word before it
             first, *others = _WORD_SPACE.split(raw.decode())
             return [first, *[word.encode() for word in others]]
+        if self.splits_lines and "\n" in text:  # a line break goes with the word after it, in place of a space
+            raw = _LINE_BREAK.sub(" \n", text).encode("utf-8", "replace")
         words: list[str | bytes] = raw.split(b" ")
         words[0] = words[0].decode()
         return words
 
-    def _key(self, part: str) -> str | bytes:
-        """The key under which a part of a word is shared with the word that it is."""
-        if not self.keep_spaces:
-            return part.encode()
-        return part[1:].encode() if part[:1] == " " else part
+    def _text(self, word: str | bytes) -> str:
+        """What to encode for a word: with the space before it, if the vocabulary keeps spaces."""
+        if isinstance(word, str):
+            return word
+        return " " + word.decode() if self.keep_spaces and word[:1] != b"\n" else word.decode()
+
+    def _parts(self, word: bytes) -> tuple[bytes, str | bytes] | None:
+        """The letters of a word and the punctuation after them; None for any other word, or if that changes nothing."""
+        stem = word.rstrip(_MARKS)
+        marks = word[len(stem):]
+        letters = stem.lstrip(b"\n")
+        if not (letters.isalpha() or letters.decode().lower().isalpha()):  # lower-casing may add an accent at the end
+            return None
+        if not self.keep_spaces:  # these vocabularies know lower case only
+            stem = stem.lower()
+        if stem == word:
+            return None
+        return stem, marks.decode() if self.keep_spaces else marks
 
     def _learn(self, words: list[str | bytes]) -> None:
-        """Encode each new word, its letters and its punctuation apart where both are plain."""
-        before = " " if self.keep_spaces else ""
-        texts = [w if isinstance(w, str) else before + w.decode() for w in words]
-        parts: dict[str, bytes] = {}
-        split: list[tuple[str, ...]] = []
-        for text in texts:
-            match = _WORD.fullmatch(text)
-            pieces = tuple(filter(None, match.groups())) if match else (text,)
-            if not self.keep_spaces and match:  # these vocabularies know lower case only
-                pieces = (pieces[0].lower(), *pieces[1:])
-            split.append(pieces)
-            parts.update(dict.fromkeys(pieces, b""))
-        todo = []
-        for part in parts:
-            known = self.ids.get(self._key(part))
-            if known is None:
-                todo.append(part)
-            else:
-                parts[part] = known
-        for part, encoded in zip(todo, self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)):
-            parts[part] = np.array(encoded.ids, self.dtype).tobytes()
-        for word, pieces in zip(words, split):
-            self.ids[word] = b"".join([parts[p] for p in pieces])
-            self.used += len(word) + len(self.ids[word]) + ENTRY_BYTES
-        for part in todo:
-            key = self._key(part)
-            if key not in self.ids:
-                self.ids[key] = parts[part]
-                self.used += len(key) + len(parts[part]) + ENTRY_BYTES
+        """Encode each new word, its punctuation apart where that is a pre-token of its own."""
+        parted = {w: parts for w in words if isinstance(w, bytes) and (parts := self._parts(w))}
+        whole = set(words).difference(parted).union(*parted.values()).difference(self.ids)
+        todo = list(whole)
+        learnt = dict(zip(todo, self._ids([self._text(w) for w in todo])))
+        self.ids.update(learnt)
+        for word, (stem, marks) in parted.items():
+            learnt[word] = self.ids[word] = self.ids[stem] + self.ids[marks]
+        self.used += sum(map(len, learnt)) + sum(map(len, learnt.values())) + ENTRY_BYTES * len(learnt)
 
 
 @lru_cache(maxsize=2)

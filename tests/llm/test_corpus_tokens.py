@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from pricewell.llm.packing import join_sequences, match_and_fill, pack_documents
 from pricewell.llm.token_matrices import best_fit_decreasing, token_matrices
+from pricewell.llm.tokens import WordEncoder
 
 # Made up for the tests: odd spacing, joined accents, marker strings, very long and missing texts.
 TEXTS = [None, "", "a  b   c \n d", " lead", "end \n\nq  ", "café, café!", "a<|endoftext|>b", "it's we'll. 123,4",
@@ -77,3 +78,14 @@ def test_matrices_round_trip(spark):
     for doc_id, text in list(enumerate(TEXTS))[:10]:
         pieces = [found[key] for key in sorted(found) if key[0] == doc_id]
         assert sum(pieces, []) == encoded("byte_bpe_50k.json", text, True) + [50256]
+
+
+def test_words_beside_line_breaks_are_learnt_once():
+    words = [f"{a}{b}{end}" for a in ("stone", "River", "café") for b in ("s", "ing", "X") for end in ("", ".", ",")]
+    texts = [f"{a}\n{b}" for a in words for b in words] + ["İ, a", "a.\n\nB", "a \nb\n", "\nb.\r\n\r\nc", "x\n\n\ny"]
+    for name, keep_spaces, plain in (("byte_bpe_50k.json", True, True), ("word_bpe_49k.json", False, False)):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        encoder, tokenizer = WordEncoder(path, keep_spaces, plain), Tokenizer.from_file(path)
+        whole = tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [e.ids for e in whole]
+        assert len(encoder.ids) < 4 * len(words)
