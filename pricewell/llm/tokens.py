@@ -3,23 +3,28 @@
 Both tokenizer kinds used here split a text at white space before merging
 anything, so the ids of a text are the ids of its words in order. A corpus
 repeats its words far more often than it adds new ones, and a lookup is much
-cheaper than an encoding.
+cheaper than an encoding. Arrow splits a group of texts and numbers its
+distinct words, so that only these are looked up one by one.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CACHE_BYTES = 110_000_000
 ENTRY_BYTES = 150
 
 # ASCII punctuation other than an apostrophe: after a letter it is a pre-token of its own.
-_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # A line break between two words.
 _LINE_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
 # A space before more white space or at the end: runs that byte-level tokenizers keep together.
@@ -43,11 +48,19 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = plain_specials
         self.keep_spaces = keep_spaces
         self.dtype = dtype
-        # The start of a text has a string as key; a word after white space has its bytes.
-        self.ids: dict[str | bytes, bytes] = {}
+        # Words with the space before them, if the vocabulary keeps spaces, and punctuation right after a word.
+        self.ids: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
         self.used = 0
         # Some vocabularies join punctuation and the line break after it.
         self.splits_lines = keep_spaces and self._ids(["x.\nX"]) == [b"".join(self._ids(["x.", "\nX"]))]
+        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # How many bytes of text each id of a byte-level vocabulary stands for.
+        vocabulary = self.tokenizer.get_vocab()
+        ending = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.lengths[i] = len(token.removesuffix(ending))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -55,58 +68,81 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of ``dtype``."""
-        words = [self._split(text) for text in texts]
-        new = set().union(*words).difference(self.ids)
-        if new and self.used > CACHE_BYTES:
-            self.ids, self.used = {}, 0
-            new = set().union(*words)
-        if new:
-            self._learn(list(new))
-        ids = self.ids.__getitem__
-        return [b"".join(map(ids, w)) for w in words]
-
-    def _split(self, text: str) -> list[str | bytes]:
-        raw = text.encode("utf-8", "replace")
-        if not self.keep_spaces:
-            return raw.split()
-        if _SPACE_RUN.search(text):  # a run stays with the word before it
-            first, *others = _WORD_SPACE.split(raw.decode())
-            return [first, *[word.encode() for word in others]]
-        if self.splits_lines and "\n" in text:  # a line break goes with the word after it, in place of a space
-            raw = _LINE_BREAK.sub(" \n", text).encode("utf-8", "replace")
-        words: list[str | bytes] = raw.split(b" ")
-        words[0] = words[0].decode()
-        return words
-
-    def _text(self, word: str | bytes) -> str:
-        """What to encode for a word: with the space before it, if the vocabulary keeps spaces."""
-        if isinstance(word, str):
-            return word
-        return " " + word.decode() if self.keep_spaces and word[:1] != b"\n" else word.decode()
-
-    def _parts(self, word: bytes) -> tuple[bytes, str | bytes] | None:
-        """The letters of a word and the punctuation after them; None for any other word, or if that changes nothing."""
-        stem = word.rstrip(_MARKS)
-        marks = word[len(stem):]
-        letters = stem.lstrip(b"\n")
-        if not (letters.isalpha() or letters.decode().lower().isalpha()):  # lower-casing may add an accent at the end
-            return None
+        if not texts:
+            return []
+        texts = [text if text.isascii() else text.encode("utf-8", "replace").decode() for text in texts]
+        firsts, words = self._split(texts)
+        numbered = words.flatten().dictionary_encode()
+        ids = pa.array(self._look_up(numbered.dictionary), pa.large_binary()).take(numbered.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[words.offsets.to_numpy()].tolist()
+        joined = memoryview(ids.buffers()[2] or b"")
+        return [first + joined[a:b] for first, a, b in zip(firsts, ends, ends[1:])]
+
+    def _split(self, texts: list[str]) -> tuple[list[bytes], pa.ListArray]:
+        """The ids of what each text begins with, and the words after that."""
         if not self.keep_spaces:  # these vocabularies know lower case only
-            stem = stem.lower()
-        if stem == word:
-            return None
-        return stem, marks.decode() if self.keep_spaces else marks
-
-    def _learn(self, words: list[str | bytes]) -> None:
-        """Encode each new word, its punctuation apart where that is a pre-token of its own."""
-        parted = {w: parts for w in words if isinstance(w, bytes) and (parts := self._parts(w))}
-        whole = set(words).difference(parted).union(*parted.values()).difference(self.ids)
-        todo = list(whole)
-        learnt = dict(zip(todo, self._ids([self._text(w) for w in todo])))
-        self.ids.update(learnt)
-        for word, (stem, marks) in parted.items():
-            learnt[word] = self.ids[word] = self.ids[stem] + self.ids[marks]
-        self.used += sum(map(len, learnt)) + sum(map(len, learnt.values())) + ENTRY_BYTES * len(learnt)
+            whole = pa.array(texts, pa.large_string())
+            lower = pc.ascii_lower(whole)
+            for special in self.specials:
+                lower = pc.if_else(pc.match_substring(lower, special), whole, lower)
+            return [b""] * len(texts), pc.ascii_split_whitespace(lower)
+        firsts, others = [], []
+        for text in texts:
+            if "\0" in text:  # it separates the words below
+                first, other = text, None
+            else:
+                if _SPACE_RUN.search(text):  # a run stays with the word before it
+                    text = _WORD_SPACE.sub("\0", text)
+                else:
+                    if self.splits_lines and "\n" in text:  # a line break goes with the word after it, in place of a space
+                        text = _LINE_BREAK.sub(" \n", text)
+                    text = text.replace(" ", "\0")
+                first, found, other = text.partition("\0")
+                other = other if found else None
+            firsts.append(first)
+            others.append(other)
+        return self._ids(firsts), pc.split_pattern(pa.array(others, pa.large_string()), "\0")
+
+    def _look_up(self, words: pa.LargeStringArray) -> list[bytes]:
+        """The ids of distinct words, each kept as its letters and the punctuation after them."""
+        stems = pc.utf8_rtrim(words, _MARKS)
+        letters = pc.utf8_ltrim(stems, "\n")
+        # Lower-casing this letter adds an accent, which joins the punctuation.
+        parted = pc.and_not(pc.utf8_is_alpha(letters), pc.match_substring(letters, "\u0130"))
+        stems = pc.if_else(parted, stems, words).to_numpy(False).tolist()  # much faster than to_pylist
+        marks = [word[len(stem):] for word, stem in zip(words.to_numpy(False).tolist(), stems)]
+        if self.used > CACHE_BYTES:
+            self.ids, self.marks, self.used = {}, {"": b""}, 0
+        self._learn(self.marks, list(set(marks).difference(self.marks)), self._ids)
+        self._learn(self.ids, list(set(stems).difference(self.ids)), self._ids_of_words)
+        return [self.ids[stem] + self.marks[mark] for stem, mark in zip(stems, marks)]
+
+    def _learn(self, known: dict[str, bytes], new: list[str], encode: Callable[[list[str]], list[bytes]]) -> None:
+        ids = encode(new)
+        known.update(zip(new, ids))
+        self.used += sum(map(len, new)) + sum(map(len, ids)) + ENTRY_BYTES * len(new)
+
+    def _ids_of_words(self, words: list[str], per_call: int = 200) -> list[bytes]:
+        """The ids of each word: many are encoded as one text, which is cut where the bytes of each word end."""
+        if self.keep_spaces:
+            words = [word if word[:1] == "\n" and self.splits_lines else " " + word for word in words]
+        rows = [words[i:i + per_call] for i in range(0, len(words), per_call)]
+        texts = [("" if self.keep_spaces else " ").join(row) for row in rows]
+        out = []
+        for row, encoded in zip(rows, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoded.ids, self.dtype)
+            ends = np.cumsum([len(word) if word.isascii() else self._bytes(word) for word in row])
+            reached = np.concatenate([[0], np.cumsum(self.lengths[ids])])
+            cuts = np.searchsorted(reached, ends)
+            if reached[-1] == ends[-1] and (reached[cuts] == ends).all():
+                raw, at = ids.tobytes(), (cuts * ids.itemsize).tolist()
+                out += [raw[a:b] for a, b in zip([0, *at], at)]
+            else:  # the vocabulary changes the length of some word
+                out += self._ids(row)
+        return out
+
+    def _bytes(self, word: str) -> int:
+        return len((word if self.keep_spaces else unicodedata.normalize("NFC", word).lower()).encode())
 
 
 @lru_cache(maxsize=2)

@@ -89,3 +89,16 @@ def test_words_beside_line_breaks_are_learnt_once():
         whole = tokenizer.encode_batch(texts, add_special_tokens=False)
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [e.ids for e in whole]
         assert len(encoder.ids) < 4 * len(words)
+
+
+def test_words_are_kept_once_whatever_punctuation_follows():
+    # Made up for the test: separators, accents that lower-casing adds, odd white space and markers in capitals.
+    odd = ["a\0b, \0", "İ, İstanbul.", "x \ny,", "end.\n\nB, ", "é, Å; ﬁ.", "<|ENDOFTEXT|> a<|endoftext|>, b", "it's, 'LL.", ""]
+    words = [f"{a}{b}" for a in ("stone", "river", "café") for b in ("s", "ing", "ed", "er")]
+    texts = [" ".join(["so", *[word + end for word in words]]) for end in ("", ",", ".", ";", "!?", "&&&")]
+    for name, keep_spaces, plain in (("byte_bpe_50k.json", True, True), ("word_bpe_49k.json", False, False)):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        encoder = WordEncoder(path, keep_spaces, plain)
+        ids = encoder.encode(texts)
+        assert len(encoder.ids) <= len(words) + 1
+        assert [np.frombuffer(i, "<u4").tolist() for i in ids + encoder.encode(odd)] == [encoded(name, t, plain) for t in texts + odd]
