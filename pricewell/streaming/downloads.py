@@ -22,14 +22,16 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewell.operators import ingest, metrics, staging
 from pricewell.functions.columns import ts_lit
 from pricewell.operators.tables import OHLCV, RAW_KEY, latest_per_key
 from pricewell.schemas import BAR_DOWNLOADS
-from pricewell.streaming.epochs import EpochTable, file_system
+from pricewell.session import materialize
+from pricewell.streaming.epochs import EpochTable, exists, file_system, folders
+from pricewell.streaming.landed import LandedBars
 
 STATE_COLUMNS = [*RAW_KEY, *OHLCV, "batch_id"]
 START = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -37,6 +39,9 @@ START = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 # Micro-batches after which a stream folds the parts it wrote into one.
 COMPACT_EVERY = 50
 
+# Calendar days in which a regularly traded stock has all earlier bars that a metric needs.
+CONTEXT_DAYS = 90
+
 
 # ------------------------------------------------------------ batch rules
 
@@ -180,30 +185,100 @@ def current_state(spark: SparkSession, raw: DataFrame, work: str, symbols: DataF
     return merge_downloads(start_state(raw), rows, firsts).select(*STATE_COLUMNS)
 
 
+def changed_stocks(rows: DataFrame, firsts: DataFrame, all_rows: DataFrame, firsts_before: DataFrame | None,
+                   stocks: DataFrame) -> DataFrame:
+    """Active stocks whose bars a micro-batch changes, with the first date on which it does.
+
+    A batch moves forward in the order when an earlier-fetched part of it
+    arrives late. Then its rows of earlier micro-batches count as well.
+    """
+    changed = rows.select(*RAW_KEY)
+    if firsts_before is not None:
+        before = firsts_before.groupBy("batch_id").agg(F.min("first_fetched").alias("_before"))
+        moved = firsts.join(before, "batch_id").where(
+            "first_fetched < _before or (_before is null and first_fetched is not null)")
+        changed = changed.unionByName(all_rows.join(moved, "batch_id", "left_semi").select(*RAW_KEY))
+    since = changed.groupBy("symbol").agg(F.min("trade_date").alias("changed_from"))
+    return since.join(staging.active_stocks(stocks), "symbol")
+
+
+def changed_metrics(spark: SparkSession, landed: LandedBars, stocks: DataFrame, work: str, changed: DataFrame,
+                    as_of: dt.date) -> DataFrame:
+    """Metrics of each changed stock from its first changed date on; the earlier ones stay as they are.
+
+    They are computed from the bars since ``CONTEXT_DAYS`` before that date.
+    A stock with too few bars in that time is read entirely, if it has older
+    ones. One without any bar left since its changed date gets a row without
+    a trade date.
+    """
+    changed = materialize(changed)
+    first = changed.agg(F.min(F.unix_date("changed_from"))).first()[0]
+    start = F.date_sub("changed_from", CONTEXT_DAYS)
+    recent = landed.since((landed.today if first is None else first) - CONTEXT_DAYS)
+    since = changed.select("symbol", start.alias("_start")).distinct()
+    recent = recent.join(since, "symbol").where("trade_date >= _start").select(*recent.columns)
+    staged = materialize(staged_from_state(current_state(spark, recent, work, since), stocks, as_of))
+
+    context = staged.join(changed, ["stock_id", "symbol"]).where((F.col("trade_date") < F.col("changed_from")) & (F.col("trade_date") >= start))
+    enough = context.groupBy("symbol").agg(F.count_distinct("trade_date").alias("_bars")).where(F.col("_bars") >= metrics.LONG_FRAME)
+    short = materialize(changed.join(enough, "symbol", "left_anti").join(landed.first_dates, "symbol")
+                        .where(F.col("first_landed") < start).select("symbol").distinct())
+    if not short.isEmpty():
+        whole = staged_from_state(current_state(spark, landed.raw, work, short), stocks, as_of)
+        staged = staged.join(short, "symbol", "left_anti").select(*whole.columns).unionByName(whole)
+
+    fresh = metrics.stock_metrics(staged).join(changed, ["stock_id", "symbol"]).where("trade_date >= changed_from").drop("changed_from")
+    return changed.join(fresh, ["stock_id", "symbol"], "left").select(*metrics.METRIC_COLUMNS, "changed_from")
+
+
+def updated_metrics(spark: SparkSession, published: DataFrame, work: str) -> DataFrame:
+    """The metrics table ``published`` before the stream in ``work`` began, with all that the stream changed.
+
+    What a micro-batch wrote of a stock replaces all its older rows from the
+    changed date on, so days that are no longer valid disappear.
+    """
+    parts = [f"{work}/metrics/{name}" for name in folders(spark, f"{work}/metrics")]
+    parts = [part for part in parts if exists(spark, f"{part}/_SUCCESS")]
+    old = published.select(*metrics.METRIC_COLUMNS, F.lit(-1).cast("bigint").alias("epoch"))
+    if not parts:
+        return old.drop("epoch")
+    new = spark.read.parquet(*parts)
+    starts = new.select("stock_id", F.col("changed_from").alias("trade_date"), F.col("epoch").alias("_start")).distinct()
+    rows = old.unionByName(new.where("trade_date is not null").drop("changed_from")).unionByName(starts, allowMissingColumns=True)
+    newest = F.max("_start").over(Window.partitionBy("stock_id").orderBy("trade_date"))
+    current = rows.withColumn("_newest", newest).where("epoch >= coalesce(_newest, -1)")
+    return current.select(*metrics.METRIC_COLUMNS).dropDuplicates(["stock_id", "trade_date"])
+
+
 def stream_ingest_downloads(spark: SparkSession, source_path: str, raw: DataFrame, stocks: DataFrame,
                             work: str, as_of: dt.date, now: dt.datetime, source: str = "feed_a",
                             files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Apply streamed download batches to the landing table; return the final state.
 
     Each micro-batch writes its normalised rows, what it applied of each
-    batch (see ``run_log``) and the republished metrics of the stocks it
-    touched, all under ``work``. It costs work in proportion to its own rows
-    plus the touched stocks' histories. The checkpoint makes a restart
+    batch (see ``run_log``) and the metrics of the stocks it touched from
+    their first changed date on (see ``updated_metrics``), all under ``work``.
+    It reads the bars since shortly before that date, from a copy that the
+    micro-batches share, not the whole landing table. The checkpoint makes a restart
     continue after the last committed micro-batch; one that runs again
     replaces what it wrote before. After ``compact_every`` micro-batches
     their parts are folded into one.
     """
     written, counts = downloaded_rows(spark, work), batch_counts(spark, work)
+    landed = LandedBars(raw, f"{work}/landed", as_of)
 
     def apply(batch: DataFrame, epoch: int) -> None:
+        before = counts.read(before=epoch)
         normalized = ingest.normalize_bars(batch, source).select(*STATE_COLUMNS, "fetched_at")
         rows = written.append(normalized, epoch)
-        counts.append(ingest.tag_downloads(batch).groupBy("batch_id", ingest.vendor_symbol("ticker").alias("symbol")).agg(
+        applied = counts.append(ingest.tag_downloads(batch).groupBy("batch_id", ingest.vendor_symbol("ticker").alias("symbol")).agg(
             F.min("fetched_at").alias("first_fetched"), F.count_if(F.col("drop_reason").isNull()).alias("rows_applied"),
             ts_lit(now).alias("applied_at"),
         ), epoch)
-        state = current_state(spark, raw, work, rows.select("symbol").distinct())
-        refresh_touched_metrics(state, stocks, rows, as_of).write.parquet(f"{work}/metrics/epoch-{epoch:012d}-{uuid.uuid4().hex}")
+        firsts = applied.groupBy("batch_id").agg(F.min("first_fetched").alias("first_fetched"))
+        changed = changed_stocks(rows, firsts, written.read(), before, stocks)
+        fresh = changed_metrics(spark, landed, stocks, work, changed, as_of).withColumn("epoch", F.lit(epoch).cast("bigint"))
+        fresh.write.parquet(f"{work}/metrics/epoch-{epoch:012d}-{uuid.uuid4().hex}")
         written.compact(compact_every)
         counts.compact(compact_every)
 

@@ -66,10 +66,14 @@ class EpochTable:
         rows.write.parquet(part)
         return self.spark.read.schema(rows.schema).parquet(part)
 
-    def read(self) -> DataFrame | None:
-        """The folded table, or None before the first part."""
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The folded table, or None before the first part.
+
+        With ``before`` the parts of that epoch and later ones are left out,
+        unless they are already folded into the base.
+        """
         base, later = self._parts(self._generation())
-        paths = [*base, *later.values()]
+        paths = [*base, *[path for epoch, path in later.items() if before is None or epoch < before]]
         return self.fold(self.spark.read.parquet(*paths)) if paths else None
 
     def compact(self, least_parts: int = 1) -> bool:

@@ -179,3 +179,45 @@ def test_compacted_tables_list_only_later_parts(spark, scratch):
     table.append(spark.createDataFrame([("a", 1)], "k string, n long"), 4)
     assert table.read().collect() == [("a", 5)]
     assert not table.compact(2) and table.compact()
+
+
+def test_micro_batches_republish_from_the_first_changed_date(spark, scratch):
+    """Applied to the metrics from before, what was republished equals all metrics computed anew.
+
+    Made-up daily bars: DAILY trades each day, RARE once in twelve days, NEW only
+    since lately. The stream corrects days, adds one and makes LAST's only recent day invalid.
+    """
+    def bars(symbol, stock, days):
+        return [(1000 * stock + n, symbol, AS_OF - dt.timedelta(n), *[Decimal(10 + n * stock % 7)] * 4, 5 + n, "feed_a", t(1), "old") for n in days]
+
+    def download(batch, symbol, ago, close, at):
+        return (batch, symbol, str(AS_OF - dt.timedelta(ago)), close, close, close, close, "9", at)
+
+    raw = spark.createDataFrame([*bars("DAILY", 1, range(400)), *bars("RARE", 2, range(0, 800, 12)), *bars("NEW", 3, range(9)),
+                                 *bars("LAST", 4, [3, *range(200, 260)]), *bars("STILL", 5, range(50))], BARS_RAW)
+    listed = spark.createDataFrame([(i, s, s, "X", "NSE", True, t(1)) for i, s in enumerate(["DAILY", "RARE", "NEW", "LAST", "STILL"], 1)], STOCKS)
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    files = [
+        [download("b2", "DAILY", 5, "50", t(6)), download("b2", "RARE", 24, "51", t(6)), download("b2", "LAST", 3, "n/a", t(6))],
+        [download("b3", "DAILY", 5, "60", t(7)), download("b3", "NEW", 4, "61", t(7)), download("b3", "DAILY", 300, "62", t(7))],
+        [download("b3", "RARE", 13, "70", t(5))],       # now b3 comes before b2, so DAILY changes too
+    ]
+    before = streams.metrics.stock_metrics(streams.staging.stage_daily_prices(raw, listed, AS_OF))
+    for name, rows in enumerate(files):
+        land(spark, landing, f"f{name}", rows)
+        state = streams.stream_ingest_downloads(spark, landing, raw, listed, work, AS_OF, NOW)
+        anew = streams.metrics.stock_metrics(streams.staged_from_state(state, listed, AS_OF))
+        assert sorted(streams.updated_metrics(spark, before, work).collect()) == sorted(anew.collect())
+    written = spark.read.parquet(*[os.path.join(work, "metrics", n) for n in os.listdir(f"{work}/metrics")])
+    first = written.where("epoch = 0").groupBy("symbol").agg(F.count("trade_date").alias("n")).collect()
+    assert {r.symbol: r.n for r in first} == {"DAILY": 6, "RARE": 3, "LAST": 0}
+
+
+def test_many_reads_of_recent_bars_read_the_landing_table_few_times(spark, scratch):
+    raw = spark.createDataFrame([(n, AS_OF - dt.timedelta(n)) for n in range(1000)], "id int, trade_date date")
+    landed = streams.LandedBars(raw, f"{scratch}/landed", AS_OF)
+    for ago in range(100, 900, 20):
+        kept = {r.id for r in landed.since(landed.today - ago).collect()}
+        assert kept >= set(range(ago + 1))
+    assert len(landed.copies) == 5
+    assert landed.since(landed.today - 50).count() == 101
